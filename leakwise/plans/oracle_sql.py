@@ -1,9 +1,300 @@
 """Reference SQL (DuckDB dialect) stating what some queries return.
 
 Each statement reads the input tables registered as views under their own
-names.  Tests compare the Spark queries with these statements.
+names.  The funnel statements are written by brute force (every lead name
+against every account name of the same first character, every lead against
+every deal of its account), independently of the Spark plans, and tests
+compare the Spark queries with them.
 """
 
 from __future__ import annotations
 
-ORACLE_SQL: dict[str, str] = {}
+#: Shared steps of the funnel: sanitized and deduplicated leads, name
+#: resolution, enriched current deals, stitching and velocity.
+FUNNEL_CTES = r"""
+s AS (
+  SELECT lead_id,
+    CASE WHEN company_name IS NOT NULL AND company_name <> '' THEN company_name
+         WHEN email IS NULL OR email = '' OR strpos(email, '@') = 0 THEN NULL
+         ELSE split_part(substr(email, strpos(email, '@') + 1), '.', 1) END AS company_name,
+    CASE WHEN email IS NULL OR email = '' THEN NULL
+         ELSE sha256(lower(regexp_replace(email, '^\s+|\s+$', '', 'g'))) END AS email_hash,
+    utm_source, utm_campaign, country,
+    try_strptime(created_at, '%Y-%m-%dT%H:%M:%S') AS created_at,
+    strptime(substr(ingested_at, 1, 26), '%Y-%m-%dT%H:%M:%S.%f') AS ingested_at,
+    landed_file
+  FROM lead_events
+  WHERE lead_id IS NOT NULL AND lead_id <> ''
+    AND try_strptime(created_at, '%Y-%m-%dT%H:%M:%S') IS NOT NULL
+),
+bronze AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY lead_id, created_at, coalesce(utm_campaign, '')
+      ORDER BY landed_file, ingested_at, company_name NULLS FIRST, email_hash NULLS FIRST,
+               utm_source NULLS FIRST, utm_campaign NULLS FIRST, country NULLS FIRST) AS rn
+    FROM s) WHERE rn = 1
+),
+leads AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY lead_id
+      ORDER BY created_at, ingested_at, utm_campaign NULLS FIRST, company_name NULLS FIRST,
+               utm_source NULLS FIRST, country NULLS FIRST, email_hash NULLS FIRST) AS rn
+    FROM bronze) WHERE rn = 1
+),
+ln AS (
+  SELECT *, nullif(lower(trim(regexp_replace(company_name, '[^A-Za-z0-9 ]', '', 'g'))), '') AS L
+  FROM leads
+),
+an AS (
+  SELECT DISTINCT account, lower(trim(regexp_replace(account, '[^A-Za-z0-9 ]', '', 'g'))) AS A
+  FROM crm_accounts WHERE account IS NOT NULL
+),
+pairs AS (
+  SELECT ln.lead_id, ln.L, an.account, an.A,
+    CASE WHEN L = A THEN 'exact_name_match'
+         WHEN starts_with(L, A) THEN 'lead_prefix_account_match'
+         WHEN starts_with(A, L) THEN 'account_prefix_lead_match'
+         WHEN contains(L, A) THEN 'lead_contains_account_match'
+         WHEN contains(A, L) THEN 'account_contains_lead_match' END AS match_type
+  FROM ln JOIN an ON ln.L IS NOT NULL AND an.A <> '' AND left(ln.L, 1) = left(an.A, 1)
+),
+scored AS (
+  SELECT *, CAST(CASE match_type WHEN 'exact_name_match' THEN 1.0
+      WHEN 'lead_prefix_account_match' THEN 0.92 WHEN 'account_prefix_lead_match' THEN 0.90
+      WHEN 'lead_contains_account_match' THEN 0.82 ELSE 0.80 END AS DOUBLE) AS match_confidence
+  FROM pairs WHERE match_type IS NOT NULL
+),
+best AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY lead_id ORDER BY match_confidence DESC, length(A) DESC, account) AS rn
+    FROM scored) WHERE rn = 1
+),
+exact AS (
+  SELECT lead_id, min(account) AS account FROM scored
+  WHERE match_type = 'exact_name_match' GROUP BY lead_id
+),
+acct AS (
+  SELECT account, lower(trim(sector)) AS sector, office_location, employees FROM crm_accounts
+  WHERE account IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY account ORDER BY lower(trim(sector)) NULLS FIRST,
+      office_location NULLS FIRST, employees NULLS FIRST) = 1
+),
+acct_loc AS (
+  SELECT account, lower(trim(sector)) AS sector, office_location FROM crm_accounts
+  WHERE account IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY account ORDER BY lower(trim(sector)) NULLS FIRST,
+      office_location NULLS FIRST) = 1
+),
+resolved AS (
+  SELECT ln.lead_id, ln.company_name, ln.utm_source, ln.utm_campaign, ln.created_at,
+    coalesce(e.account, b.account) AS account,
+    CASE WHEN e.account IS NOT NULL THEN 'exact_name_match'
+         WHEN b.account IS NOT NULL THEN b.match_type ELSE 'unmatched' END AS match_type,
+    CASE WHEN e.account IS NOT NULL THEN 'deterministic'
+         WHEN b.account IS NOT NULL THEN 'fuzzy' ELSE 'unmatched' END AS match_strategy,
+    CAST(CASE WHEN e.account IS NOT NULL THEN 1.0
+         WHEN b.account IS NOT NULL THEN b.match_confidence ELSE 0.0 END AS DOUBLE) AS match_confidence
+  FROM ln LEFT JOIN exact e USING (lead_id) LEFT JOIN best b USING (lead_id)
+),
+resolved_full AS (
+  SELECT r.*, a.sector, a.office_location,
+    CASE WHEN r.match_confidence >= 0.95 THEN 'high'
+         WHEN r.match_confidence >= 0.85 THEN 'medium' ELSE 'low' END AS match_confidence_band
+  FROM resolved r LEFT JOIN acct_loc a USING (account)
+),
+opp AS (
+  SELECT DISTINCT opportunity_id, sales_agent,
+    CASE WHEN product = 'OrbitPro' THEN 'Orbit Pro' ELSE product END AS product,
+    nullif(trim(account), '') AS account, deal_stage, engage_date, close_date, close_value
+  FROM crm_opportunities
+  WHERE extract_date = (SELECT max(extract_date) FROM crm_opportunities)
+),
+prod AS (
+  SELECT product, series, sales_price FROM crm_products WHERE product IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY product ORDER BY series NULLS FIRST, sales_price NULLS FIRST) = 1
+),
+team AS (
+  SELECT sales_agent, manager, regional_office FROM crm_agents WHERE sales_agent IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY sales_agent ORDER BY manager NULLS FIRST,
+      regional_office NULLS FIRST) = 1
+),
+enr AS (
+  SELECT o.*, t.manager, t.regional_office, p.series AS product_series, p.sales_price,
+    a.sector, a.office_location, a.employees,
+    coalesce(o.deal_stage NOT IN ('Won', 'Lost'), true) AS is_open
+  FROM opp o LEFT JOIN acct a ON a.account = o.account
+  LEFT JOIN prod p ON p.product = o.product
+  LEFT JOIN team t ON t.sales_agent = o.sales_agent
+),
+cand AS (
+  SELECT r.lead_id, e.opportunity_id, e.sales_agent, e.manager, e.regional_office,
+    e.sector AS opp_sector, e.product, e.deal_stage, e.engage_date, e.close_date,
+    e.close_value, e.is_open,
+    row_number() OVER (PARTITION BY r.lead_id ORDER BY e.engage_date, e.opportunity_id) AS rn
+  FROM resolved r JOIN enr e ON e.account = r.account
+   AND e.engage_date BETWEEN CAST(r.created_at AS DATE) AND CAST(r.created_at AS DATE) + 120
+),
+st AS (
+  SELECT r.*, c.* EXCLUDE (lead_id, rn)
+  FROM resolved_full r LEFT JOIN (SELECT * FROM cand WHERE rn = 1) c USING (lead_id)
+),
+vel AS (
+  SELECT *,
+    CASE WHEN opportunity_id IS NOT NULL AND engage_date IS NOT NULL
+         THEN CAST(engage_date AS TIMESTAMP) END AS engaged_at,
+    CAST(close_date AS TIMESTAMP) AS closed_at,
+    CASE WHEN opportunity_id IS NOT NULL AND engage_date IS NOT NULL
+         THEN engage_date - CAST(created_at AS DATE) END AS l2e,
+    CASE WHEN opportunity_id IS NOT NULL AND engage_date IS NOT NULL AND close_date IS NOT NULL
+         THEN close_date - engage_date END AS e2c,
+    coalesce(is_open, false) AS open_flag,
+    CASE WHEN coalesce(is_open, false) AND opportunity_id IS NOT NULL AND engage_date IS NOT NULL
+         THEN DATE '2025-01-01' - engage_date END AS age
+  FROM st
+),
+fact AS (
+  SELECT *, l2e + e2c AS total_cycle_days,
+    coalesce(age > 10, false) AS stalled,
+    CASE WHEN coalesce(age > 10, false) THEN 'stalled_mid_funnel'
+         WHEN NOT open_flag AND deal_stage = 'Lost' AND (close_value IS NULL OR close_value = 0)
+           THEN 'closed_lost_no_value'
+         WHEN NOT open_flag AND deal_stage = 'Lost' THEN 'closed_lost_with_value'
+         ELSE 'healthy_or_won' END AS leakage_reason
+  FROM vel
+),
+fact2 AS (
+  SELECT *, leakage_reason IN ('stalled_mid_funnel', 'closed_lost_no_value') AS is_leakage_point
+  FROM fact
+)
+"""
+
+OVERVIEW_SELECT = """
+SELECT coalesce(regional_office, 'Unknown') AS regional_office,
+  CAST(date_trunc('month', coalesce(engaged_at, created_at)) AS DATE) AS metric_month,
+  CAST(count(*) AS BIGINT) AS total_opportunities,
+  CAST(count(*) FILTER (WHERE deal_stage = 'Won') AS BIGINT) AS won_opportunities,
+  CAST(count(*) FILTER (WHERE deal_stage = 'Lost') AS BIGINT) AS lost_opportunities,
+  CAST(count(*) FILTER (WHERE is_leakage_point) AS BIGINT) AS leakage_points,
+  CAST(avg(total_cycle_days) AS DOUBLE) AS avg_cycle_days,
+  CAST(avg(age) AS DOUBLE) AS avg_stage_age_days,
+  CAST(count(*) FILTER (WHERE deal_stage = 'Won') / count(*) AS DOUBLE) AS win_rate,
+  CAST(count(*) FILTER (WHERE is_leakage_point) / count(*) AS DOUBLE) AS leakage_ratio
+FROM {source}
+GROUP BY ALL
+"""
+
+PUBLIC_SECTOR_FILTER = """
+(SELECT * FROM fact2 WHERE
+  lower(trim(coalesce(opp_sector, ''))) IN ('public', 'public sector', 'government', 'federal',
+    'state', 'municipal', 'education', 'nonprofit')
+  OR contains(lower(trim(coalesce(opp_sector, ''))), 'gov')
+  OR contains(lower(trim(coalesce(opp_sector, ''))), 'public')
+  OR contains(lower(trim(coalesce(opp_sector, ''))), 'municip'))
+"""
+
+EXECUTIVE_OVERVIEW = "WITH " + FUNNEL_CTES + OVERVIEW_SELECT.format(source="fact2")
+
+PUBLIC_SECTOR_OVERVIEW = "WITH " + FUNNEL_CTES + OVERVIEW_SELECT.format(source=PUBLIC_SECTOR_FILTER)
+
+LEAD_ACCOUNT_RESOLUTION = "WITH " + FUNNEL_CTES + """
+SELECT lead_id, company_name, utm_source, utm_campaign, created_at, account, sector,
+  office_location, match_type, match_strategy, match_confidence, match_confidence_band
+FROM resolved_full
+"""
+
+FUZZY_MATCH_CANDIDATES = "WITH " + FUNNEL_CTES + """
+SELECT lead_id, account, match_type, match_confidence FROM scored
+"""
+
+LEAD_OPPORTUNITY_STITCH = "WITH " + FUNNEL_CTES + """
+SELECT lead_id, created_at AS lead_created_at, utm_source, utm_campaign, match_strategy,
+  match_confidence, match_confidence_band, account, opportunity_id, engage_date, close_date,
+  deal_stage, close_value, CAST(engage_date - CAST(created_at AS DATE) AS INTEGER) AS days_to_engage
+FROM st
+"""
+
+FUNNEL_METRICS_BY_OFFICE = "WITH " + FUNNEL_CTES + """
+SELECT coalesce(regional_office, 'Unknown') AS regional_office,
+  CAST(count(*) AS BIGINT) AS leads,
+  CAST(count(*) FILTER (WHERE deal_stage = 'Won') / count(*) AS DOUBLE) AS win_rate,
+  CAST(count(*) FILTER (WHERE is_leakage_point) / count(*) AS DOUBLE) AS leakage_ratio,
+  CAST(avg(total_cycle_days) AS DOUBLE) AS avg_cycle_days,
+  CAST(count(*) FILTER (WHERE engaged_at IS NOT NULL) / count(*) AS DOUBLE) AS conversion_ratio_lead_to_engaged
+FROM fact2 GROUP BY ALL
+"""
+
+#: The prepared query log shared by the cost statements.
+QUERY_LOG_CTE = r"""
+log AS (
+  SELECT query_id,
+    CASE WHEN regexp_replace(coalesce(query_tag, ''), '^\s+|\s+$', '', 'g') = '' THEN 'un-tagged'
+         ELSE regexp_replace(query_tag, '^\s+|\s+$', '', 'g') END AS query_tag,
+    coalesce(warehouse_name, 'unknown') AS warehouse_name,
+    coalesce(user_name, 'unknown') AS user_name,
+    environment,
+    CASE WHEN contains(lower(trim(coalesce(dbt_model_path, ''))), 'staging')
+              OR contains(lower(trim(coalesce(query_tag, ''))), 'stg_') THEN 'staging'
+         WHEN contains(lower(trim(coalesce(dbt_model_path, ''))), 'intermediate')
+              OR contains(lower(trim(coalesce(query_tag, ''))), 'int_') THEN 'intermediate'
+         WHEN contains(lower(trim(coalesce(dbt_model_path, ''))), 'marts')
+              OR contains(lower(trim(coalesce(query_tag, ''))), 'fct_')
+              OR contains(lower(trim(coalesce(query_tag, ''))), 'dim_') THEN 'marts'
+         WHEN contains(lower(trim(coalesce(dbt_model_path, ''))), 'utils')
+              OR contains(lower(trim(coalesce(dbt_model_path, ''))), 'macro') THEN 'utils'
+         ELSE 'unknown' END AS layer,
+    CAST(total_elapsed_time / 1000.0 AS DOUBLE) AS elapsed_seconds,
+    bytes_scanned, rows_produced,
+    CAST(coalesce(credits_used_cloud_services, 0) + coalesce(credits_used_compute, 0) AS DOUBLE)
+      AS credits_used,
+    start_time AS started_at_utc
+  FROM query_history
+  WHERE start_time >= TIMESTAMP '2025-01-01 00:00:00' - INTERVAL 1464 HOUR
+    AND start_time < TIMESTAMP '2025-01-01 00:00:00'
+    AND query_text IS NOT NULL
+)
+"""
+
+COST_ATTRIBUTION = "WITH " + QUERY_LOG_CTE + """,
+c AS (
+  SELECT query_tag, warehouse_name, layer,
+    greatest(0.0, coalesce(elapsed_seconds, 0.0)) AS e,
+    greatest(0, coalesce(bytes_scanned, 0)) AS b,
+    greatest(0.0, coalesce(credits_used, 0.0)) AS cr
+  FROM log
+),
+g AS (
+  SELECT 'total' AS scope, 'all' AS scope_key, count(*) AS n, sum(e) AS e, sum(b) AS b, sum(cr) AS cr FROM c
+  UNION ALL SELECT 'query_tag', query_tag, count(*), sum(e), sum(b), sum(cr) FROM c GROUP BY query_tag
+  UNION ALL SELECT 'warehouse', warehouse_name, count(*), sum(e), sum(b), sum(cr) FROM c GROUP BY warehouse_name
+  UNION ALL SELECT 'layer', layer, count(*), sum(e), sum(b), sum(cr) FROM c GROUP BY layer
+)
+SELECT scope, scope_key, CAST(n AS BIGINT) AS query_count, CAST(e AS DOUBLE) AS elapsed_seconds,
+  CAST(b AS BIGINT) AS bytes_scanned, CAST(cr AS DOUBLE) AS credits_used,
+  CAST(CASE WHEN (SELECT sum(cr) FROM c) > 0 THEN cr / (SELECT sum(cr) FROM c) ELSE 0 END AS DOUBLE)
+    AS credits_share,
+  CAST(cr / n AS DOUBLE) AS avg_credits_per_query
+FROM g
+"""
+
+QUERY_JOIN_COUNTS = "WITH " + QUERY_LOG_CTE.replace(
+    "start_time AS started_at_utc", "start_time AS started_at_utc, query_text"
+) + """
+SELECT query_id, query_tag,
+  CAST(len(regexp_extract_all(lower(query_text),
+    'inner join|left join|right join|full join|cross join')) AS INTEGER) AS join_count
+FROM log
+"""
+
+ORACLE_SQL: dict[str, str] = {
+    "executive_overview": EXECUTIVE_OVERVIEW,
+    "public_sector_overview": PUBLIC_SECTOR_OVERVIEW,
+    "lead_account_resolution": LEAD_ACCOUNT_RESOLUTION,
+    "fuzzy_match_candidates": FUZZY_MATCH_CANDIDATES,
+    "lead_opportunity_stitch": LEAD_OPPORTUNITY_STITCH,
+    "funnel_metrics_by_office": FUNNEL_METRICS_BY_OFFICE,
+    "cost_attribution": COST_ATTRIBUTION,
+    "query_join_counts": QUERY_JOIN_COUNTS,
+}
