@@ -24,7 +24,7 @@ from leakwise.operators.staging import (
     stage_sales_teams,
 )
 from leakwise.sources.leads import BRONZE_LEAD_COLUMNS, first_per_load_key, funnel_leads, sanitize_leads
-from leakwise.sources.tables import read_table
+from leakwise.sources.tables import checkpoint_root, read_table
 
 
 class FunnelBuild:
@@ -85,8 +85,15 @@ class FunnelBuild:
 
     @cached_property
     def leads(self) -> DataFrame:
-        """Funnel leads: one per lead_id."""
-        return funnel_leads(self.bronze_leads)
+        """Funnel leads: one per lead_id.
+
+        Several consumers read them (name extraction, the join back of the
+        resolved names, stitching), so they are materialised once in the
+        shared checkpoint folder; this also cuts the lineage of the two
+        deduplication windows, so a lost executor never reruns them.
+        """
+        checkpoint_root(self.spark)
+        return funnel_leads(self.bronze_leads).checkpoint()
 
     @cached_property
     def raw_accounts(self) -> DataFrame:

@@ -23,9 +23,9 @@ def landed_lead_stream(
 ) -> DataFrame:
     """Stream of landed lead events with their ``landed_file``.
 
-    With ``partitioned_by_file`` the landing folder holds one folder per
-    landed file name (``landed_file=<name>``); otherwise the file path is
-    the landed file.
+    With ``partitioned_by_file`` every row carries its ``landed_file``
+    name (files may be grouped in landing-day folders); otherwise the file
+    path is the landed file.
     """
     schema = LANDED_LEAD
     if partitioned_by_file:
