@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from leakwise.functions.text import norm_name
 from leakwise.operators.staging import one_per_key
+from leakwise.sources.tables import checkpoint_root
 
 EXACT = "exact_name_match"
 LEAD_PREFIX = "lead_prefix_account_match"
@@ -103,11 +104,11 @@ def name_pairs(lead_names: DataFrame, acct_names: DataFrame) -> DataFrame:
     """All (L, A) with equal first characters where one contains the other.
 
     ``lead_names`` has a column ``L``, ``acct_names`` a column ``A``; both
-    distinct and non-empty.  The result equals comparing every L with every
+    must be distinct and non-empty.  The result equals comparing every L with every
     A, without the quadratic pair count.
     """
-    lnames = lead_names.select("L").distinct()
-    anames = acct_names.select("A").distinct()
+    lnames = lead_names.select("L")
+    anames = acct_names.select("A")
     # A inside L: substrings of L joined to whole account names.
     a_in_l = _anchored_substrings(lnames, "L", _shapes(anames, "A"))
     a_in_l = a_in_l.join(anames, a_in_l["_sub"] == anames["A"]).select(
@@ -145,8 +146,12 @@ def name_candidates(leads: DataFrame, accounts: DataFrame) -> DataFrame:
     """Scored name-level candidates (L, account, A, type, confidence) for the
     distinct lead names of ``leads`` (which carry ``L``)."""
     anames = account_names(accounts)
-    lnames = leads.select("L").filter(F.col("L").isNotNull()).distinct()
-    scored = score_pairs(name_pairs(lnames, anames))
+    # The distinct lead names feed three branches of the pair search; they
+    # are materialised once in the shared checkpoint folder (far smaller
+    # than the leads) instead of being recomputed per branch.
+    checkpoint_root(leads.sparkSession)
+    lnames = leads.select("L").filter(F.col("L").isNotNull()).distinct().checkpoint()
+    scored = score_pairs(name_pairs(lnames, anames.select("A").distinct()))
     return scored.join(anames, "A").select(
         "L", "account", "A", "match_type", "match_confidence"
     )
