@@ -288,6 +288,326 @@ SELECT query_id, query_tag,
 FROM log
 """
 
+#: Each run's evaluation time: its latest task finish, else its start.
+RUN_EVALUATION_CTE = r"""
+fin AS (
+  SELECT run_id, max(CASE WHEN duration_minutes > 0
+      THEN started_at + to_microseconds(CAST(round(duration_minutes * 60 * 1000000) AS BIGINT))
+      ELSE started_at END) AS fin
+  FROM task_runs GROUP BY run_id
+),
+ev AS (
+  SELECT r.run_id, r.service, r.started_at, coalesce(f.fin, r.started_at) AS evaluated_at
+  FROM pipeline_runs r LEFT JOIN fin f USING (run_id)
+),
+fresh AS (
+  SELECT t.task_run_id, t.run_id, t.target_table, ev.evaluated_at,
+    epoch_us(ev.evaluated_at - try_strptime(
+      regexp_replace(regexp_replace(trim(t.table_updated_at), 'Z$', ''),
+                     '^(\d{4}-\d{2}-\d{2}) ', '\1T'),
+      ['%Y-%m-%dT%H:%M:%S', '%Y-%m-%dT%H:%M:%S.%f'])) / 3.6e9 AS age_hours
+  FROM task_runs t LEFT JOIN ev USING (run_id)
+),
+fresh_graded AS (
+  SELECT *, CASE WHEN age_hours IS NULL THEN 'skipped' WHEN age_hours <= 24 THEN 'healthy'
+                 WHEN age_hours <= 36 THEN 'degraded' ELSE 'unhealthy' END AS status
+  FROM fresh
+),
+dur AS (
+  SELECT task_run_id, run_id, job_name, duration_minutes,
+    CASE WHEN duration_minutes IS NULL OR duration_minutes <= 0 THEN 'skipped'
+         WHEN duration_minutes <= 120 THEN 'healthy'
+         WHEN duration_minutes <= 180 THEN 'degraded' ELSE 'unhealthy' END AS status
+  FROM task_runs
+),
+checks AS (
+  SELECT run_id, status FROM fresh_graded UNION ALL SELECT run_id, status FROM dur
+),
+rollup AS (
+  SELECT r.run_id, r.service,
+    count(c.status) AS total_checks,
+    count(*) FILTER (WHERE c.status = 'healthy') AS healthy,
+    count(*) FILTER (WHERE c.status = 'degraded') AS degraded,
+    count(*) FILTER (WHERE c.status = 'unhealthy') AS unhealthy,
+    count(*) FILTER (WHERE c.status = 'skipped') AS skipped
+  FROM pipeline_runs r LEFT JOIN checks c USING (run_id)
+  GROUP BY r.run_id, r.service
+)
+"""
+
+TABLE_FRESHNESS_HEALTH = "WITH " + RUN_EVALUATION_CTE + """
+SELECT task_run_id, run_id, target_table, evaluated_at, CAST(age_hours AS DOUBLE) AS age_hours, status
+FROM fresh_graded
+"""
+
+RUN_HEALTH_ROLLUP = "WITH " + RUN_EVALUATION_CTE + """
+SELECT run_id, service, CAST(total_checks AS BIGINT) AS total_checks,
+  CAST(healthy AS BIGINT) AS healthy, CAST(degraded AS BIGINT) AS degraded,
+  CAST(unhealthy AS BIGINT) AS unhealthy, CAST(skipped AS BIGINT) AS skipped,
+  CASE WHEN unhealthy > 0 THEN 'unhealthy' WHEN degraded > 0 THEN 'degraded'
+       WHEN healthy > 0 THEN 'healthy' WHEN skipped > 0 THEN 'skipped' ELSE 'healthy' END
+    AS overall_status
+FROM rollup
+"""
+
+ERROR_BUDGET_STATUS = "WITH " + RUN_EVALUATION_CTE + """
+SELECT run_id,
+  CAST(15 * degraded + 45 * unhealthy AS DOUBLE) AS consumed_minutes,
+  CAST(greatest(720 - (15 * degraded + 45 * unhealthy), 0) AS DOUBLE) AS remaining_minutes,
+  CAST(0.5 * degraded + 1.5 * unhealthy AS DOUBLE) AS burn_rate_24h,
+  CAST((0.5 * degraded + 1.5 * unhealthy) / 2 AS DOUBLE) AS burn_rate_7d,
+  CASE WHEN 0.5 * degraded + 1.5 * unhealthy >= 2 THEN 'critical'
+       WHEN 0.5 * degraded + 1.5 * unhealthy >= 1 THEN 'warning' ELSE 'healthy' END AS status
+FROM rollup
+"""
+
+METRIC_TRENDS = """
+WITH p AS (SELECT * FROM metric_points WHERE value IS NOT NULL),
+g AS (
+  SELECT service, metric_type,
+    arg_max(value, (ts, value)) AS last_value,
+    avg(value) FILTER (WHERE ts >= TIMESTAMP '2024-12-25 00:00:00' AND ts < TIMESTAMP '2025-01-01 00:00:00') AS recent_mean,
+    max(value) FILTER (WHERE ts >= TIMESTAMP '2024-12-25 00:00:00' AND ts < TIMESTAMP '2025-01-01 00:00:00') AS recent_max,
+    min(value) FILTER (WHERE ts >= TIMESTAMP '2024-12-25 00:00:00' AND ts < TIMESTAMP '2025-01-01 00:00:00') AS recent_min,
+    count(*) FILTER (WHERE ts >= TIMESTAMP '2024-12-25 00:00:00' AND ts < TIMESTAMP '2025-01-01 00:00:00') AS recent_count,
+    avg(value) FILTER (WHERE ts < TIMESTAMP '2024-12-25 00:00:00') AS older_mean
+  FROM p GROUP BY service, metric_type
+),
+c AS (
+  SELECT *, CASE WHEN older_mean <> 0 THEN (recent_mean - older_mean) / older_mean * 100 END AS change_pct
+  FROM g
+),
+t AS (
+  SELECT *, CASE WHEN recent_mean IS NULL OR older_mean IS NULL THEN 'insufficient_data'
+                 WHEN older_mean = 0 OR abs(change_pct) < 2 THEN 'stable'
+                 WHEN change_pct > 0 THEN 'degrading' ELSE 'improving' END AS trend
+  FROM c
+)
+SELECT service, metric_type, CAST(last_value AS DOUBLE) AS last_value,
+  CAST(recent_mean AS DOUBLE) AS recent_mean, CAST(recent_max AS DOUBLE) AS recent_max,
+  CAST(recent_min AS DOUBLE) AS recent_min, CAST(recent_count AS BIGINT) AS recent_count,
+  CAST(older_mean AS DOUBLE) AS older_mean, CAST(change_pct AS DOUBLE) AS change_pct, trend,
+  CASE WHEN metric_type <> 'latency_minutes' THEN NULL
+       WHEN change_pct > 5 THEN 'scale_up'
+       WHEN trend IN ('stable', 'improving') THEN 'monitor' ELSE 'no_action' END AS recommendation
+FROM t
+"""
+
+SLI_STATUS = """
+WITH latest AS (
+  SELECT service, metric_type AS indicator, arg_max(value, (ts, value)) AS current_value
+  FROM metric_points
+  WHERE value IS NOT NULL AND metric_type IN ('freshness_hours', 'latency_minutes', 'cost_per_record')
+  GROUP BY ALL
+),
+g AS (
+  SELECT *, CASE indicator WHEN 'freshness_hours' THEN 24.0 WHEN 'latency_minutes' THEN 120.0
+                           ELSE 0.001 END AS slo_threshold
+  FROM latest
+),
+s AS (
+  SELECT *, CASE WHEN current_value <= slo_threshold THEN 'healthy'
+                 WHEN current_value <= 1.5 * slo_threshold THEN 'degraded' ELSE 'unhealthy' END AS status
+  FROM g
+)
+SELECT service, indicator, CAST(current_value AS DOUBLE) AS current_value,
+  CAST(slo_threshold AS DOUBLE) AS slo_threshold, status,
+  CASE WHEN count(*) FILTER (WHERE status = 'unhealthy') OVER (PARTITION BY service) > 0 THEN 'critical'
+       WHEN count(*) FILTER (WHERE status = 'degraded') OVER (PARTITION BY service)
+            / count(*) OVER (PARTITION BY service) > 0.3 THEN 'degraded'
+       ELSE 'healthy' END AS service_status
+FROM s
+"""
+
+RELIABILITY_COST = """
+SELECT service,
+  CAST(avg(value) FILTER (WHERE metric_type = 'cost_per_record') AS DOUBLE) AS mean_cost_per_record,
+  CAST(avg(value) FILTER (WHERE metric_type = 'latency_minutes') AS DOUBLE) AS mean_latency_minutes,
+  CAST(CASE WHEN avg(value) FILTER (WHERE metric_type = 'latency_minutes') > 0
+       THEN avg(value) FILTER (WHERE metric_type = 'cost_per_record')
+            / avg(value) FILTER (WHERE metric_type = 'latency_minutes') END AS DOUBLE)
+    AS cost_per_latency_minute
+FROM metric_points WHERE value IS NOT NULL GROUP BY service
+"""
+
+REMEDIATION_LATENCY = """
+WITH g AS (
+  SELECT incident_id,
+    min(event_ts) FILTER (WHERE event_type IN ('pattern_detected', 'health_signal')) AS detected_at,
+    min(event_ts) FILTER (WHERE contains(lower(coalesce(summary, '')), 'acknowledge incident')) AS ack,
+    min(event_ts) FILTER (WHERE contains(lower(coalesce(summary, '')), 'validate rollback stabilization')
+      OR contains(lower(coalesce(summary, '')), 'regenerate strict operational dashboard')
+      OR contains(lower(coalesce(summary, '')), 'run targeted production health checks')
+      OR contains(lower(coalesce(summary, '')), 'retry')) AS mit
+  FROM incident_log GROUP BY incident_id
+)
+SELECT incident_id, detected_at,
+  CAST(CASE WHEN ack >= detected_at THEN round(epoch_us(ack - detected_at) / 6e7, 3) END AS DOUBLE)
+    AS detection_to_ack_minutes,
+  CAST(CASE WHEN mit >= detected_at THEN round(epoch_us(mit - detected_at) / 6e7, 3) END AS DOUBLE)
+    AS detection_to_mitigation_minutes
+FROM g
+"""
+
+INGESTION_SLA_CHECK = """
+WITH ok AS (
+  SELECT r.service, t.job_name,
+    max(t.started_at + to_microseconds(CAST(round(t.duration_minutes * 60 * 1000000) AS BIGINT))) AS last_success_at
+  FROM task_runs t JOIN pipeline_runs r USING (run_id)
+  WHERE t.status = 'success' AND t.duration_minutes > 0
+    AND t.started_at + to_microseconds(CAST(round(t.duration_minutes * 60 * 1000000) AS BIGINT))
+        <= TIMESTAMP '2024-12-31 09:00:00'
+  GROUP BY ALL
+),
+expected AS (
+  SELECT DISTINCT service, j.job_name FROM pipeline_runs,
+    (VALUES ('land_leads'), ('load_crm'), ('load_leads')) AS j(job_name)
+)
+SELECT e.service, e.job_name, ok.last_success_at,
+  CAST(epoch_us(TIMESTAMP '2024-12-31 09:00:00' - ok.last_success_at) / 3.6e9 AS DOUBLE) AS age_hours,
+  ok.last_success_at IS NULL
+    OR epoch_us(TIMESTAMP '2024-12-31 09:00:00' - ok.last_success_at) / 3.6e9 > 2 AS breached
+FROM expected e LEFT JOIN ok USING (service, job_name)
+"""
+
+COST_LATENCY_CORRELATION = """
+WITH h AS (
+  SELECT service, date_trunc('hour', ts) AS hour,
+    avg(value) FILTER (WHERE metric_type = 'cost_per_record') AS c,
+    avg(value) FILTER (WHERE metric_type = 'latency_minutes') AS l
+  FROM metric_points
+  WHERE value IS NOT NULL AND metric_type IN ('cost_per_record', 'latency_minutes')
+  GROUP BY ALL
+),
+g AS (
+  SELECT service, count(*) AS n, covar_samp(c, l) AS cov, stddev_samp(c) AS sc, stddev_samp(l) AS sl
+  FROM h WHERE c IS NOT NULL AND l IS NOT NULL GROUP BY service
+),
+s AS (SELECT DISTINCT service FROM metric_points)
+SELECT s.service, CAST(coalesce(g.n, 0) AS BIGINT) AS pairs,
+  CAST(CASE WHEN g.n >= 2 AND g.sc > 0 AND g.sl > 0 THEN round(g.cov / (g.sc * g.sl), 3) END AS DOUBLE)
+    AS correlation,
+  CAST(CASE WHEN g.n >= 2 AND g.sc > 0 AND g.sl > 0
+       THEN round(g.cov / (g.sc * g.sl) * (g.n - 1) / g.n, 3) END AS DOUBLE) AS scaled_correlation
+FROM s LEFT JOIN g USING (service)
+"""
+
+SALES_TEAM_SCORECARD = "WITH " + FUNNEL_CTES + """
+SELECT sales_agent, manager, regional_office,
+  CAST(count(*) AS BIGINT) AS opportunities_total,
+  CAST(count(*) FILTER (WHERE deal_stage = 'Won') AS BIGINT) AS opportunities_won,
+  CAST(count(*) FILTER (WHERE deal_stage = 'Lost') AS BIGINT) AS opportunities_lost,
+  CAST(count(*) FILTER (WHERE deal_stage IS NOT NULL AND deal_stage NOT IN ('Won', 'Lost')) AS BIGINT)
+    AS opportunities_open,
+  CAST(count(*) FILTER (WHERE deal_stage = 'Won') / count(*) AS DOUBLE) AS win_rate,
+  CAST(avg(close_value) AS DOUBLE) AS avg_close_value,
+  CAST(max(close_value) AS DOUBLE) AS max_close_value
+FROM enr GROUP BY sales_agent, manager, regional_office
+"""
+
+CAMPAIGN_CAC = "WITH " + FUNNEL_CTES + """,
+spend AS (
+  SELECT utm_campaign, month, sum(marketing_spend) AS marketing_spend
+  FROM (SELECT DISTINCT * FROM campaign_spend) WHERE utm_campaign IS NOT NULL GROUP BY ALL
+),
+lead_side AS (
+  SELECT utm_campaign, CAST(date_trunc('month', created_at) AS DATE) AS month,
+    count(*) FILTER (WHERE engaged_at IS NOT NULL) AS engaged_leads
+  FROM fact2 WHERE utm_campaign IS NOT NULL GROUP BY ALL
+)
+SELECT coalesce(s.utm_campaign, l.utm_campaign) AS utm_campaign, coalesce(s.month, l.month) AS month,
+  CAST(s.marketing_spend AS DOUBLE) AS marketing_spend, CAST(l.engaged_leads AS BIGINT) AS engaged_leads,
+  CAST(CASE WHEN l.engaged_leads > 0 THEN s.marketing_spend / l.engaged_leads END AS DOUBLE) AS cac_proxy
+FROM spend s FULL JOIN lead_side l ON s.utm_campaign = l.utm_campaign AND s.month = l.month
+"""
+
+COST_REGRESSIONS_CTE = QUERY_LOG_CTE + """,
+sides AS (
+  SELECT CASE WHEN started_at_utc < TIMESTAMP '2024-12-01 00:00:00' THEN 'b' ELSE 'c' END AS side,
+    query_tag, warehouse_name, layer,
+    greatest(0.0, coalesce(elapsed_seconds, 0.0)) AS e, greatest(0.0, coalesce(credits_used, 0.0)) AS cr
+  FROM log WHERE started_at_utc >= TIMESTAMP '2024-11-01 00:00:00'
+),
+attr AS (
+  SELECT side, 'total' AS scope, 'all' AS scope_key, sum(cr) AS credits_used, sum(e) AS elapsed_seconds,
+    count(*) AS query_count FROM sides GROUP BY side
+  UNION ALL SELECT side, 'query_tag', query_tag, sum(cr), sum(e), count(*) FROM sides GROUP BY side, query_tag
+  UNION ALL SELECT side, 'warehouse', warehouse_name, sum(cr), sum(e), count(*) FROM sides GROUP BY side, warehouse_name
+  UNION ALL SELECT side, 'layer', layer, sum(cr), sum(e), count(*) FROM sides GROUP BY side, layer
+)
+"""
+
+COST_REGRESSIONS = "WITH " + COST_REGRESSIONS_CTE + """,
+long AS (
+  SELECT side, scope, scope_key, 'credits_used' AS metric, credits_used AS v, 20.0 AS lim FROM attr
+  UNION ALL SELECT side, scope, scope_key, 'elapsed_seconds', elapsed_seconds, 25.0 FROM attr
+),
+j AS (
+  SELECT b.scope, b.scope_key, b.metric, b.v AS baseline_value, c.v AS current_value, b.lim,
+    (c.v - b.v) / b.v * 100 AS change_pct
+  FROM long b JOIN long c USING (scope, scope_key, metric)
+  WHERE b.side = 'b' AND c.side = 'c' AND b.v > 0
+)
+SELECT scope, scope_key, metric, CAST(baseline_value AS DOUBLE) AS baseline_value,
+  CAST(current_value AS DOUBLE) AS current_value, CAST(change_pct AS DOUBLE) AS change_pct,
+  CAST(lim AS DOUBLE) AS threshold_pct,
+  CAST(CASE WHEN scope <> 'total' THEN least(100.0, greatest(0.0, 100 * change_pct / lim)) END AS DOUBLE)
+    AS severity
+FROM j WHERE change_pct > lim
+"""
+
+NEW_COST_TAGS = "WITH " + COST_REGRESSIONS_CTE + """
+SELECT c.scope_key AS query_tag, CAST(c.query_count AS BIGINT) AS query_count,
+  CAST(c.credits_used AS DOUBLE) AS credits_used
+FROM attr c
+WHERE c.side = 'c' AND c.scope = 'query_tag'
+  AND NOT EXISTS (SELECT 1 FROM attr b WHERE b.side = 'b' AND b.scope = 'query_tag' AND b.scope_key = c.scope_key)
+"""
+
+DAILY_COST_TREND = "WITH " + QUERY_LOG_CTE + """,
+d AS (
+  SELECT query_tag, CAST(started_at_utc AS DATE) AS day, sum(greatest(0.0, coalesce(credits_used, 0.0))) AS spend
+  FROM log GROUP BY ALL
+),
+p AS (SELECT *, row_number() OVER (PARTITION BY query_tag ORDER BY day) - 1 AS pos FROM d)
+SELECT query_tag, CAST(count(*) AS BIGINT) AS days,
+  CAST(coalesce(regr_slope(spend, pos), 0.0) AS DOUBLE) AS slope,
+  CAST(coalesce(regr_intercept(spend, pos), avg(spend)) AS DOUBLE) AS intercept
+FROM p GROUP BY query_tag
+"""
+
+PROD_SPEND_PROJECTION = "WITH " + QUERY_LOG_CTE + """,
+g AS (
+  SELECT query_tag,
+    coalesce(sum(greatest(0.0, coalesce(credits_used, 0.0))) FILTER (WHERE environment IN ('staging', 'ci', 'dev')), 0.0) AS st,
+    coalesce(sum(greatest(0.0, coalesce(credits_used, 0.0))) FILTER (WHERE environment = 'prod'), 0.0) AS pr
+  FROM log GROUP BY query_tag
+)
+SELECT query_tag, CAST(st AS DOUBLE) AS staging_spend, CAST(pr AS DOUBLE) AS prod_spend,
+  CAST(st * 5 AS DOUBLE) AS estimated_prod_today,
+  CAST((st + 0.5) * 5 AS DOUBLE) AS estimated_prod_steady_state,
+  CAST(least(0.95, 0.75 + 0.1 * 0.5 / greatest(st, 1.0)) AS DOUBLE) AS confidence,
+  CAST(CASE WHEN pr > 0 THEN (st + 0.5) * 5 - pr ELSE 0 END AS DOUBLE) AS delta_vs_prod
+FROM g
+"""
+
+PEER_SCAN_OUTLIERS = "WITH " + QUERY_LOG_CTE + """,
+r AS (
+  SELECT query_id, query_tag, CAST(bytes_scanned AS DOUBLE) / rows_produced AS bytes_per_row
+  FROM log WHERE rows_produced > 0 AND bytes_scanned IS NOT NULL
+),
+m AS (SELECT query_tag, median(bytes_per_row) AS peer_median FROM r GROUP BY query_tag),
+d AS (
+  SELECT r.*, m.peer_median,
+    (r.bytes_per_row - m.peer_median) / greatest(0.2 * m.peer_median, 1.0) AS deviation
+  FROM r JOIN m USING (query_tag)
+)
+SELECT query_id, query_tag, CAST(bytes_per_row AS DOUBLE) AS bytes_per_row,
+  CAST(peer_median AS DOUBLE) AS peer_median, CAST(deviation AS DOUBLE) AS deviation,
+  CAST(least(70.0, 10 * (deviation - 2)) AS DOUBLE) AS estimated_savings_pct
+FROM d WHERE deviation > 3
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "executive_overview": EXECUTIVE_OVERVIEW,
     "public_sector_overview": PUBLIC_SECTOR_OVERVIEW,
@@ -297,4 +617,20 @@ ORACLE_SQL: dict[str, str] = {
     "funnel_metrics_by_office": FUNNEL_METRICS_BY_OFFICE,
     "cost_attribution": COST_ATTRIBUTION,
     "query_join_counts": QUERY_JOIN_COUNTS,
+    "table_freshness_health": TABLE_FRESHNESS_HEALTH,
+    "run_health_rollup": RUN_HEALTH_ROLLUP,
+    "error_budget_status": ERROR_BUDGET_STATUS,
+    "metric_trends": METRIC_TRENDS,
+    "sli_status": SLI_STATUS,
+    "reliability_cost": RELIABILITY_COST,
+    "remediation_latency": REMEDIATION_LATENCY,
+    "ingestion_sla_check": INGESTION_SLA_CHECK,
+    "cost_latency_correlation": COST_LATENCY_CORRELATION,
+    "sales_team_scorecard": SALES_TEAM_SCORECARD,
+    "campaign_cac": CAMPAIGN_CAC,
+    "cost_regressions": COST_REGRESSIONS,
+    "new_cost_tags": NEW_COST_TAGS,
+    "daily_cost_trend": DAILY_COST_TREND,
+    "prod_spend_projection": PROD_SPEND_PROJECTION,
+    "peer_scan_outliers": PEER_SCAN_OUTLIERS,
 }
