@@ -608,6 +608,383 @@ SELECT query_id, query_tag, CAST(bytes_per_row AS DOUBLE) AS bytes_per_row,
 FROM d WHERE deviation > 3
 """
 
+#: The office-month overview as a reusable step.
+OVERVIEW_CTES = FUNNEL_CTES + ",\nov AS (" + OVERVIEW_SELECT.format(source="fact2") + ")\n"
+
+MONTHLY_OVERVIEW_QUERY = "WITH " + OVERVIEW_CTES + """
+SELECT metric_month, regional_office, total_opportunities, won_opportunities, lost_opportunities,
+  win_rate, leakage_ratio, avg_cycle_days, avg_stage_age_days
+FROM ov WHERE metric_month BETWEEN DATE '2024-10-03' AND DATE '2025-01-01'
+ORDER BY metric_month, regional_office LIMIT 5000
+"""
+
+TRAILING_TWELVE_MONTH_KPIS = "WITH " + OVERVIEW_CTES + """
+SELECT metric_month, regional_office, total_opportunities, won_opportunities, lost_opportunities,
+  leakage_points, round(win_rate, 4) AS win_rate, round(leakage_ratio, 4) AS leakage_ratio,
+  round(avg_cycle_days, 2) AS avg_cycle_days, round(avg_stage_age_days, 2) AS avg_stage_age_days
+FROM ov WHERE metric_month >= DATE '2024-01-01'
+"""
+
+PROLONGED_STAGE_AGE = "WITH " + OVERVIEW_CTES + """
+SELECT regional_office, metric_month, avg_stage_age_days, leakage_ratio
+FROM ov WHERE metric_month >= DATE '2024-07-01' AND avg_stage_age_days > 10
+"""
+
+DISTINCT_OFFICES = "WITH " + OVERVIEW_CTES + """
+SELECT DISTINCT regional_office FROM ov WHERE regional_office IS NOT NULL
+"""
+
+MONTHLY_TREND = "WITH " + OVERVIEW_CTES + """
+SELECT metric_month, CAST(sum(total_opportunities) AS BIGINT) AS total_opportunities,
+  CAST(avg(win_rate) AS DOUBLE) AS win_rate, CAST(avg(leakage_ratio) AS DOUBLE) AS leakage_ratio,
+  CAST(avg(avg_cycle_days) AS DOUBLE) AS avg_cycle_days
+FROM ov GROUP BY metric_month
+"""
+
+EXECUTIVE_BRIEF = "WITH " + OVERVIEW_CTES + """,
+m AS (
+  SELECT metric_month, sum(total_opportunities) AS total, coalesce(avg(win_rate), 0.0) AS wr,
+    coalesce(avg(leakage_ratio), 0.0) AS lr, avg(avg_cycle_days) AS cyc
+  FROM ov GROUP BY metric_month
+),
+l AS (SELECT * FROM m ORDER BY metric_month DESC LIMIT 1),
+p AS (SELECT * FROM m WHERE metric_month < (SELECT metric_month FROM l) ORDER BY metric_month DESC LIMIT 1)
+SELECT l.metric_month AS latest_month, p.metric_month AS previous_month,
+  CAST(l.total AS BIGINT) AS total_opportunities, CAST(l.wr AS DOUBLE) AS win_rate,
+  CAST(l.lr AS DOUBLE) AS leakage_ratio, CAST(l.cyc AS DOUBLE) AS avg_cycle_days,
+  CAST(l.total - p.total AS BIGINT) AS volume_delta,
+  CAST((l.wr - p.wr) * 100 AS DOUBLE) AS win_rate_delta_pp,
+  CAST((l.lr - p.lr) * 100 AS DOUBLE) AS leakage_delta_pp,
+  CAST(l.cyc - p.cyc AS DOUBLE) AS cycle_delta_days
+FROM l LEFT JOIN p ON true
+"""
+
+OFFICE_ACTIONS = "WITH " + OVERVIEW_CTES + """,
+w AS (
+  SELECT *, lag(leakage_ratio) OVER (PARTITION BY regional_office ORDER BY metric_month) AS prev_lr
+  FROM ov
+)
+SELECT regional_office, metric_month, total_opportunities, win_rate, leakage_ratio, avg_cycle_days,
+  CAST((leakage_ratio - prev_lr) * 100 AS DOUBLE) AS leakage_change_pp,
+  CASE WHEN won_opportunities + lost_opportunities < 3 THEN 'Insufficient Data'
+       WHEN coalesce(leakage_ratio >= 0.5, false) OR coalesce(win_rate <= 0.25, false)
+            OR coalesce(avg_cycle_days >= 60, false) THEN 'Intervene'
+       ELSE 'Monitor' END AS action
+FROM w WHERE metric_month = (SELECT max(metric_month) FROM ov)
+"""
+
+SELECTION_KPIS = "WITH " + OVERVIEW_CTES + """,
+sel AS (SELECT * FROM ov WHERE metric_month BETWEEN DATE '2024-10-03' AND DATE '2025-01-01')
+SELECT CAST(coalesce(sum(total_opportunities), 0) AS BIGINT) AS total_opportunities,
+  CAST(coalesce(avg(win_rate), 0.0) AS DOUBLE) AS win_rate,
+  CAST(coalesce(avg(leakage_ratio), 0.0) AS DOUBLE) AS leakage_ratio,
+  CAST(avg(avg_cycle_days) AS DOUBLE) AS avg_cycle_days
+FROM sel
+"""
+
+LEAKAGE_REASON_QUERY = "WITH " + FUNNEL_CTES + """
+SELECT leakage_reason, regional_office, CAST(count(*) AS BIGINT) AS leakage_events,
+  CAST(avg(age) AS DOUBLE) AS avg_stage_age_days
+FROM fact2 WHERE is_leakage_point GROUP BY ALL
+"""
+
+VELOCITY_BUCKET_QUERY = "WITH " + FUNNEL_CTES + """
+SELECT CASE WHEN age IS NULL THEN 'not_applicable' WHEN age < 5 THEN '0_to_4_days'
+            WHEN age < 10 THEN '5_to_9_days' WHEN age < 20 THEN '10_to_19_days'
+            ELSE '20_plus_days' END AS stage_age_bucket,
+  regional_office, CAST(count(*) AS BIGINT) AS opportunities,
+  CAST(avg(total_cycle_days) AS DOUBLE) AS avg_total_cycle_days
+FROM fact2 GROUP BY ALL
+"""
+
+QUESTION_ROUTING = "WITH " + OVERVIEW_CTES + """,
+offices AS (SELECT DISTINCT regional_office AS o FROM ov WHERE regional_office IS NOT NULL),
+p AS (SELECT prompt_id, lower(coalesce(prompt, '')) AS t FROM prompt_log),
+named AS (
+  SELECT p.prompt_id, list(o ORDER BY o) AS offices
+  FROM p JOIN offices ON contains(p.t, lower(offices.o)) GROUP BY p.prompt_id
+)
+SELECT p.prompt_id,
+  CASE WHEN contains(t, 'public sector') OR contains(t, 'government') OR contains(t, 'federal')
+            OR contains(t, 'municipal') THEN 'Public Sector Monthly Overview'
+       WHEN contains(t, 'velocity') OR contains(t, 'stage') THEN 'Pipeline Velocity'
+       WHEN contains(t, 'team') OR contains(t, 'agent') OR contains(t, 'manager') THEN 'Sales Team Performance'
+       WHEN contains(t, 'leak') OR contains(t, 'loss') OR contains(t, 'stalled') THEN 'Leakage Reason Analysis'
+       ELSE 'Executive Monthly Overview' END AS template_key,
+  coalesce(n.offices, []) AS named_offices
+FROM p LEFT JOIN named n USING (prompt_id)
+"""
+
+KPI_ANOMALIES = "WITH " + OVERVIEW_CTES + """,
+long AS (
+  SELECT regional_office, metric_month, 'win_rate' AS metric, win_rate AS v FROM ov
+  UNION ALL SELECT regional_office, metric_month, 'leakage_ratio', leakage_ratio FROM ov
+  UNION ALL SELECT regional_office, metric_month, 'avg_cycle_days', avg_cycle_days FROM ov
+),
+pts AS (
+  SELECT *, row_number() OVER (PARTITION BY regional_office, metric ORDER BY metric_month DESC) AS rk,
+    count(*) OVER (PARTITION BY regional_office, metric) AS n
+  FROM long WHERE v IS NOT NULL
+),
+g AS (
+  SELECT regional_office, metric,
+    max(metric_month) FILTER (WHERE rk = 1) AS latest_month,
+    max(v) FILTER (WHERE rk = 1) AS latest_value,
+    CASE WHEN min(v) FILTER (WHERE rk > 1) = max(v) FILTER (WHERE rk > 1)
+         THEN min(v) FILTER (WHERE rk > 1) ELSE avg(v) FILTER (WHERE rk > 1) END AS m,
+    CASE WHEN min(v) FILTER (WHERE rk > 1) = max(v) FILTER (WHERE rk > 1)
+         THEN 0.0 ELSE stddev_pop(v) FILTER (WHERE rk > 1) END AS sd
+  FROM pts WHERE n >= 4 GROUP BY regional_office, metric
+),
+z AS (
+  SELECT *, latest_value - m AS delta,
+    CASE WHEN sd = 0 THEN (CASE WHEN latest_value - m <> 0 THEN 'inf'::DOUBLE ELSE 0.0 END)
+         ELSE abs(latest_value - m) / sd END AS z_score,
+    CASE WHEN m = 0 THEN (CASE WHEN latest_value <> 0 THEN 1.0 ELSE 0.0 END)
+         ELSE (latest_value - m) / abs(m) END AS change_pct
+  FROM g
+),
+sev AS (
+  SELECT *, CASE WHEN z_score = 'inf'::DOUBLE OR abs(change_pct) >= 0.5 THEN 'critical'
+                 WHEN z_score >= 3.0 OR abs(change_pct) >= 0.3 THEN 'high'
+                 WHEN z_score >= 2.0 OR abs(change_pct) >= 0.2 THEN 'medium' END AS severity
+  FROM z
+)
+SELECT regional_office, metric, latest_month, CAST(latest_value AS DOUBLE) AS latest_value,
+  CAST(m AS DOUBLE) AS baseline_mean, CAST(sd AS DOUBLE) AS baseline_stddev,
+  CAST(z_score AS DOUBLE) AS z_score, CAST(change_pct AS DOUBLE) AS change_pct,
+  CASE WHEN delta >= 0 THEN 'increase' ELSE 'decrease' END AS direction, severity
+FROM sev WHERE severity IS NOT NULL
+"""
+
+SEASONAL_WEEKLY_SPEND = "WITH " + QUERY_LOG_CTE + """
+SELECT query_tag, CAST(date_trunc('week', started_at_utc) AS DATE) AS week_start,
+  CAST(weekofyear(date_trunc('week', started_at_utc)) AS INTEGER) AS week_of_year,
+  CAST(sum(greatest(0.0, coalesce(credits_used, 0.0))) AS DOUBLE) AS spend,
+  CAST(CASE WHEN weekofyear(date_trunc('week', started_at_utc)) BETWEEN 42 AND 52 THEN 1.25
+            WHEN weekofyear(date_trunc('week', started_at_utc)) BETWEEN 1 AND 4 THEN 0.85
+            ELSE 1.0 END AS DOUBLE) AS seasonal_factor
+FROM log GROUP BY ALL
+"""
+
+TOP_EXPENSIVE_QUERIES = "WITH " + QUERY_LOG_CTE + """
+SELECT query_id, query_tag, warehouse_name, layer, elapsed_seconds, bytes_scanned, credits_used
+FROM log ORDER BY credits_used DESC, elapsed_seconds DESC, query_id LIMIT 20
+"""
+
+SCAN_SAVINGS = "WITH " + QUERY_LOG_CTE + """,
+f AS (
+  SELECT query_id, query_tag,
+    CAST(CASE WHEN rows_produced > 0 THEN CAST(bytes_scanned AS DOUBLE) / rows_produced
+         ELSE bytes_scanned END AS DOUBLE) AS bytes_per_row,
+    credits_used, bytes_scanned
+  FROM log WHERE bytes_scanned IS NOT NULL
+),
+g AS (
+  SELECT query_id, query_tag, bytes_per_row, credits_used, credits_used / 2 AS estimated_savings,
+    2.0 AS effort_hours, credits_used / 2 / 2.0 AS roi
+  FROM f WHERE bytes_per_row > 1000000 OR (credits_used >= 15 AND bytes_scanned >= 100000)
+)
+SELECT query_id, query_tag, bytes_per_row, CAST(credits_used AS DOUBLE) AS credits_used,
+  CAST(estimated_savings AS DOUBLE) AS estimated_savings, CAST(effort_hours AS DOUBLE) AS effort_hours,
+  CAST(roi AS DOUBLE) AS roi,
+  CAST(row_number() OVER (ORDER BY roi DESC, query_id) AS INTEGER) AS roi_rank,
+  CAST(sum(estimated_savings) OVER () AS DOUBLE) AS total_savings
+FROM g
+"""
+
+DAILY_COST_OUTLIERS = "WITH " + QUERY_LOG_CTE + """,
+d AS (
+  SELECT query_tag, CAST(started_at_utc AS DATE) AS day,
+    sum(greatest(0.0, coalesce(credits_used, 0.0))) AS spend
+  FROM log GROUP BY ALL
+),
+l AS (SELECT query_tag, max(day) AS latest_day FROM d GROUP BY query_tag),
+lv AS (SELECT d.query_tag, d.day AS latest_day, d.spend AS latest_spend FROM d JOIN l
+       ON d.query_tag = l.query_tag AND d.day = l.latest_day),
+h AS (
+  SELECT d.query_tag, d.spend, row_number() OVER (PARTITION BY d.query_tag ORDER BY d.spend) AS r,
+    count(*) OVER (PARTITION BY d.query_tag) AS n
+  FROM d JOIN l ON d.query_tag = l.query_tag AND d.day < l.latest_day
+),
+hs AS (
+  SELECT query_tag, n, avg(spend) AS mean, stddev_samp(spend) AS sd, min(spend) AS mn, max(spend) AS mx,
+    list(spend ORDER BY spend) AS vals
+  FROM h GROUP BY query_tag, n
+),
+q AS (
+  SELECT *,
+    vals[CAST(greatest(least(floor(0.25 * (n + 1)), n), 1) AS INTEGER)]
+      + (0.25 * (n + 1) - floor(0.25 * (n + 1)))
+      * (vals[CAST(greatest(least(ceil(0.25 * (n + 1)), n), 1) AS INTEGER)]
+         - vals[CAST(greatest(least(floor(0.25 * (n + 1)), n), 1) AS INTEGER)]) AS q1,
+    vals[CAST(greatest(least(floor(0.75 * (n + 1)), n), 1) AS INTEGER)]
+      + (0.75 * (n + 1) - floor(0.75 * (n + 1)))
+      * (vals[CAST(greatest(least(ceil(0.75 * (n + 1)), n), 1) AS INTEGER)]
+         - vals[CAST(greatest(least(floor(0.75 * (n + 1)), n), 1) AS INTEGER)]) AS q3
+  FROM hs
+),
+j AS (
+  SELECT lv.*, coalesce(q.n, 0) AS n,
+    CASE WHEN coalesce(q.n, 0) < 2 OR q.sd = 0 OR q.sd IS NULL THEN 0.0
+         ELSE (lv.latest_spend - q.mean) / q.sd END AS z,
+    CASE WHEN q.n >= 4 THEN q.q1 - 1.5 * (q.q3 - q.q1) WHEN q.n > 0 THEN q.mn END AS lo,
+    CASE WHEN q.n >= 4 THEN q.q3 + 1.5 * (q.q3 - q.q1) WHEN q.n > 0 THEN q.mx END AS hi,
+    100.0 * coalesce(len(list_filter(q.vals, lambda x: x < lv.latest_spend)), 0) / (coalesce(q.n, 0) + 1) AS pr
+  FROM lv LEFT JOIN q USING (query_tag)
+)
+SELECT query_tag, latest_day, CAST(latest_spend AS DOUBLE) AS latest_spend,
+  CAST(n AS BIGINT) AS history_days, CAST(round(z, 2) AS DOUBLE) AS z_score,
+  CAST(round(lo, 2) AS DOUBLE) AS lower_fence, CAST(round(hi, 2) AS DOUBLE) AS upper_fence,
+  CAST(round(pr, 1) AS DOUBLE) AS percentile_rank,
+  CASE WHEN n = 0 THEN 'insufficient-history'
+       WHEN abs(z) > 3 OR latest_spend < lo OR latest_spend > hi THEN 'anomaly' ELSE 'ok' END AS status
+FROM j
+"""
+
+BUDGET_FORECAST = "WITH " + QUERY_LOG_CTE + """,
+w AS (SELECT * FROM log WHERE started_at_utc >= TIMESTAMP '2024-12-01' AND started_at_utc < TIMESTAMP '2024-12-16'),
+tags AS (SELECT DISTINCT query_tag FROM w),
+days AS (SELECT CAST(d AS DATE) AS day, row_number() OVER (ORDER BY d) - 1 AS pos
+         FROM range(DATE '2024-12-01', DATE '2024-12-16', INTERVAL 1 DAY) t(d)),
+d AS (SELECT query_tag, CAST(started_at_utc AS DATE) AS day, sum(greatest(0.0, coalesce(credits_used, 0.0))) AS spend
+      FROM w GROUP BY ALL),
+dense AS (
+  SELECT t.query_tag, days.pos, coalesce(d.spend, 0.0) AS spend
+  FROM tags t CROSS JOIN days LEFT JOIN d ON d.query_tag = t.query_tag AND d.day = days.day
+),
+g AS (
+  SELECT query_tag, sum(spend) AS burn, coalesce(regr_slope(spend, pos), 0.0) AS slope,
+    coalesce(regr_intercept(spend, pos), avg(spend)) AS intercept
+  FROM dense GROUP BY query_tag
+),
+o AS (
+  SELECT *, CASE WHEN starts_with(lower(query_tag), 'stg_') THEN 'data-platform'
+                 WHEN starts_with(lower(query_tag), 'int_') THEN 'analytics-eng'
+                 WHEN starts_with(lower(query_tag), 'fct_') OR starts_with(lower(query_tag), 'dim_')
+                   THEN 'sales-analytics'
+                 WHEN starts_with(lower(query_tag), 'bi_') THEN 'bi-team' ELSE 'unowned' END AS owner,
+    burn + (CASE WHEN slope > 0 THEN slope ELSE burn / 15 END) * 15 AS forecast
+  FROM g
+),
+b AS (
+  SELECT *, CASE owner WHEN 'data-platform' THEN 40.0 WHEN 'analytics-eng' THEN 60.0
+                       WHEN 'sales-analytics' THEN 120.0 WHEN 'bi-team' THEN 30.0 ELSE 20.0 END AS budget
+  FROM o
+)
+SELECT query_tag, owner, CAST(burn AS DOUBLE) AS burn, CAST(slope AS DOUBLE) AS slope,
+  CAST(forecast AS DOUBLE) AS forecast, CAST(30 * intercept + 435 * slope AS DOUBLE) AS fitted_total,
+  CAST(0.825 AS DOUBLE) AS confidence, CAST(budget AS DOUBLE) AS budget,
+  CASE WHEN forecast > 0.8 * budget THEN 'trending-over-budget' ELSE 'within-budget' END AS status
+FROM b
+"""
+
+#: Failure patterns per run and the detections that came before each run.
+FAILURE_CTES = RUN_EVALUATION_CTE + r""",
+rs AS (
+  SELECT *, CASE WHEN unhealthy > 0 THEN 'unhealthy' WHEN degraded > 0 THEN 'degraded'
+                 WHEN healthy > 0 THEN 'healthy' WHEN skipped > 0 THEN 'skipped' ELSE 'healthy' END
+    AS overall_status
+  FROM rollup
+),
+pts AS (
+  SELECT service, metric_type AS indicator, ts, value FROM metric_points
+  WHERE value IS NOT NULL AND metric_type IN ('freshness_hours', 'latency_minutes', 'cost_per_record')
+),
+run_sli AS (
+  SELECT ev.run_id, ev.service, p.indicator, arg_max(p.value, (p.ts, p.value)) AS cv
+  FROM ev JOIN pts p ON p.service = ev.service AND p.ts <= ev.evaluated_at
+  GROUP BY ALL
+),
+graded AS (
+  SELECT *, CASE WHEN cv <= lim THEN 'healthy' WHEN cv <= 1.5 * lim THEN 'degraded' ELSE 'unhealthy' END AS status
+  FROM (SELECT *, CASE indicator WHEN 'freshness_hours' THEN 24.0 WHEN 'latency_minutes' THEN 120.0
+                                 ELSE 0.001 END AS lim FROM run_sli)
+),
+dash AS (
+  SELECT run_id,
+    CASE WHEN count(*) FILTER (WHERE status = 'unhealthy') > 0 THEN 'critical'
+         WHEN count(*) FILTER (WHERE status = 'degraded') / count(*) > 0.3 THEN 'degraded'
+         ELSE 'healthy' END AS service_status
+  FROM graded GROUP BY run_id
+),
+fp AS (
+  SELECT DISTINCT run_id, pattern_id, severity FROM (
+    SELECT run_id, 'health_unhealthy' AS pattern_id, 'P1' AS severity FROM rs WHERE overall_status = 'unhealthy'
+    UNION ALL SELECT run_id, 'health_degraded', 'P2' FROM rs WHERE overall_status = 'degraded'
+    UNION ALL SELECT run_id, 'dashboard_critical', 'P1' FROM dash WHERE service_status = 'critical'
+    UNION ALL SELECT run_id, 'dashboard_degraded', 'P2' FROM dash WHERE service_status = 'degraded'
+    UNION ALL SELECT run_id, 'sli_unhealthy_' || indicator, 'P1' FROM graded WHERE status = 'unhealthy'
+    UNION ALL SELECT run_id, 'sli_degraded_' || indicator, 'P2' FROM graded WHERE status = 'degraded'
+    UNION ALL SELECT run_id, 'rollback_executed', 'P1' FROM pipeline_runs
+      WHERE execution_mode = 'controlled' AND coalesce(execution_enabled, false)
+    UNION ALL SELECT run_id, 'incident_dispatch_failed', 'P1' FROM pipeline_runs
+      WHERE coalesce(incident_webhook_configured, false) AND coalesce(dispatch_status <> 'sent', true)
+    UNION ALL SELECT run_id, 'dead_letter_escalation_failed', 'P1' FROM pipeline_runs
+      WHERE coalesce(dead_letter_found, false) AND coalesce(escalation_status <> 'sent', true)
+  )
+),
+det AS (
+  SELECT r.service, i.pattern_id, i.event_ts FROM incident_log i JOIN pipeline_runs r USING (run_id)
+  WHERE i.event_type = 'pattern_detected' AND i.run_id IS NOT NULL
+),
+pr AS (SELECT f.*, r.service, r.started_at FROM fp f JOIN pipeline_runs r USING (run_id)),
+recent AS (
+  SELECT pr.run_id, pr.pattern_id, pr.severity, count(d.event_ts) AS recent_count
+  FROM pr LEFT JOIN det d ON d.service = pr.service AND d.pattern_id = pr.pattern_id
+    AND d.event_ts >= pr.started_at - INTERVAL 24 HOUR AND d.event_ts < pr.started_at
+  GROUP BY ALL
+),
+kept AS (SELECT * FROM recent WHERE recent_count < 3)
+"""
+
+FAILURE_PATTERNS = "WITH " + FAILURE_CTES + "SELECT run_id, pattern_id, severity FROM fp"
+
+ALERT_SUPPRESSION = "WITH " + FAILURE_CTES + """
+SELECT run_id, pattern_id, severity, CAST(recent_count AS BIGINT) AS recent_count FROM kept
+"""
+
+ALERT_FATIGUE = "WITH " + FAILURE_CTES + """,
+hist AS (
+  SELECT pr.run_id, pr.pattern_id, count(d.event_ts) AS n,
+    coalesce(sum(CASE WHEN d.event_ts IS NULL THEN 0
+                      ELSE power(0.5, epoch_us(pr.started_at - d.event_ts) / 3.6e9 / 24) END), 0) AS w
+  FROM pr LEFT JOIN det d ON d.service = pr.service AND d.pattern_id = pr.pattern_id
+    AND d.event_ts >= pr.started_at - INTERVAL 168 HOUR AND d.event_ts < pr.started_at
+  GROUP BY ALL
+),
+per_run AS (
+  SELECT run_id, count(*) AS p, count(*) FILTER (WHERE n >= 3) AS c, count(*) FILTER (WHERE w >= 3) AS wc
+  FROM hist GROUP BY run_id
+)
+SELECT r.run_id, CAST(coalesce(p, 0) AS BIGINT) AS pattern_count,
+  CAST(CASE WHEN p > 0 THEN c / p ELSE 0 END AS DOUBLE) AS count_score,
+  CAST(CASE WHEN p > 0 THEN wc / p ELSE 0 END AS DOUBLE) AS weighted_score
+FROM pipeline_runs r LEFT JOIN per_run USING (run_id)
+"""
+
+BLAST_RADIUS = SLI_STATUS.replace("\nSELECT service, indicator,", ",\nsli AS (SELECT service, indicator,", 1).rstrip() + """),
+dep AS (
+  SELECT * FROM (VALUES
+    ('freshness_hours', 'bi-refresh'), ('freshness_hours', 'funnel-build'), ('freshness_hours', 'quality-suite'),
+    ('latency_minutes', 'funnel-build'), ('latency_minutes', 'bi-refresh'), ('latency_minutes', 'cost-monitor'),
+    ('latency_minutes', 'lead-ingest'), ('latency_minutes', 'crm-load'), ('cost_per_record', 'cost-monitor')
+  ) AS t(indicator, dependant)
+),
+imp AS (SELECT service, indicator FROM sli WHERE status IN ('degraded', 'unhealthy')),
+br AS (
+  SELECT s.service,
+    coalesce(list(DISTINCT i.indicator ORDER BY i.indicator) FILTER (WHERE i.indicator IS NOT NULL), []) AS impaired_indicators,
+    coalesce(list(DISTINCT d.dependant ORDER BY d.dependant) FILTER (WHERE d.dependant IS NOT NULL), []) AS dependants
+  FROM (SELECT DISTINCT service FROM sli) s LEFT JOIN imp i USING (service) LEFT JOIN dep d USING (indicator)
+  GROUP BY s.service
+)
+SELECT service, impaired_indicators, dependants, CAST(len(dependants) AS INTEGER) AS dependant_count,
+  CASE WHEN len(dependants) >= 5 THEN 'high' WHEN len(dependants) >= 2 THEN 'medium'
+       WHEN len(dependants) >= 1 THEN 'low' ELSE 'none' END AS blast_radius
+FROM br
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "executive_overview": EXECUTIVE_OVERVIEW,
     "public_sector_overview": PUBLIC_SECTOR_OVERVIEW,
@@ -633,4 +1010,25 @@ ORACLE_SQL: dict[str, str] = {
     "daily_cost_trend": DAILY_COST_TREND,
     "prod_spend_projection": PROD_SPEND_PROJECTION,
     "peer_scan_outliers": PEER_SCAN_OUTLIERS,
+    "monthly_overview_query": MONTHLY_OVERVIEW_QUERY,
+    "trailing_twelve_month_kpis": TRAILING_TWELVE_MONTH_KPIS,
+    "prolonged_stage_age": PROLONGED_STAGE_AGE,
+    "distinct_offices": DISTINCT_OFFICES,
+    "monthly_trend": MONTHLY_TREND,
+    "executive_brief": EXECUTIVE_BRIEF,
+    "office_actions": OFFICE_ACTIONS,
+    "selection_kpis": SELECTION_KPIS,
+    "leakage_reason_query": LEAKAGE_REASON_QUERY,
+    "velocity_bucket_query": VELOCITY_BUCKET_QUERY,
+    "question_routing": QUESTION_ROUTING,
+    "kpi_anomalies": KPI_ANOMALIES,
+    "seasonal_weekly_spend": SEASONAL_WEEKLY_SPEND,
+    "top_expensive_queries": TOP_EXPENSIVE_QUERIES,
+    "scan_savings": SCAN_SAVINGS,
+    "daily_cost_outliers": DAILY_COST_OUTLIERS,
+    "budget_forecast": BUDGET_FORECAST,
+    "failure_patterns": FAILURE_PATTERNS,
+    "alert_suppression": ALERT_SUPPRESSION,
+    "alert_fatigue": ALERT_FATIGUE,
+    "blast_radius": BLAST_RADIUS,
 }
