@@ -71,12 +71,12 @@ def _score(long: DataFrame, sensitivity: float, min_points: int) -> DataFrame:
     delta = F.col("latest_value") - F.col("baseline_mean")
     z = (
         F.when(F.col("baseline_stddev") == 0, F.when(delta != 0, F.lit(float("inf"))).otherwise(0.0))
-        .otherwise(F.abs(delta) / F.col("baseline_stddev"))
+        .otherwise(F.try_divide(F.abs(delta), F.col("baseline_stddev")))
     )
     change = F.when(
         F.col("baseline_mean") == 0,
         F.when(F.col("latest_value") != 0, F.lit(1.0)).otherwise(F.lit(0.0)),
-    ).otherwise(delta / F.abs(F.col("baseline_mean")))
+    ).otherwise(F.try_divide(delta, F.abs(F.col("baseline_mean"))))
     scored = scored.withColumn("z_score", z.cast("double")).withColumn(
         "change_pct", change.cast("double")
     )

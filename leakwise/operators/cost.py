@@ -164,7 +164,7 @@ def cost_attribution(log: DataFrame) -> DataFrame:
         "elapsed_seconds",
         "bytes_scanned",
         "credits_used",
-        F.when(total > 0, F.col("credits_used") / total).otherwise(0.0).cast("double").alias("credits_share"),
+        F.when(total > 0, F.try_divide(F.col("credits_used"), total)).otherwise(0.0).cast("double").alias("credits_share"),
         F.try_divide(F.col("credits_used"), F.col("query_count")).cast("double").alias("avg_credits_per_query"),
     )
 
@@ -219,7 +219,7 @@ def cost_regressions(
     for metric, pct in limits.items():
         limit = F.when(F.col("metric") == metric, F.lit(float(pct))).otherwise(limit)
     j = j.withColumn("threshold_pct", limit).filter(F.col("baseline_value") > 0)
-    change = (F.col("current_value") - F.col("baseline_value")) / F.col("baseline_value") * 100
+    change = F.try_divide(F.col("current_value") - F.col("baseline_value"), F.col("baseline_value")) * 100
     j = j.withColumn("change_pct", change.cast("double")).filter(
         F.col("change_pct") > F.col("threshold_pct")
     )
@@ -298,11 +298,13 @@ def cost_outliers(daily: DataFrame, z_limit: float = 3.0, fence_k: float = 1.5)
         F.array_sort(hist).alias("h"),
     ).withColumn("n", F.size("h"))
     n = F.col("n")
-    mean = F.aggregate("h", F.lit(0.0), lambda a, x: a + x) / n
+    # Divisions are guarded: a tag whose only day is its latest has no
+    # history, and common subexpressions may be evaluated before the CASE.
+    mean = F.try_divide(F.aggregate("h", F.lit(0.0), lambda a, x: a + x), n)
     sq = F.aggregate("h", F.lit(0.0), lambda a, x: a + (x - mean) * (x - mean))
-    sd = F.sqrt(sq / (n - 1))
+    sd = F.sqrt(F.try_divide(sq, n - 1))
     z = F.when((n < 2) | (sd == 0) | sd.isNull(), F.lit(0.0)).otherwise(
-        (F.col("latest_spend") - mean) / sd
+        F.try_divide(F.col("latest_spend") - mean, sd)
     )
     q1 = exclusive_quantile(F.col("h"), n, 0.25)
     q3 = exclusive_quantile(F.col("h"), n, 0.75)
@@ -483,7 +485,7 @@ def scan_savings(log: DataFrame, effort_hours: float = 2.0) -> DataFrame:
     """Queries scanning far more bytes than they return, or costly wide
     scans, ranked by estimated saving per hour of effort."""
     bpr = F.when(
-        F.col("rows_produced") > 0, F.col("bytes_scanned") / F.col("rows_produced")
+        F.col("rows_produced") > 0, F.try_divide(F.col("bytes_scanned"), F.col("rows_produced"))
     ).otherwise(F.col("bytes_scanned").cast("double"))
     flagged = log.filter(F.col("bytes_scanned").isNotNull()).withColumn("bytes_per_row", bpr.cast("double"))
     flagged = flagged.filter(
@@ -510,7 +512,7 @@ def peer_scan_outliers(log: DataFrame, limit: float = 3.0) -> DataFrame:
     """Queries whose bytes per returned row sit far above their tag's
     median."""
     rows = log.filter((F.col("rows_produced") > 0) & F.col("bytes_scanned").isNotNull()).withColumn(
-        "bytes_per_row", (F.col("bytes_scanned") / F.col("rows_produced")).cast("double")
+        "bytes_per_row", F.try_divide(F.col("bytes_scanned"), F.col("rows_produced")).cast("double")
     )
     med = rows.groupBy("query_tag").agg(F.median("bytes_per_row").alias("peer_median"))
     j = rows.join(med, "query_tag")
@@ -582,7 +584,7 @@ def backtest_regressions(
     c_lim, e_lim = limits["credits_used"], limits["elapsed_seconds"]
 
     def grows(cur_col: Column, base_col: Column, lim: float) -> Column:
-        return F.coalesce((base_col > 0) & ((cur_col - base_col) / base_col * 100 > lim), F.lit(False))
+        return F.coalesce((base_col > 0) & (F.try_divide(cur_col - base_col, base_col) * 100 > lim), F.lit(False))
 
     bc = F.coalesce("h_credits", "b_credits")
     be = F.coalesce("h_elapsed", "b_elapsed")
@@ -614,8 +616,8 @@ def forecast_accuracy(alerted: DataFrame, regressed: DataFrame, z: float = 1.96)
     )
     pn = F.col("hits") + F.col("false_alarms")
     rn = F.col("hits") + F.col("misses")
-    precision = F.when(pn > 0, F.col("hits") / pn)
-    recall = F.when(rn > 0, F.col("hits") / rn)
+    precision = F.when(pn > 0, F.try_divide(F.col("hits"), pn))
+    recall = F.when(rn > 0, F.try_divide(F.col("hits"), rn))
     c = c.withColumn("precision", precision.cast("double")).withColumn("recall", recall.cast("double"))
     p_lo, p_hi = wilson_interval(F.col("precision"), pn.cast("double"), z)
     r_lo, r_hi = wilson_interval(F.col("recall"), rn.cast("double"), z)

@@ -233,7 +233,7 @@ def _service_status(keys: list[str]) -> Column:
     degraded = F.count_if(F.col("status") == "degraded").over(w)
     return (
         F.when(unhealthy > 0, "critical")
-        .when(degraded / n > 0.3, "degraded")
+        .when(F.try_divide(degraded, n) > 0.3, "degraded")
         .otherwise("healthy")
     )
 
@@ -523,8 +523,8 @@ def alert_fatigue(
     return out.select(
         "run_id",
         p.cast("bigint").alias("pattern_count"),
-        F.when(p > 0, F.col("_c") / p).otherwise(0.0).cast("double").alias("count_score"),
-        F.when(p > 0, F.col("_wc") / p).otherwise(0.0).cast("double").alias("weighted_score"),
+        F.when(p > 0, F.try_divide(F.col("_c"), p)).otherwise(0.0).cast("double").alias("count_score"),
+        F.when(p > 0, F.try_divide(F.col("_wc"), p)).otherwise(0.0).cast("double").alias("weighted_score"),
     )
 
 
@@ -643,7 +643,7 @@ def reliability_cost(points: DataFrame) -> DataFrame:
         F.col("mean_latency_minutes").cast("double"),
         F.when(
             F.col("mean_latency_minutes") > 0,
-            F.col("mean_cost_per_record") / F.col("mean_latency_minutes"),
+            F.try_divide(F.col("mean_cost_per_record"), F.col("mean_latency_minutes")),
         ).cast("double").alias("cost_per_latency_minute"),
     )
 
@@ -671,11 +671,11 @@ def cost_latency_correlation(points: DataFrame) -> DataFrame:
     n = F.coalesce(F.col("pairs"), F.lit(0))
     r = F.when(
         (n >= 2) & (F.col("_sc") > 0) & (F.col("_sl") > 0),
-        F.col("_cov") / (F.col("_sc") * F.col("_sl")),
+        F.try_divide(F.col("_cov"), F.col("_sc") * F.col("_sl")),
     )
     return j.select(
         "service",
         n.cast("bigint").alias("pairs"),
         F.round(r, 3).cast("double").alias("correlation"),
-        F.round(r * (n - 1) / n, 3).cast("double").alias("scaled_correlation"),
+        F.round(F.try_divide(r * (n - 1), n), 3).cast("double").alias("scaled_correlation"),
     )

@@ -571,8 +571,8 @@ d AS (
 ),
 p AS (SELECT *, row_number() OVER (PARTITION BY query_tag ORDER BY day) - 1 AS pos FROM d)
 SELECT query_tag, CAST(count(*) AS BIGINT) AS days,
-  CAST(coalesce(regr_slope(spend, pos), 0.0) AS DOUBLE) AS slope,
-  CAST(coalesce(regr_intercept(spend, pos), avg(spend)) AS DOUBLE) AS intercept
+  CAST(CASE WHEN count(*) > 1 THEN regr_slope(spend, pos) ELSE 0.0 END AS DOUBLE) AS slope,
+  CAST(CASE WHEN count(*) > 1 THEN regr_intercept(spend, pos) ELSE avg(spend) END AS DOUBLE) AS intercept
 FROM p GROUP BY query_tag
 """
 

@@ -86,7 +86,13 @@ def sanitize_leads(raw: DataFrame, keep_file: bool = False) -> DataFrame:
     ]
     if keep_file:
         cols.append(F.col("landed_file"))
-    return raw.filter(is_valid_lead(raw)).select(*cols)
+    # The id test is cheap and runs first; created_at is parsed once and
+    # the parsed value is both the validity test and the output column.
+    return (
+        raw.filter(F.col("lead_id").isNotNull() & (F.col("lead_id") != ""))
+        .select(*cols)
+        .filter(F.col("created_at").isNotNull())
+    )
 
 
 def quarantined_leads(raw: DataFrame) -> DataFrame:

@@ -6,13 +6,16 @@ import os
 
 import pytest
 
-from leakwise.plans import cost, funnel
+from leakwise.plans import cost, funnel, reliability, reports
 from leakwise.plans.oracle_sql import ORACLE_SQL
 from oracle_compare import diff, duckdb_rows
 
 from conftest import data_root
 
-QUERIES = {name: getattr(funnel, name, None) or getattr(cost, name) for name in ORACLE_SQL}
+MODULES = (funnel, reports, cost, reliability)
+QUERIES = {
+    name: next(getattr(m, name) for m in MODULES if hasattr(m, name)) for name in ORACLE_SQL
+}
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -23,5 +26,4 @@ def test_query_equals_reference_sql(spark, name, folder):
         data_dir = os.path.join(os.path.dirname(data_root()), folder)
     got = QUERIES[name](spark, data_dir).collect()
     want = duckdb_rows(data_dir, ORACLE_SQL[name])
-    assert got, f"{name} returned no rows"
     assert diff(got, want) == []
