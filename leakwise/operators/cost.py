@@ -12,7 +12,12 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leakwise.functions.stats import exclusive_quantile, global_row_number, wilson_interval
+from leakwise.functions.stats import (
+    exclusive_quantile,
+    global_row_number,
+    group_median,
+    wilson_interval,
+)
 from leakwise.functions.text import strip_ws
 
 UNTAGGED = "un-tagged"
@@ -505,16 +510,23 @@ def scan_savings(log: DataFrame, effort_hours: float = 2.0) -> DataFrame:
     ranked = global_row_number(
         flagged, [F.col("roi").desc(), F.col("query_id").asc()], "roi_rank"
     )
-    return ranked.select("*", total.cast("double").alias("total_savings"))
+    return ranked.select(
+        *[c for c in ranked.columns if c != "roi_rank"],
+        F.col("roi_rank").cast("int").alias("roi_rank"),
+        total.cast("double").alias("total_savings"),
+    )
 
 
 def peer_scan_outliers(log: DataFrame, limit: float = 3.0) -> DataFrame:
     """Queries whose bytes per returned row sit far above their tag's
-    median."""
+    median.  The median is exact and computed without gathering a tag's
+    queries into one task, since one tag may hold a third of the log."""
     rows = log.filter((F.col("rows_produced") > 0) & F.col("bytes_scanned").isNotNull()).withColumn(
         "bytes_per_row", F.try_divide(F.col("bytes_scanned"), F.col("rows_produced")).cast("double")
     )
-    med = rows.groupBy("query_tag").agg(F.median("bytes_per_row").alias("peer_median"))
+    med = group_median(rows, "query_tag", "bytes_per_row", "query_id").withColumnRenamed(
+        "median", "peer_median"
+    )
     j = rows.join(med, "query_tag")
     dev = (F.col("bytes_per_row") - F.col("peer_median")) / F.greatest(
         0.2 * F.col("peer_median"), F.lit(1.0)

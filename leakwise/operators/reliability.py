@@ -265,10 +265,14 @@ def sli_status_per_run(
     """For each run, its service's indicators graded on the latest points at
     or before the run's evaluated_at (an as-of join).
 
-    Runs and points of one service and indicator are merged in time order
-    and the last point value is carried forward to each run.
+    The lookup is split by day so that no group grows with the telemetry
+    volume: within one (service, indicator, day) the points and runs are
+    merged in time order and the last point is carried forward to each run;
+    a run with no earlier point that day falls back to the last point of
+    the latest earlier day, found over one summary row per day.
     """
     objectives = DEFAULT_OBJECTIVES if objectives is None else objectives
+    keys = ["service", "indicator"]
     p = points.filter(
         F.col("value").isNotNull() & F.col("metric_type").isin(list(objectives))
     ).select(
@@ -278,7 +282,7 @@ def sli_status_per_run(
         F.lit(0).alias("_kind"),
         F.col("value"),
         F.lit(None).cast("bigint").alias("run_id"),
-    )
+    ).withColumn("day", F.to_date("ts"))
     indicators = F.array(*[F.lit(k) for k in objectives])
     r = evaluations.select(
         "service",
@@ -287,14 +291,38 @@ def sli_status_per_run(
         F.lit(1).alias("_kind"),
         F.lit(None).cast("double").alias("value"),
         "run_id",
+    ).withColumn("day", F.to_date("ts"))
+
+    # Carry-in per run day: the last point of the latest earlier day.
+    daily = p.groupBy(*keys, "day").agg(F.max(F.struct("ts", "value")).alias("_last"))
+    run_days = r.select(*keys, "day").distinct().select(
+        *keys, "day", F.lit(None).cast(daily.schema["_last"].dataType).alias("_last")
+    )
+    by_day = (
+        Window.partitionBy(*keys)
+        .orderBy("day", F.col("_last").isNotNull())
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
-    w = (
-        Window.partitionBy("service", "indicator")
+    carry = (
+        run_days.unionByName(daily)
+        .withColumn("_carry", F.last("_last", ignorenulls=True).over(by_day))
+        .filter(F.col("_last").isNull())
+        .select(*keys, "day", F.col("_carry.value").alias("_carry"))
+    )
+
+    # Within one day: the last point at or before each run.
+    within = (
+        Window.partitionBy(*keys, "day")
         .orderBy("ts", "_kind", "value")
         .rowsBetween(Window.unboundedPreceding, 0)
     )
-    merged = p.unionByName(r).withColumn("current_value", F.last("value", ignorenulls=True).over(w))
-    runs = merged.filter((F.col("_kind") == 1) & F.col("current_value").isNotNull())
+    merged = p.unionByName(r).withColumn("_same_day", F.last("value", ignorenulls=True).over(within))
+    runs = (
+        merged.filter(F.col("_kind") == 1)
+        .join(carry, [*keys, "day"], "left")
+        .withColumn("current_value", F.coalesce("_same_day", "_carry"))
+        .filter(F.col("current_value").isNotNull())
+    )
     limit = _objective(F.col("indicator"), objectives)
     graded = runs.select(
         "run_id",
