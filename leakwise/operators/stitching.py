@@ -351,26 +351,22 @@ def with_velocity(
     age = F.when(
         open_flag & engaged, F.datediff(F.lit(as_of), F.col("engage_date"))
     ).cast("int")
-    return (
-        stitched.withColumn("is_open", open_flag)
-        .withColumn("lead_created_at", F.col("created_at").cast("timestamp"))
-        .withColumn("engaged_at", engaged_at)
-        .withColumn("closed_at", closed_at)
-        .withColumn("lead_to_engage_days", lead_to_engage)
-        .withColumn("engage_to_close_days", engage_to_close)
-        .withColumn(
-            "total_cycle_days",
-            (F.col("lead_to_engage_days") + F.col("engage_to_close_days")).cast("int"),
-        )
-        .withColumn("current_stage_age_days", age)
-        .withColumn(
-            "is_mid_funnel_stalled",
-            F.coalesce(F.col("current_stage_age_days") > stall_days, F.lit(False)),
-        )
-        .withColumn(
-            "was_slow_closed",
-            F.coalesce(~F.col("is_open") & (F.col("engage_to_close_days") > slow_days), F.lit(False)),
-        )
+    stalled = F.coalesce(age > stall_days, F.lit(False))
+    slow = F.coalesce(~open_flag & (engage_to_close > slow_days), F.lit(False))
+    # One projection for all derived columns keeps the plan flat.
+    return stitched.withColumns(
+        {
+            "is_open": open_flag,
+            "lead_created_at": F.col("created_at").cast("timestamp"),
+            "engaged_at": engaged_at,
+            "closed_at": closed_at,
+            "lead_to_engage_days": lead_to_engage,
+            "engage_to_close_days": engage_to_close,
+            "total_cycle_days": (lead_to_engage + engage_to_close).cast("int"),
+            "current_stage_age_days": age,
+            "is_mid_funnel_stalled": stalled,
+            "was_slow_closed": slow,
+        }
     )
 
 
