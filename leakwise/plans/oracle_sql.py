@@ -985,6 +985,207 @@ SELECT service, impaired_indicators, dependants, CAST(len(dependants) AS INTEGER
 FROM br
 """
 
+SANITIZED_LEADS = "WITH " + FUNNEL_CTES + """
+SELECT lead_id, company_name, email_hash, utm_source, utm_campaign, country, created_at, ingested_at FROM s
+"""
+
+LEAD_BATCH_INGEST = "WITH " + FUNNEL_CTES + """
+SELECT lead_id, company_name, email_hash, utm_source, utm_campaign, country, created_at, ingested_at FROM bronze
+"""
+
+STAGED_ACCOUNTS = """
+SELECT account, lower(trim(sector)) AS sector, year_established, revenue AS revenue_musd, employees,
+  office_location, nullif(trim(subsidiary_of), '') AS subsidiary_of
+FROM crm_accounts
+"""
+
+STAGED_OPPORTUNITIES = """
+SELECT extract_date, opportunity_id, sales_agent,
+  CASE WHEN product = 'OrbitPro' THEN 'Orbit Pro' ELSE product END AS product,
+  nullif(trim(account), '') AS account, deal_stage, engage_date, close_date, close_value
+FROM crm_opportunities
+"""
+
+EXACT_NAME_MATCHES = "WITH " + FUNNEL_CTES + """
+SELECT ln.lead_id, e.account,
+  CASE WHEN e.account IS NULL THEN 'unmatched' ELSE 'exact_name_match' END AS match_type,
+  CAST(CASE WHEN e.account IS NULL THEN 0.0 ELSE 1.0 END AS DOUBLE) AS match_confidence
+FROM ln LEFT JOIN (SELECT lead_id, account FROM scored WHERE match_type = 'exact_name_match') e
+  USING (lead_id)
+"""
+
+BEST_FUZZY_MATCH = "WITH " + FUNNEL_CTES + """
+SELECT lead_id, account, match_type, match_confidence FROM best
+"""
+
+UNMATCHED_LEADS = "WITH " + FUNNEL_CTES + """
+SELECT lead_id, company_name, CAST(NULL AS VARCHAR) AS account, 'unmatched' AS match_type,
+  'unmatched' AS match_strategy, CAST(0.0 AS DOUBLE) AS match_confidence
+FROM resolved WHERE match_strategy = 'unmatched'
+"""
+
+ENRICHED_OPPORTUNITIES = "WITH " + FUNNEL_CTES + """
+SELECT opportunity_id, sales_agent, product, account, deal_stage, engage_date, close_date, close_value,
+  manager, regional_office, product_series, sales_price, sector, office_location, employees,
+  CAST(CASE WHEN deal_stage = 'Prospecting' THEN 1 WHEN deal_stage = 'Engaging' THEN 2
+            WHEN deal_stage IN ('Won', 'Lost') THEN 3 ELSE 0 END AS INTEGER) AS deal_stage_rank,
+  is_open, CAST(close_date - engage_date AS INTEGER) AS cycle_days
+FROM enr
+"""
+
+FUNNEL_VELOCITY = "WITH " + FUNNEL_CTES + """
+SELECT lead_id, opportunity_id, deal_stage, open_flag AS is_open, created_at AS lead_created_at,
+  engaged_at, closed_at, CAST(l2e AS INTEGER) AS lead_to_engage_days,
+  CAST(e2c AS INTEGER) AS engage_to_close_days, CAST(total_cycle_days AS INTEGER) AS total_cycle_days,
+  CAST(age AS INTEGER) AS current_stage_age_days, stalled AS is_mid_funnel_stalled,
+  coalesce(NOT open_flag AND e2c > 30, false) AS was_slow_closed
+FROM fact2
+"""
+
+REVENUE_FUNNEL_FACT = "WITH " + FUNNEL_CTES + """
+SELECT lead_id, opportunity_id, account, sales_agent, manager, regional_office, opp_sector AS sector,
+  product, utm_source, utm_campaign, match_strategy, match_confidence_band, deal_stage, close_value,
+  open_flag AS is_open, created_at AS lead_created_at, engaged_at, closed_at,
+  CAST(total_cycle_days AS INTEGER) AS total_cycle_days, CAST(age AS INTEGER) AS current_stage_age_days,
+  stalled AS is_mid_funnel_stalled, coalesce(NOT open_flag AND e2c > 30, false) AS was_slow_closed,
+  leakage_reason,
+  CASE WHEN age IS NULL THEN 'not_applicable' WHEN age < 5 THEN '0_to_4_days'
+       WHEN age < 10 THEN '5_to_9_days' WHEN age < 20 THEN '10_to_19_days' ELSE '20_plus_days' END
+    AS stage_age_bucket,
+  is_leakage_point
+FROM fact2
+"""
+
+#: One row per lead and milestone, in stage order.
+EVENTS_CTE = FUNNEL_CTES + """,
+ev AS (
+  SELECT lead_id, opportunity_id, 1 AS stage_order, 'lead_created' AS stage_event, created_at AS event_ts
+  FROM st
+  UNION ALL
+  SELECT lead_id, opportunity_id, 2, 'opportunity_engaged', CAST(engage_date AS TIMESTAMP) FROM st
+  WHERE opportunity_id IS NOT NULL AND engage_date IS NOT NULL
+  UNION ALL
+  SELECT lead_id, opportunity_id, 3, 'opportunity_closed', CAST(close_date AS TIMESTAMP) FROM st
+  WHERE close_date IS NOT NULL
+)
+"""
+
+FUNNEL_STAGE_EVENTS = "WITH " + EVENTS_CTE + """
+SELECT ev.lead_id, ev.opportunity_id, CAST(ev.stage_order AS INTEGER) AS stage_order, ev.stage_event,
+  ev.event_ts, st.account, st.sales_agent, st.manager, st.regional_office, st.opp_sector AS sector,
+  st.product, st.utm_campaign, st.deal_stage, st.close_value, st.is_open
+FROM ev JOIN st USING (lead_id)
+"""
+
+STAGE_TRANSITIONS = "WITH " + EVENTS_CTE + """
+SELECT lead_id, opportunity_id, CAST(stage_order AS INTEGER) AS stage_order, stage_event, event_ts,
+  lag(stage_event) OVER w AS prev_stage_event, lag(event_ts) OVER w AS prev_event_ts,
+  lead(stage_event) OVER w AS next_stage_event, lead(event_ts) OVER w AS next_event_ts,
+  CAST(CAST(event_ts AS DATE) - CAST(lag(event_ts) OVER w AS DATE) AS INTEGER) AS days_since_prev_event,
+  CAST(CAST(lead(event_ts) OVER w AS DATE) - CAST(event_ts AS DATE) AS INTEGER) AS days_to_next_event
+FROM ev
+WINDOW w AS (PARTITION BY lead_id, opportunity_id ORDER BY stage_order, event_ts)
+"""
+
+SECTOR_LTV_PROXY = "WITH " + FUNNEL_CTES + """,
+f AS (SELECT * FROM fact2 WHERE deal_stage = 'Won' AND closed_at IS NOT NULL),
+g AS (
+  SELECT opp_sector AS sector, CAST(date_trunc('quarter', closed_at) AS DATE) AS quarter,
+    count(*) AS won_deals, avg(close_value) AS avg_won_value
+  FROM f GROUP BY ALL
+),
+rf AS (SELECT * FROM (VALUES ('technology', 1.4), ('software', 1.6), ('medical', 1.3), ('finance', 1.5))
+       AS t(sector, factor))
+SELECT g.sector, g.quarter, CAST(won_deals AS BIGINT) AS won_deals,
+  CAST(avg_won_value AS DOUBLE) AS avg_won_value, CAST(rf.factor AS DOUBLE) AS expected_repeat_factor,
+  CAST(avg_won_value * rf.factor AS DOUBLE) AS ltv_proxy
+FROM g LEFT JOIN rf USING (sector)
+"""
+
+AGENT_PSEUDONYMS = r"""
+SELECT CASE WHEN sales_agent IS NULL OR sales_agent = '' THEN NULL
+            ELSE sha256(lower(regexp_replace(sales_agent, '^\s+|\s+$', '', 'g'))) END AS sales_agent_hash,
+  CASE WHEN manager IS NULL OR manager = '' THEN NULL
+       ELSE sha256(lower(regexp_replace(manager, '^\s+|\s+$', '', 'g'))) END AS manager_hash,
+  regional_office
+FROM crm_agents
+"""
+
+JOB_DURATION_HEALTH = "WITH " + RUN_EVALUATION_CTE + """
+SELECT task_run_id, run_id, job_name, duration_minutes, status FROM dur
+"""
+
+ANOMALY_COUNTS = KPI_ANOMALIES.replace(
+    "\nSELECT regional_office, metric, latest_month,", "\n, found AS (SELECT regional_office, metric, latest_month,", 1
+) + """)
+SELECT regional_office, metric, CAST(count(*) AS BIGINT) AS findings FROM found GROUP BY ALL
+"""
+
+ANOMALY_SUMMARY = KPI_ANOMALIES.replace(
+    "\nSELECT regional_office, metric, latest_month,", "\n, found AS (SELECT regional_office, metric, latest_month,", 1
+) + """)
+SELECT CAST(count(*) AS BIGINT) AS finding_count,
+  CAST(count(*) FILTER (WHERE severity IN ('high', 'critical')) AS BIGINT) AS severe_count,
+  coalesce(list(DISTINCT regional_office ORDER BY regional_office), []) AS offices,
+  coalesce(list(DISTINCT metric ORDER BY metric), []) AS metrics
+FROM found
+"""
+
+LEAKAGE_BY_MONTH = "WITH " + OVERVIEW_CTES + """
+SELECT metric_month, regional_office, leakage_points, total_opportunities, leakage_ratio
+FROM ov WHERE metric_month >= DATE '2024-07-01'
+"""
+
+WIN_RATE_BY_MONTH = "WITH " + OVERVIEW_CTES + """
+SELECT metric_month, regional_office, won_opportunities, total_opportunities, win_rate
+FROM ov WHERE metric_month >= DATE '2024-07-01'
+"""
+
+TOP_LEAKING_OFFICES = OFFICE_ACTIONS.replace(
+    "\nSELECT regional_office, metric_month, total_opportunities,", "\n, act AS (SELECT regional_office, metric_month, total_opportunities,", 1
+) + """)
+SELECT regional_office, leakage_ratio, win_rate, action FROM act
+ORDER BY leakage_ratio DESC, regional_office LIMIT 8
+"""
+
+TEAM_PERFORMANCE_QUERY = SALES_TEAM_SCORECARD
+
+PUBLIC_MONTHLY_OVERVIEW_QUERY = "WITH " + FUNNEL_CTES + ",\npov AS (" + OVERVIEW_SELECT.format(
+    source=PUBLIC_SECTOR_FILTER
+) + """)
+SELECT metric_month, regional_office, total_opportunities, won_opportunities, lost_opportunities,
+  win_rate, leakage_ratio, avg_cycle_days, avg_stage_age_days
+FROM pov WHERE metric_month BETWEEN DATE '2024-10-03' AND DATE '2025-01-01'
+"""
+
+PREPARED_QUERY_LOG = "WITH " + QUERY_LOG_CTE + """
+SELECT query_id, query_tag, warehouse_name, user_name, environment, layer, elapsed_seconds,
+  bytes_scanned, rows_produced, credits_used, started_at_utc
+FROM log
+"""
+
+COST_REGRESSION_GATE = """
+WITH r AS (""" + COST_REGRESSIONS + """),
+n AS (""" + NEW_COST_TAGS + """)
+SELECT CAST((SELECT count(*) FROM r) AS BIGINT) AS regression_count,
+  CAST((SELECT count(*) FROM n) AS BIGINT) AS new_tag_count,
+  (SELECT count(*) FROM r) > 0 OR (SELECT count(*) FROM n) > 0 AS blocked,
+  CASE WHEN (SELECT count(*) FROM r) > 0 AND (SELECT count(*) FROM n) > 0 THEN 'regressions_and_new_tags'
+       WHEN (SELECT count(*) FROM r) > 0 THEN 'regressions'
+       WHEN (SELECT count(*) FROM n) > 0 THEN 'new_tags' ELSE 'none' END AS reason
+"""
+
+LEAD_SOURCE_FRESHNESS = "WITH " + FUNNEL_CTES + """,
+n AS (SELECT max(created_at) AS newest FROM bronze WHERE created_at >= TIMESTAMP '2024-12-02 00:00:00')
+SELECT newest AS newest_created_at,
+  CAST(epoch_us(TIMESTAMP '2025-01-01 00:00:00' - newest) / 3.6e9 AS DOUBLE) AS age_hours,
+  CASE WHEN newest IS NULL THEN 'error'
+       WHEN epoch_us(TIMESTAMP '2025-01-01 00:00:00' - newest) / 3.6e9 <= 48 THEN 'pass'
+       WHEN epoch_us(TIMESTAMP '2025-01-01 00:00:00' - newest) / 3.6e9 <= 96 THEN 'warn'
+       ELSE 'error' END AS status
+FROM n
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "executive_overview": EXECUTIVE_OVERVIEW,
     "public_sector_overview": PUBLIC_SECTOR_OVERVIEW,
@@ -1031,4 +1232,29 @@ ORACLE_SQL: dict[str, str] = {
     "alert_suppression": ALERT_SUPPRESSION,
     "alert_fatigue": ALERT_FATIGUE,
     "blast_radius": BLAST_RADIUS,
+    "sanitized_leads": SANITIZED_LEADS,
+    "lead_batch_ingest": LEAD_BATCH_INGEST,
+    "staged_accounts": STAGED_ACCOUNTS,
+    "staged_opportunities": STAGED_OPPORTUNITIES,
+    "exact_name_matches": EXACT_NAME_MATCHES,
+    "best_fuzzy_match": BEST_FUZZY_MATCH,
+    "unmatched_leads": UNMATCHED_LEADS,
+    "enriched_opportunities": ENRICHED_OPPORTUNITIES,
+    "funnel_velocity": FUNNEL_VELOCITY,
+    "revenue_funnel_fact": REVENUE_FUNNEL_FACT,
+    "funnel_stage_events": FUNNEL_STAGE_EVENTS,
+    "stage_transitions": STAGE_TRANSITIONS,
+    "sector_ltv_proxy": SECTOR_LTV_PROXY,
+    "agent_pseudonyms": AGENT_PSEUDONYMS,
+    "job_duration_health": JOB_DURATION_HEALTH,
+    "anomaly_counts": ANOMALY_COUNTS,
+    "anomaly_summary": ANOMALY_SUMMARY,
+    "leakage_by_month": LEAKAGE_BY_MONTH,
+    "win_rate_by_month": WIN_RATE_BY_MONTH,
+    "top_leaking_offices": TOP_LEAKING_OFFICES,
+    "team_performance_query": TEAM_PERFORMANCE_QUERY,
+    "public_monthly_overview_query": PUBLIC_MONTHLY_OVERVIEW_QUERY,
+    "prepared_query_log": PREPARED_QUERY_LOG,
+    "cost_regression_gate": COST_REGRESSION_GATE,
+    "lead_source_freshness": LEAD_SOURCE_FRESHNESS,
 }
