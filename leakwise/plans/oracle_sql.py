@@ -1186,6 +1186,127 @@ SELECT newest AS newest_created_at,
 FROM n
 """
 
+KPI_ANOMALY_REPORT = KPI_ANOMALIES.replace(
+    "\nSELECT regional_office, metric, latest_month,", "\n, found AS (SELECT regional_office, metric, latest_month,", 1
+) + """)
+SELECT regional_office, metric, latest_month, latest_value, z_score, change_pct, direction, severity
+FROM found
+"""
+
+QUERY_COST_REPORT = COST_ATTRIBUTION
+
+DAILY_FUNNEL_BUILD = EXECUTIVE_OVERVIEW
+
+BRONZE_EXPORT = """
+SELECT DISTINCT opportunity_id, sales_agent, product, account, deal_stage, engage_date, close_date,
+  close_value, 'USD' AS currency_iso
+FROM crm_opportunities WHERE extract_date = (SELECT max(extract_date) FROM crm_opportunities)
+"""
+
+RUN_HEALTH_REPORT = "WITH " + RUN_EVALUATION_CTE + """
+SELECT run_id, service,
+  CASE WHEN unhealthy > 0 THEN 'unhealthy' WHEN degraded > 0 THEN 'degraded'
+       WHEN healthy > 0 THEN 'healthy' WHEN skipped > 0 THEN 'skipped' ELSE 'healthy' END AS overall_status,
+  CAST(total_checks AS BIGINT) AS total_checks, CAST(degraded AS BIGINT) AS degraded,
+  CAST(unhealthy AS BIGINT) AS unhealthy,
+  CASE WHEN 0.5 * degraded + 1.5 * unhealthy >= 2 THEN 'critical'
+       WHEN 0.5 * degraded + 1.5 * unhealthy >= 1 THEN 'warning' ELSE 'healthy' END AS budget_status,
+  CAST(0.5 * degraded + 1.5 * unhealthy AS DOUBLE) AS burn_rate_24h
+FROM rollup
+"""
+
+ALERT_ESCALATION = "WITH " + FAILURE_CTES + """,
+svc_latest AS (
+  SELECT service, metric_type AS indicator, arg_max(value, (ts, value)) AS cv FROM metric_points
+  WHERE value IS NOT NULL AND metric_type IN ('freshness_hours', 'latency_minutes', 'cost_per_record')
+  GROUP BY ALL
+),
+svc_graded AS (
+  SELECT *, CASE WHEN cv <= lim THEN 'healthy' WHEN cv <= 1.5 * lim THEN 'degraded' ELSE 'unhealthy' END AS status
+  FROM (SELECT *, CASE indicator WHEN 'freshness_hours' THEN 24.0 WHEN 'latency_minutes' THEN 120.0
+                                 ELSE 0.001 END AS lim FROM svc_latest)
+),
+dep AS (
+  SELECT * FROM (VALUES
+    ('freshness_hours', 'bi-refresh'), ('freshness_hours', 'funnel-build'), ('freshness_hours', 'quality-suite'),
+    ('latency_minutes', 'funnel-build'), ('latency_minutes', 'bi-refresh'), ('latency_minutes', 'cost-monitor'),
+    ('latency_minutes', 'lead-ingest'), ('latency_minutes', 'crm-load'), ('cost_per_record', 'cost-monitor')
+  ) AS t(indicator, dependant)
+),
+radius AS (
+  SELECT g.service, count(DISTINCT d.dependant) AS n
+  FROM svc_graded g LEFT JOIN dep d ON d.indicator = g.indicator AND g.status IN ('degraded', 'unhealthy')
+  GROUP BY g.service
+),
+esc AS (
+  SELECT k.run_id, k.severity,
+    CASE WHEN k.severity = 'P2' AND rs.overall_status IN ('degraded', 'unhealthy')
+              AND d.service_status IN ('degraded', 'critical') THEN 'P1'
+         WHEN k.severity IN ('P2', 'P3') AND coalesce(ra.n, 0) >= 5 THEN 'P1'
+         ELSE k.severity END AS new_sev
+  FROM kept k JOIN pipeline_runs r USING (run_id)
+  LEFT JOIN rs ON rs.run_id = k.run_id LEFT JOIN dash d ON d.run_id = k.run_id
+  LEFT JOIN radius ra ON ra.service = r.service
+)
+SELECT run_id, CAST(count(*) AS BIGINT) AS pattern_count,
+  CAST(count(*) FILTER (WHERE new_sev <> severity) AS BIGINT) AS escalated_count,
+  min(new_sev) AS highest_severity
+FROM esc GROUP BY run_id
+"""
+
+ONCALL_ALERT_RUN = ALERT_ESCALATION
+
+OPPORTUNITY_HISTORY = """
+WITH acct AS (
+  SELECT account, lower(trim(sector)) AS sector FROM crm_accounts WHERE account IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY account ORDER BY lower(trim(sector)) NULLS FIRST) = 1
+),
+team AS (
+  SELECT sales_agent, manager, regional_office FROM crm_agents WHERE sales_agent IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY sales_agent ORDER BY manager NULLS FIRST,
+      regional_office NULLS FIRST) = 1
+),
+o AS (
+  SELECT DISTINCT extract_date, opportunity_id, sales_agent,
+    CASE WHEN product = 'OrbitPro' THEN 'Orbit Pro' ELSE product END AS product,
+    nullif(trim(account), '') AS account, deal_stage, engage_date, close_date, close_value
+  FROM crm_opportunities
+),
+e AS (
+  SELECT o.*, t.regional_office, coalesce(o.deal_stage NOT IN ('Won', 'Lost'), true) AS is_open,
+    dense_rank() OVER (ORDER BY o.extract_date) AS k
+  FROM o LEFT JOIN team t ON t.sales_agent = o.sales_agent
+),
+dates AS (SELECT DISTINCT k, extract_date FROM e),
+w AS (
+  SELECT *,
+    lag(k) OVER x AS pk,
+    lag(deal_stage) OVER x AS p_stage, lag(close_date) OVER x AS p_close, lag(close_value) OVER x AS p_value,
+    lag(is_open) OVER x AS p_open, lag(sales_agent) OVER x AS p_agent, lag(account) OVER x AS p_account
+  FROM e WINDOW x AS (PARTITION BY opportunity_id ORDER BY k)
+),
+st AS (
+  SELECT *, CASE WHEN pk IS NULL OR pk <> k - 1
+      OR deal_stage IS DISTINCT FROM p_stage OR close_date IS DISTINCT FROM p_close
+      OR close_value IS DISTINCT FROM p_value OR is_open IS DISTINCT FROM p_open
+      OR sales_agent IS DISTINCT FROM p_agent OR account IS DISTINCT FROM p_account
+    THEN 1 ELSE 0 END AS is_start
+  FROM w
+),
+grp AS (SELECT *, sum(is_start) OVER (PARTITION BY opportunity_id ORDER BY k) AS g FROM st),
+v AS (
+  SELECT opportunity_id, g, min(k) AS k0, max(k) AS k1, arg_min(
+    {'deal_stage': deal_stage, 'close_date': close_date, 'close_value': close_value, 'is_open': is_open,
+     'sales_agent': sales_agent, 'account': account, 'product': product, 'engage_date': engage_date,
+     'regional_office': regional_office}, k) AS r
+  FROM grp GROUP BY opportunity_id, g
+)
+SELECT v.opportunity_id, d0.extract_date AS valid_from, d1.extract_date AS valid_to,
+  r.deal_stage, r.close_date, r.close_value, r.is_open, r.sales_agent, r.account, r.product,
+  r.engage_date, r.regional_office
+FROM v JOIN dates d0 ON d0.k = v.k0 LEFT JOIN dates d1 ON d1.k = v.k1 + 1
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "executive_overview": EXECUTIVE_OVERVIEW,
     "public_sector_overview": PUBLIC_SECTOR_OVERVIEW,
@@ -1257,4 +1378,12 @@ ORACLE_SQL: dict[str, str] = {
     "prepared_query_log": PREPARED_QUERY_LOG,
     "cost_regression_gate": COST_REGRESSION_GATE,
     "lead_source_freshness": LEAD_SOURCE_FRESHNESS,
+    "kpi_anomaly_report": KPI_ANOMALY_REPORT,
+    "query_cost_report": QUERY_COST_REPORT,
+    "daily_funnel_build": DAILY_FUNNEL_BUILD,
+    "bronze_export": BRONZE_EXPORT,
+    "run_health_report": RUN_HEALTH_REPORT,
+    "alert_escalation": ALERT_ESCALATION,
+    "oncall_alert_run": ONCALL_ALERT_RUN,
+    "opportunity_history": OPPORTUNITY_HISTORY,
 }

@@ -6,13 +6,13 @@ import os
 
 import pytest
 
-from leakwise.plans import cost, funnel, ingest, reliability, reports
+from leakwise.plans import cost, funnel, history, ingest, reliability, reports
 from leakwise.plans.oracle_sql import ORACLE_SQL
 from oracle_compare import diff, duckdb_rows
 
 from conftest import data_root
 
-MODULES = (funnel, reports, cost, reliability, ingest)
+MODULES = (funnel, reports, cost, reliability, ingest, history)
 QUERIES = {
     name: next(getattr(m, name) for m in MODULES if hasattr(m, name)) for name in ORACLE_SQL
 }
