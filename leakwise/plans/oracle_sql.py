@@ -1307,6 +1307,121 @@ SELECT v.opportunity_id, d0.extract_date AS valid_from, d1.extract_date AS valid
 FROM v JOIN dates d0 ON d0.k = v.k0 LEFT JOIN dates d1 ON d1.k = v.k1 + 1
 """
 
+DUPLICATE_KEY_VIOLATIONS = "WITH " + FUNNEL_CTES + """,
+cur AS (
+  SELECT opportunity_id FROM crm_opportunities
+  WHERE extract_date = (SELECT max(extract_date) FROM crm_opportunities)
+),
+keys AS (
+  SELECT 'crm_accounts' AS table_name, account AS k FROM crm_accounts
+  UNION ALL SELECT 'crm_products', product FROM crm_products
+  UNION ALL SELECT 'crm_agents', sales_agent FROM crm_agents
+  UNION ALL SELECT 'staged_opportunities', opportunity_id FROM cur
+  UNION ALL SELECT 'lead_batch_ingest', lead_id FROM bronze
+  UNION ALL SELECT 'lead_account_resolution', lead_id FROM resolved
+  UNION ALL SELECT 'revenue_funnel_fact', lead_id FROM fact2
+)
+SELECT table_name, k AS key_value, CAST(count(*) AS BIGINT) AS occurrences
+FROM keys WHERE k IS NOT NULL GROUP BY ALL HAVING count(*) > 1
+"""
+
+ACCEPTED_VALUE_VIOLATIONS = "WITH " + EVENTS_CTE + """,
+vals AS (
+  SELECT 'staged_opportunities' AS table_name, 'deal_stage' AS column_name, deal_stage AS v,
+    deal_stage IN ('Prospecting', 'Engaging', 'Won', 'Lost') AS ok FROM opp
+  UNION ALL SELECT 'lead_account_resolution', 'match_type', match_type,
+    match_type IN ('exact_name_match', 'lead_prefix_account_match', 'account_prefix_lead_match',
+                   'lead_contains_account_match', 'account_contains_lead_match', 'unmatched') FROM resolved_full
+  UNION ALL SELECT 'lead_account_resolution', 'match_strategy', match_strategy,
+    match_strategy IN ('deterministic', 'fuzzy', 'unmatched') FROM resolved_full
+  UNION ALL SELECT 'lead_account_resolution', 'match_confidence_band', match_confidence_band,
+    match_confidence_band IN ('high', 'medium', 'low') FROM resolved_full
+  UNION ALL SELECT 'funnel_stage_events', 'stage_event', stage_event,
+    stage_event IN ('lead_created', 'opportunity_engaged', 'opportunity_closed') FROM ev
+  UNION ALL SELECT 'revenue_funnel_fact', 'leakage_reason', leakage_reason,
+    leakage_reason IN ('stalled_mid_funnel', 'closed_lost_no_value', 'closed_lost_with_value',
+                       'healthy_or_won') FROM fact2
+)
+SELECT table_name, column_name, v AS bad_value, CAST(count(*) AS BIGINT) AS row_count
+FROM vals WHERE v IS NOT NULL AND NOT ok GROUP BY ALL
+"""
+
+RANGE_VIOLATIONS = "WITH " + OVERVIEW_CTES + """,
+pov AS (""" + OVERVIEW_SELECT.format(source=PUBLIC_SECTOR_FILTER) + """),
+ovs AS (SELECT 'executive_overview' AS t, * FROM ov UNION ALL SELECT 'public_sector_overview', * FROM pov),
+vals AS (
+  SELECT 'staged_opportunities' AS table_name, 'close_value' AS column_name, opportunity_id AS record_key,
+    close_value AS v, close_value < 0 OR close_value > 1000000 AS bad FROM opp
+  UNION ALL SELECT 'lead_account_resolution', 'match_confidence', lead_id, match_confidence,
+    match_confidence < 0 OR match_confidence > 1 FROM resolved_full
+  UNION ALL SELECT t, 'win_rate', regional_office || '|' || strftime(metric_month, '%Y-%m-%d'), win_rate,
+    win_rate < 0 OR win_rate > 1 FROM ovs
+  UNION ALL SELECT t, 'leakage_ratio', regional_office || '|' || strftime(metric_month, '%Y-%m-%d'), leakage_ratio,
+    leakage_ratio < 0 OR leakage_ratio > 1 FROM ovs
+  UNION ALL SELECT t, 'total_opportunities', regional_office || '|' || strftime(metric_month, '%Y-%m-%d'),
+    total_opportunities, total_opportunities < 0 FROM ovs
+  UNION ALL SELECT t, 'won_opportunities', regional_office || '|' || strftime(metric_month, '%Y-%m-%d'),
+    won_opportunities, won_opportunities < 0 FROM ovs
+  UNION ALL SELECT t, 'lost_opportunities', regional_office || '|' || strftime(metric_month, '%Y-%m-%d'),
+    lost_opportunities, lost_opportunities < 0 FROM ovs
+  UNION ALL SELECT t, 'leakage_points', regional_office || '|' || strftime(metric_month, '%Y-%m-%d'),
+    leakage_points, leakage_points < 0 FROM ovs
+)
+SELECT table_name, column_name, record_key, CAST(v AS DOUBLE) AS bad_value
+FROM vals WHERE v IS NOT NULL AND bad
+"""
+
+FUNNEL_RULE_VIOLATIONS = "WITH " + OVERVIEW_CTES + """,
+pov AS (""" + OVERVIEW_SELECT.format(source=PUBLIC_SECTOR_FILTER) + """),
+office_ratio AS (
+  SELECT coalesce(regional_office, 'Unknown') AS o,
+    count(*) FILTER (WHERE is_leakage_point) / count(*) AS r
+  FROM fact2 GROUP BY 1
+)
+SELECT 'close_before_engage' AS rule, opportunity_id AS record_key FROM opp WHERE close_date < engage_date
+UNION ALL SELECT 'terminal_without_close_date', opportunity_id FROM opp
+  WHERE deal_stage IN ('Won', 'Lost') AND close_date IS NULL
+UNION ALL SELECT 'value_out_of_bounds', opportunity_id FROM opp WHERE close_value < 0 OR close_value > 1000000
+UNION ALL SELECT 'engaged_stage_without_engage_date', opportunity_id FROM opp
+  WHERE deal_stage <> 'Prospecting' AND engage_date IS NULL
+UNION ALL SELECT 'band_inconsistent', lead_id FROM resolved_full
+  WHERE (match_confidence_band = 'high' AND match_confidence < 0.95)
+     OR (match_confidence_band = 'medium' AND (match_confidence < 0.85 OR match_confidence >= 0.95))
+     OR (match_confidence_band = 'low' AND match_confidence >= 0.85)
+UNION ALL SELECT 'negative_days_to_engage', lead_id FROM st
+  WHERE engage_date - CAST(created_at AS DATE) < 0
+UNION ALL SELECT 'negative_velocity', lead_id FROM fact2 WHERE l2e < 0 OR e2c < 0 OR total_cycle_days < 0
+UNION ALL SELECT 'executive_win_rate_bounds', regional_office || '|' || strftime(metric_month, '%Y-%m-%d')
+  FROM ov WHERE win_rate IS NULL OR win_rate < 0 OR win_rate > 1
+UNION ALL SELECT 'public_win_rate_bounds', regional_office || '|' || strftime(metric_month, '%Y-%m-%d')
+  FROM pov WHERE win_rate IS NULL OR win_rate < 0 OR win_rate > 1
+UNION ALL SELECT 'office_leakage_ratio_bounds', o FROM office_ratio WHERE r IS NULL OR r < 0 OR r > 1
+"""
+
+#: The funnel with the extract of 2024-12-01 as the current pipeline.
+FUNNEL_CTES_DECEMBER = FUNNEL_CTES.replace(
+    "WHERE extract_date = (SELECT max(extract_date) FROM crm_opportunities)",
+    "WHERE extract_date = DATE '2024-12-01'",
+)
+
+METRIC_PARITY_CHECK = "WITH " + FUNNEL_CTES + """,
+l AS (SELECT count(*) FILTER (WHERE deal_stage = 'Won') / count(*) AS wr,
+        count(*) FILTER (WHERE is_leakage_point) / count(*) AS lr, avg(total_cycle_days) AS cy FROM fact2),
+r AS (""" + "WITH " + FUNNEL_CTES_DECEMBER + """
+      SELECT count(*) FILTER (WHERE deal_stage = 'Won') / count(*) AS wr,
+        count(*) FILTER (WHERE is_leakage_point) / count(*) AS lr, avg(total_cycle_days) AS cy FROM fact2),
+m AS (
+  SELECT 'win_rate' AS metric, l.wr AS lv, r.wr AS rv FROM l, r
+  UNION ALL SELECT 'leakage_ratio', l.lr, r.lr FROM l, r
+  UNION ALL SELECT 'avg_cycle_days', l.cy, r.cy FROM l, r
+)
+SELECT metric, CAST(lv AS DOUBLE) AS left_value, CAST(rv AS DOUBLE) AS right_value,
+  CAST(abs(lv - rv) AS DOUBLE) AS abs_diff,
+  CASE WHEN lv IS NULL AND rv IS NULL THEN true WHEN lv IS NULL OR rv IS NULL THEN false
+       ELSE abs(lv - rv) <= 0.02 END AS passed
+FROM m
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "executive_overview": EXECUTIVE_OVERVIEW,
     "public_sector_overview": PUBLIC_SECTOR_OVERVIEW,
@@ -1386,4 +1501,9 @@ ORACLE_SQL: dict[str, str] = {
     "alert_escalation": ALERT_ESCALATION,
     "oncall_alert_run": ONCALL_ALERT_RUN,
     "opportunity_history": OPPORTUNITY_HISTORY,
+    "duplicate_key_violations": DUPLICATE_KEY_VIOLATIONS,
+    "accepted_value_violations": ACCEPTED_VALUE_VIOLATIONS,
+    "range_violations": RANGE_VIOLATIONS,
+    "funnel_rule_violations": FUNNEL_RULE_VIOLATIONS,
+    "metric_parity_check": METRIC_PARITY_CHECK,
 }
