@@ -1422,6 +1422,40 @@ SELECT metric, CAST(lv AS DOUBLE) AS left_value, CAST(rv AS DOUBLE) AS right_val
 FROM m
 """
 
+FORECAST_ALERT_ACCURACY = """
+WITH bf AS (""" + BUDGET_FORECAST + """),
+r AS (""" + COST_REGRESSIONS + """),
+n AS (""" + NEW_COST_TAGS + """),
+alerted AS (SELECT DISTINCT query_tag AS t FROM bf WHERE status = 'trending-over-budget'),
+regressed AS (
+  SELECT DISTINCT t FROM (SELECT scope_key AS t FROM r WHERE scope = 'query_tag' UNION ALL SELECT query_tag FROM n)
+),
+c AS (
+  SELECT count(*) FILTER (WHERE a.t IS NOT NULL AND g.t IS NOT NULL) AS hits,
+    count(*) FILTER (WHERE a.t IS NOT NULL AND g.t IS NULL) AS fa,
+    count(*) FILTER (WHERE a.t IS NULL AND g.t IS NOT NULL) AS mi
+  FROM alerted a FULL JOIN regressed g ON a.t = g.t
+),
+p AS (
+  SELECT *, hits + fa AS pn, hits + mi AS rn,
+    CASE WHEN hits + fa > 0 THEN hits / (hits + fa) END AS prec,
+    CASE WHEN hits + mi > 0 THEN hits / (hits + mi) END AS rec
+  FROM c
+)
+SELECT CAST(hits AS BIGINT) AS hits, CAST(fa AS BIGINT) AS false_alarms, CAST(mi AS BIGINT) AS misses,
+  CAST(prec AS DOUBLE) AS precision, CAST(rec AS DOUBLE) AS recall,
+  CAST(CASE WHEN pn > 0 THEN ((prec + 1.96 * 1.96 / (2 * pn)) - 1.96 * sqrt(prec * (1 - prec) / pn + 1.96 * 1.96 / (4 * pn * pn)))
+       / (1 + 1.96 * 1.96 / pn) END AS DOUBLE) AS precision_low,
+  CAST(CASE WHEN pn > 0 THEN ((prec + 1.96 * 1.96 / (2 * pn)) + 1.96 * sqrt(prec * (1 - prec) / pn + 1.96 * 1.96 / (4 * pn * pn)))
+       / (1 + 1.96 * 1.96 / pn) END AS DOUBLE) AS precision_high,
+  CAST(CASE WHEN rn > 0 THEN ((rec + 1.96 * 1.96 / (2 * rn)) - 1.96 * sqrt(rec * (1 - rec) / rn + 1.96 * 1.96 / (4 * rn * rn)))
+       / (1 + 1.96 * 1.96 / rn) END AS DOUBLE) AS recall_low,
+  CAST(CASE WHEN rn > 0 THEN ((rec + 1.96 * 1.96 / (2 * rn)) + 1.96 * sqrt(rec * (1 - rec) / rn + 1.96 * 1.96 / (4 * rn * rn)))
+       / (1 + 1.96 * 1.96 / rn) END AS DOUBLE) AS recall_high,
+  CAST(CASE WHEN prec IS NOT NULL AND rec IS NOT NULL THEN 100 * (1 - least(prec, rec)) END AS DOUBLE) AS gap
+FROM p
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "executive_overview": EXECUTIVE_OVERVIEW,
     "public_sector_overview": PUBLIC_SECTOR_OVERVIEW,
@@ -1506,4 +1540,5 @@ ORACLE_SQL: dict[str, str] = {
     "range_violations": RANGE_VIOLATIONS,
     "funnel_rule_violations": FUNNEL_RULE_VIOLATIONS,
     "metric_parity_check": METRIC_PARITY_CHECK,
+    "forecast_alert_accuracy": FORECAST_ALERT_ACCURACY,
 }
