@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KPI_METRICS = ["win_rate", "leakage_ratio", "avg_cycle_days"]
-SEVERITY_ORDER = ["critical", "high", "medium"]
 
 
 def require_columns(df: DataFrame, columns: list[str]) -> None:

@@ -16,15 +16,6 @@ from pyspark.sql import functions as F
 #: Default row cap of the governed templates.
 MAX_ROWS = 5000
 
-#: Template names shown to users, keyed by template.
-TEMPLATE_NAMES = {
-    "executive_monthly_overview": "Executive Monthly Overview",
-    "public_sector_monthly_overview": "Public Sector Monthly Overview",
-    "sales_team_performance": "Sales Team Performance",
-    "leakage_reason_analysis": "Leakage Reason Analysis",
-    "pipeline_velocity": "Pipeline Velocity",
-}
-
 #: Keyword routes of analytics questions, first hit wins.
 QUESTION_ROUTES = [
     ("Public Sector Monthly Overview", ["public sector", "government", "federal", "municipal"]),

@@ -214,10 +214,7 @@ def stitched_view(stitched: DataFrame) -> DataFrame:
     )
 
 
-_EVENT = "struct<stage_order:int,stage_event:string,event_ts:timestamp>"
-
-
-def _milestones(stitched_cols=None) -> Column:
+def _milestones() -> Column:
     """The lead's 1-3 milestones as an array ordered by stage_order."""
     created = F.struct(
         F.lit(1).alias("stage_order"),

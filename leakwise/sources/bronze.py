@@ -30,15 +30,6 @@ AUDIT_SCHEMA = T.StructType(
     ]
 )
 
-#: Bronze table name of each CRM source.
-CRM_SOURCES = {
-    "crm_accounts": "crm_accounts",
-    "crm_products": "crm_products",
-    "crm_sales_teams": "crm_agents",
-    "crm_sales_pipeline": "crm_opportunities",
-}
-
-
 def read_crm_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A headed CSV export read with its declared schema (CRLF endings are
     handled by the reader)."""

@@ -155,40 +155,6 @@ def bronze_leads(raw: DataFrame) -> DataFrame:
     )
 
 
-def lead_load_audit(raw: DataFrame) -> DataFrame:
-    """One audit row per landed file: the rows it added to the bronze table.
-
-    A file whose rows were all present already, or all invalid, adds 0.
-    """
-    sanitized_flagged = raw.select(
-        "landed_file",
-        is_valid_lead(raw).alias("_valid"),
-        F.col("lead_id"),
-        _created_ts(F.col("created_at")).alias("created_at"),
-        F.col("utm_campaign"),
-        F.col("company_name"),
-        F.col("utm_source"),
-        F.col("country"),
-        sha256_normalized(F.col("email")).alias("email_hash"),
-        _ingested_ts(F.col("ingested_at")).alias("ingested_at"),
-    )
-    w = Window.partitionBy(
-        F.col("_valid"), *load_key(sanitized_flagged)
-    ).orderBy(*_landing_order())
-    firsts = sanitized_flagged.withColumn(
-        "_new", F.col("_valid") & (F.row_number().over(w) == 1)
-    )
-    return firsts.groupBy("landed_file").agg(
-        F.count_if(F.col("_new")).cast("bigint").alias("row_count")
-    ).select(
-        F.lit("marketing_leads").alias("source_name"),
-        F.col("landed_file").alias("details"),
-        F.col("row_count"),
-        F.lit("success").alias("status"),
-        F.current_timestamp().alias("loaded_at"),
-    )
-
-
 def funnel_leads(bronze: DataFrame) -> DataFrame:
     """One lead per lead_id for the funnel: the earliest created_at, then
     the earliest ingested_at, then utm_campaign ascending with nulls first.

@@ -53,11 +53,6 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/leakwise/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def is_local_path(path: str) -> bool:
-    """True when a path is on this machine's file system."""
-    return path.startswith("/") or path.startswith("file:")
-
-
 def local_dir(path: str) -> str:
     """Strip a ``file:`` scheme so Python can reach a local folder."""
     return path[len("file:"):] if path.startswith("file:") else path
@@ -65,7 +60,6 @@ def local_dir(path: str) -> str:
 
 __all__ = [
     "checkpoint_root",
-    "is_local_path",
     "local_dir",
     "read_table",
     "scratch_dir",
