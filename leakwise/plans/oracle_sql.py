@@ -1456,6 +1456,57 @@ SELECT CAST(hits AS BIGINT) AS hits, CAST(fa AS BIGINT) AS false_alarms, CAST(mi
 FROM p
 """
 
+def _resolution_as_of(day: str) -> str:
+    """Lead resolution over the lead rows ingested before ``day``."""
+    ctes = FUNNEL_CTES.replace(
+        "  WHERE lead_id IS NOT NULL AND lead_id <> ''\n",
+        f"  WHERE lead_id IS NOT NULL AND lead_id <> ''\n"
+        f"    AND strptime(substr(ingested_at, 1, 26), '%Y-%m-%dT%H:%M:%S.%f') < TIMESTAMP '{day} 00:00:00'\n",
+        1,
+    )
+    return (
+        "(WITH " + ctes + f"SELECT DATE '{day}' AS d, lead_id, account, match_type, match_strategy, "
+        "match_confidence, match_confidence_band, company_name, created_at FROM resolved_full)"
+    )
+
+
+#: The monthly extract dates of the pipeline, which are also the snapshot
+#: dates of the lead-resolution history.
+EXTRACT_DATES = ["2024-11-01", "2024-12-01", "2025-01-01"]
+
+LEAD_RESOLUTION_HISTORY = (
+    "WITH snaps AS ("
+    + " UNION ALL ".join(f"SELECT * FROM {_resolution_as_of(d)}" for d in EXTRACT_DATES)
+    + r"""),
+e AS (SELECT *, dense_rank() OVER (ORDER BY d) AS k FROM snaps),
+dates AS (SELECT DISTINCT k, d FROM e),
+w AS (
+  SELECT *, lag(k) OVER x AS pk, lag(account) OVER x AS p_account, lag(match_type) OVER x AS p_type,
+    lag(match_strategy) OVER x AS p_strategy, lag(match_confidence) OVER x AS p_conf,
+    lag(match_confidence_band) OVER x AS p_band
+  FROM e WINDOW x AS (PARTITION BY lead_id ORDER BY k)
+),
+st AS (
+  SELECT *, CASE WHEN pk IS NULL OR pk <> k - 1 OR account IS DISTINCT FROM p_account
+      OR match_type IS DISTINCT FROM p_type OR match_strategy IS DISTINCT FROM p_strategy
+      OR match_confidence IS DISTINCT FROM p_conf OR match_confidence_band IS DISTINCT FROM p_band
+    THEN 1 ELSE 0 END AS is_start
+  FROM w
+),
+grp AS (SELECT *, sum(is_start) OVER (PARTITION BY lead_id ORDER BY k) AS g FROM st),
+v AS (
+  SELECT lead_id, g, min(k) AS k0, max(k) AS k1,
+    arg_min({'account': account, 'match_type': match_type, 'match_strategy': match_strategy,
+             'match_confidence': match_confidence, 'match_confidence_band': match_confidence_band,
+             'company_name': company_name, 'created_at': created_at}, k) AS r
+  FROM grp GROUP BY lead_id, g
+)
+SELECT v.lead_id, d0.d AS valid_from, d1.d AS valid_to, r.account, r.match_type, r.match_strategy,
+  r.match_confidence, r.match_confidence_band, r.company_name, r.created_at
+FROM v JOIN dates d0 ON d0.k = v.k0 LEFT JOIN dates d1 ON d1.k = v.k1 + 1
+"""
+)
+
 ORACLE_SQL: dict[str, str] = {
     "executive_overview": EXECUTIVE_OVERVIEW,
     "public_sector_overview": PUBLIC_SECTOR_OVERVIEW,
@@ -1541,4 +1592,5 @@ ORACLE_SQL: dict[str, str] = {
     "funnel_rule_violations": FUNNEL_RULE_VIOLATIONS,
     "metric_parity_check": METRIC_PARITY_CHECK,
     "forecast_alert_accuracy": FORECAST_ALERT_ACCURACY,
+    "lead_resolution_history": LEAD_RESOLUTION_HISTORY,
 }
