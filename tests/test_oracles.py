@@ -18,8 +18,37 @@ QUERIES = {
 }
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-@pytest.mark.parametrize("name", sorted(ORACLE_SQL))
+#: Queries also compared on the table copy with nulls, repeated rows and
+#: repeated keys: those whose inputs carry the dirty values.
+DIRTY_CASES = [
+    "sanitized_leads",
+    "lead_batch_ingest",
+    "staged_accounts",
+    "staged_opportunities",
+    "lead_account_resolution",
+    "fuzzy_match_candidates",
+    "enriched_opportunities",
+    "lead_opportunity_stitch",
+    "revenue_funnel_fact",
+    "executive_overview",
+    "sales_team_scorecard",
+    "campaign_cac",
+    "prepared_query_log",
+    "cost_attribution",
+    "table_freshness_health",
+    "run_health_rollup",
+    "failure_patterns",
+    "alert_suppression",
+    "opportunity_history",
+    "duplicate_key_violations",
+    "funnel_rule_violations",
+    "question_routing",
+]
+
+CASES = [(name, "sf0.001") for name in sorted(ORACLE_SQL)] + [(name, "odd") for name in DIRTY_CASES]
+
+
+@pytest.mark.parametrize(("name", "folder"), CASES)
 def test_query_equals_reference_sql(spark, name, folder):
     data_dir = os.path.join(data_root(), folder)
     if not os.path.isdir(data_dir):
