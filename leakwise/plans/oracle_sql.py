@@ -1594,3 +1594,35 @@ ORACLE_SQL: dict[str, str] = {
     "forecast_alert_accuracy": FORECAST_ALERT_ACCURACY,
     "lead_resolution_history": LEAD_RESOLUTION_HISTORY,
 }
+
+#: Statements whose double results sum or average non-integer doubles: the
+#: values agree with the Spark jobs only up to floating-point summation
+#: order, so they are compared with a tolerance rather than bit for bit.
+ORDER_SENSITIVE = {
+    "cost_attribution",
+    "query_cost_report",
+    "cost_regressions",
+    "new_cost_tags",
+    "daily_cost_outliers",
+    "daily_cost_trend",
+    "budget_forecast",
+    "seasonal_weekly_spend",
+    "prod_spend_projection",
+    "scan_savings",
+    "sales_team_scorecard",
+    "team_performance_query",
+    "sector_ltv_proxy",
+    "campaign_cac",
+    "monthly_trend",
+    "executive_brief",
+    "selection_kpis",
+    "kpi_anomalies",
+    "kpi_anomaly_report",
+    "metric_trends",
+    "reliability_cost",
+    "cost_latency_correlation",
+}
+
+#: Statements whose results the Spark jobs reproduce exactly.
+EXACT_SQL: dict[str, str] = {k: v for k, v in ORACLE_SQL.items() if k not in ORDER_SENSITIVE}
+
