@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leakwise.llm import decontamination, mixing, near_dedup, quality, sharding, toxicity
+from leakwise.llm import (
+    chat_format,
+    decontamination,
+    embedding_dedup,
+    html_extraction,
+    mixing,
+    near_dedup,
+    quality,
+    sharding,
+    toxicity,
+    warc,
+)
+from leakwise.llm.worktables import WorkTables
 from leakwise.sources.tables import table_path
 
 
@@ -78,3 +90,45 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), toxicity.toxicity(model, docs).alias("score")
     )
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings with a cosine of 0.9 or more, their links and groups."""
+    found = embedding_dedup.near_vectors(table(spark, data_dir, "embeddings"))
+    return found.withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False)))
+
+
+def text_turns(turns: DataFrame) -> DataFrame:
+    """Plain chat rows with their text as the only content part."""
+    part = F.struct(
+        F.lit("text").alias("kind"),
+        F.col("text"),
+        F.lit(None).cast("string").alias("ref"),
+        F.lit(None).cast("int").alias("width"),
+        F.lit(None).cast("int").alias("height"),
+        F.lit(None).cast("double").alias("seconds"),
+        F.lit(None).cast("int").alias("pages"),
+    )
+    return turns.withColumn("parts", F.array(part))
+
+
+def conversation_summary(turns: DataFrame) -> DataFrame:
+    """Format chat rows and return what is read back from the output."""
+    formatted = chat_format.format_turns(text_turns(turns))
+    return chat_format.conversation_digests(formatted).withColumnRenamed("conversation", "conv_id")
+
+
+def archived_pages(captures: DataFrame) -> DataFrame:
+    """Archive captured pages and return the index read back from the files."""
+    work = WorkTables(captures.sparkSession, "warc")
+    path = f"{work.root}/archives"
+    warc.write_archives(captures, path, work=work)
+    return warc.capture_index(captures.sparkSession, path, work).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at"
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    text = html_extraction.extract_text(table(spark, data_dir, "pages"))
+    return text.select("page_id", "url", "text", F.char_length("text").cast("bigint").alias("n_chars"))

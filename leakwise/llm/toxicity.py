@@ -164,24 +164,27 @@ class ToxicityModel:
     bias: float
 
 
-def fit_sparse_logistic(rows: list[np.ndarray], y: np.ndarray, width: int, steps: int = 600) -> tuple[np.ndarray, float]:
+def fit_sparse_logistic(
+    rows: list[np.ndarray], y: np.ndarray, width: int, penalty: float = 3e-4, steps: int = 600
+) -> tuple[np.ndarray, float]:
     """Logistic regression on sets of features; an absolute penalty leaves
     only the features that explain something the others don't."""
-    at = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
+    lengths = np.array([len(r) for r in rows])
+    at = np.repeat(np.arange(len(rows)), lengths)
     column = np.concatenate([np.zeros(0, np.int64), *rows]).astype(np.int64)
-    n, penalty = len(y), 2e-4
-    w, bias = np.zeros(width), math.log((y.mean() + 1e-6) / (1 - y.mean() + 1e-6))
-    ahead, t = w.copy(), 1.0
-    # The largest row bounds the curvature in each column's direction.
-    rate = 4 * n / np.maximum(np.bincount(column, minlength=width), 1) / max(1, np.mean([len(r) for r in rows if len(r)] or [1]))
+    n, share = len(y), np.clip(y.mean(), 1e-6, 1 - 1e-6)
+    w, bias, t = np.zeros(width), math.log(share / (1 - share)), 1.0
+    # A row's features move together, so its length bounds the curvature.
+    curve = np.maximum(np.bincount(column, lengths[at], width), 1) / n / 4
+    ahead = w
     for _ in range(steps):
         score = bias + np.bincount(at, ahead[column], n)
         error = 1 / (1 + np.exp(-np.clip(score, -50, 50))) - y
-        step = ahead - rate * 0.25 * np.bincount(column, error[at], width) / n
-        following = np.sign(step) * np.maximum(np.abs(step) - rate * 0.25 * penalty, 0)
-        bias -= error.mean()
+        step = ahead - np.bincount(column, error[at], width) / n / curve
+        following = np.sign(step) * np.maximum(np.abs(step) - penalty / curve, 0)
+        bias -= 2 * error.mean()
         later = (1 + math.sqrt(1 + 4 * t * t)) / 2
-        ahead = following + (t - 1) / later * (following - w) * 0.5
+        ahead = following + (t - 1) / later * (following - w)
         w, t = following, later
     return w, bias
 
