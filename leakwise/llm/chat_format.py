@@ -24,7 +24,7 @@ CONTROLS = (
     TURN_START, TURN_BODY, TURN_END, "<|image|>", "<|audio|>", "<|document|>",
     "<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>",
     "<|im_start|>", "<|im_end|>", "<|endoftext|>",
-)
+)
 ESCAPE = "\\"
 
 #: Tokens that an attachment takes in the model's input.
@@ -167,7 +167,7 @@ class _Digest:
         return {
             "conversation": self.conversation, "n_turns": self.turns, "turns_sha256": self.all.hexdigest(),
             "loss_chars": self.loss_chars, "loss_sha256": self.loss.hexdigest(), "formatted_chars": self.formatted_chars,
-        }
+        }
 
 
 def conversation_digests(formatted: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ SHORT_WORD = 8
 LEET = {
     "0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t",
-}
+}
 #: Log-probability that a writer swaps a letter, or stretches or parts a word.
 SWAP = math.log(0.2)
 NOISE = math.log(0.1)
@@ -226,7 +226,7 @@ def fit_toxicity(
     candidates = (
         toxic.groupBy("f").agg(F.count("*").alias("n")).filter(F.col("n") >= LEAST_DOCUMENTS)
         .orderBy(F.desc("n"), "f").limit(MOST_CANDIDATES).toArrow()["f"].to_pylist()
-    )
+    )
     wanted = spark.sparkContext.broadcast({f: i for i, f in enumerate(candidates)})
 
     def incidence(texts: pa.Array) -> pa.Array:
