@@ -127,9 +127,9 @@ def anomaly_summary(findings: DataFrame) -> DataFrame:
     )
 
 
-def top_anomalies(findings: DataFrame, k: int = 5) -> DataFrame:
-    """The ``k`` most severe findings, each with an alert line."""
-    line = F.format_string(
+def alert_line() -> Column:
+    """A finding in one line for people on call."""
+    return F.format_string(
         "[%s] %s %s %s by %.1f%% (z=%.2f)",
         F.upper(F.col("severity")),
         F.col("regional_office"),
@@ -138,13 +138,17 @@ def top_anomalies(findings: DataFrame, k: int = 5) -> DataFrame:
         F.col("change_pct") * 100,
         F.col("z_score"),
     )
+
+
+def top_anomalies(findings: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` most severe findings, each with an alert line."""
     return report_order(findings).limit(k).select(
         "regional_office",
         "metric",
         "severity",
         "direction",
         "change_pct",
-        line.alias("alert_line"),
+        alert_line().alias("alert_line"),
     )
 
 

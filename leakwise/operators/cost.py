@@ -308,7 +308,9 @@ def cost_outliers(daily: DataFrame, z_limit: float = 3.0, fence_k: float = 1.5)
     mean = F.try_divide(F.aggregate("h", F.lit(0.0), lambda a, x: a + x), n)
     sq = F.aggregate("h", F.lit(0.0), lambda a, x: a + (x - mean) * (x - mean))
     sd = F.sqrt(F.try_divide(sq, n - 1))
-    z = F.when((n < 2) | (sd == 0) | sd.isNull(), F.lit(0.0)).otherwise(
+    # Rounding leaves a tiny deviation on equal values, so compare the ends.
+    constant = F.array_min("h") == F.array_max("h")
+    z = F.when((n < 2) | constant | sd.isNull(), F.lit(0.0)).otherwise(
         F.try_divide(F.col("latest_spend") - mean, sd)
     )
     q1 = exclusive_quantile(F.col("h"), n, 0.25)
@@ -552,67 +554,68 @@ def query_join_counts(log: DataFrame) -> DataFrame:
     )
 
 
-def backtest_regressions(
-    log: DataFrame,
-    baseline_start: dt.date,
-    current_start: dt.date,
-    current_end: dt.date,
-    limits: dict[str, float] | None = None,
-) -> DataFrame:
-    """Backtest of the cost gate, one row per daily run of the current period.
-
-    Each day is a gate run with its total credits and elapsed time.  The
-    recorded verdict compares it with the fixed baseline (the daily mean of
-    the baseline period); the backtest verdict compares it with the mean of
-    the usable earlier runs (successful queries only, positive totals),
-    falling back to the fixed baseline without history.  ``agrees`` tells
-    whether both verdicts match.
+def backtest_gate_runs(runs: DataFrame, limits: dict[str, float] | None = None) -> DataFrame:
+    """Judge every run of the release gate again by its own line's history.
+
+    A run's baseline is the mean of the usable earlier runs of its release
+    line: those with an ok or missing status and some credits or seconds.
+    Without any, the fixed baseline that was in force applies.  The run should
+    have been blocked if its credits or seconds grew beyond ``limits``.
+    ``agrees`` is null where the gate recorded no verdict.
+
+    Totals of whole days are summed up first, so a line's history is a short
+    series of days plus the runs of one day, however many runs it has.
     """
     limits = DEFAULT_LIMITS if limits is None else limits
-    ok = F.upper(F.coalesce(F.col("execution_status"), F.lit(""))).isin("SUCCESS", "OK", "")
-    runs = (
-        month_window(log, baseline_start, current_end)
-        .groupBy(F.to_date("started_at_utc").alias("run_day"))
-        .agg(
-            F.sum(clamped_credits()).alias("credits"),
-            F.sum(F.greatest(F.lit(0.0), F.col("elapsed_seconds"))).alias("elapsed"),
-            F.count_if(~ok).alias("failed"),
-        )
-    )
-    baseline_runs = runs.filter(F.col("run_day") < F.lit(current_start))
-    b_credits = baseline_runs.agg(F.avg("credits")).scalar()
-    b_elapsed = baseline_runs.agg(F.avg("elapsed")).scalar()
-    usable = (F.col("failed") == 0) & ((F.col("credits") > 0) | (F.col("elapsed") > 0))
-    # One row per day of the window: the ordered pass sees a few dozen rows.
-    prior = Window.orderBy("run_day").rowsBetween(Window.unboundedPreceding, -1)
-    hist = runs.withColumn("_use", usable).select(
-        "*",
-        F.avg(F.when(F.col("_use"), F.col("credits"))).over(prior).alias("h_credits"),
-        F.avg(F.when(F.col("_use"), F.col("elapsed"))).over(prior).alias("h_elapsed"),
-    )
-    cur = hist.filter(F.col("run_day") >= F.lit(current_start)).select(
-        "*", b_credits.alias("b_credits"), b_elapsed.alias("b_elapsed")
-    )
-    c_lim, e_lim = limits["credits_used"], limits["elapsed_seconds"]
-
-    def grows(cur_col: Column, base_col: Column, lim: float) -> Column:
-        return F.coalesce((base_col > 0) & (F.try_divide(cur_col - base_col, base_col) * 100 > lim), F.lit(False))
-
-    bc = F.coalesce("h_credits", "b_credits")
-    be = F.coalesce("h_elapsed", "b_elapsed")
-    recorded = grows(F.col("credits"), F.col("b_credits"), c_lim) | grows(F.col("elapsed"), F.col("b_elapsed"), e_lim)
-    backtest = grows(F.col("credits"), bc, c_lim) | grows(F.col("elapsed"), be, e_lim)
-    return cur.select(
-        "run_day",
-        F.col("credits").cast("double").alias("credits_used"),
-        F.col("elapsed").cast("double").alias("elapsed_seconds"),
-        bc.cast("double").alias("baseline_credits"),
-        be.cast("double").alias("baseline_elapsed"),
-        F.col("h_credits").isNotNull().alias("used_history"),
+    ok = F.lower(F.trim(F.coalesce("report_status", F.lit("")))).isin("", "ok")
+    usable = F.coalesce(ok & ((F.col("credits_used") > 0) | (F.col("elapsed_seconds") > 0)), F.lit(False))
+    line = F.coalesce("release_line", F.lit(""))
+    runs = runs.withColumns(
+        {
+            "_line": line,
+            "_day": F.to_date("run_at"),
+            "_second": F.unix_timestamp(F.col("run_at").cast("timestamp")),
+            "_n": usable.cast("int"),
+            "_c": F.when(usable, F.coalesce("credits_used", F.lit(0.0))).otherwise(0.0),
+            "_e": F.when(usable, F.coalesce("elapsed_seconds", F.lit(0.0))).otherwise(0.0),
+        }
+    )
+    sums = ["_n", "_c", "_e"]
+    before_day = Window.partitionBy("_line").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = (
+        runs.groupBy("_line", "_day")
+        .agg(*[F.sum(c).alias(c) for c in sums])
+        .select("_line", "_day", *[F.coalesce(F.sum(c).over(before_day), F.lit(0)).alias(f"{c}_days") for c in sums])
+    )
+    same_day = Window.partitionBy("_line", "_day").orderBy("_second").rangeBetween(Window.unboundedPreceding, -1)
+    judged = runs.withColumns({f"{c}_today": F.coalesce(F.sum(c).over(same_day), F.lit(0)) for c in sums}).join(
+        days, ["_line", "_day"]
+    )
+    n, credits, elapsed = (F.col(f"{c}_days") + F.col(f"{c}_today") for c in sums)
+    base_credits = F.coalesce(F.try_divide(credits, n), F.col("baseline_credits"))
+    base_elapsed = F.coalesce(F.try_divide(elapsed, n), F.col("baseline_elapsed_seconds"))
+
+    def grows(value: str, base: Column, limit: float) -> Column:
+        growth = F.try_divide(F.col(value) - base, base) * 100
+        return F.coalesce((base > 0) & (growth > limit), F.lit(False))
+
+    should = grows("credits_used", base_credits, limits["credits_used"]) | grows(
+        "elapsed_seconds", base_elapsed, limits["elapsed_seconds"]
+    )
+    recorded = F.when(F.col("verdict_status") == "regression-detected", True).otherwise(
+        F.coalesce("blocked", F.when(F.col("verdict_status").isNotNull(), False))
+    )
+    return judged.select(
+        "gate_run_id",
+        "release_line",
+        "run_at",
+        n.cast("bigint").alias("history_runs"),
+        base_credits.alias("baseline_credits"),
+        base_elapsed.alias("baseline_elapsed_seconds"),
         recorded.alias("recorded_blocked"),
-        backtest.alias("backtest_blocked"),
-        (recorded == backtest).alias("agrees"),
-    ).orderBy("run_day")
+        should.alias("backtest_blocked"),
+        (recorded == should).alias("agrees"),
+    )
 
 
 def forecast_accuracy(alerted: DataFrame, regressed: DataFrame, z: float = 1.96) -> DataFrame:

@@ -92,8 +92,8 @@ def out_of_range(
 
 
 def failing_rows(df: DataFrame, predicate: Column) -> DataFrame:
-    """Rows where a predicate that must hold is false."""
-    return df.filter(~F.coalesce(predicate, F.lit(False)))
+    """Rows where a predicate that must hold is false; null doesn't fail."""
+    return df.filter(~predicate)
 
 
 def office_month_key() -> Column:

@@ -67,11 +67,7 @@ class FunnelBuild:
 
     @cached_property
     def bronze_leads(self) -> DataFrame:
-        """Bronze lead table, one row per load key, first in landing order.
-
-        Rows are hash-partitioned by lead_id once; the load-key dedupe and
-        the per-lead reduction both reuse that partitioning.
-        """
+        """Bronze lead table, one row per load key, first in landing order."""
         if self._bronze is not None:
             return self._bronze.select(*BRONZE_LEAD_COLUMNS)
         sanitized = sanitize_leads(self.raw_leads, keep_file=True)
@@ -79,7 +75,7 @@ class FunnelBuild:
             sanitized = sanitized.filter(
                 F.col("ingested_at") < F.lit(self.lead_cutoff).cast("timestamp")
             )
-        return first_per_load_key(sanitized.repartition("lead_id")).select(
+        return first_per_load_key(sanitized).select(
             *BRONZE_LEAD_COLUMNS
         )
 
@@ -124,7 +120,7 @@ class FunnelBuild:
             return current_pipeline(raw)
         return (
             extract_as_of(stage_opportunities(raw), self.extract_date)
-            .dropDuplicates(["extract_date", "opportunity_id"])
+            .distinct()  # copies only: the history rejects keys that conflict
             .drop("extract_date")
         )
 

@@ -148,10 +148,8 @@ def query_join_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def regression_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily gate runs of December re-judged against their usable history."""
-    return cost.backtest_regressions(
-        _log(spark, data_dir), BASELINE_MONTH[0], CURRENT_MONTH[0], CURRENT_MONTH[1]
-    )
+    """Every run of the cost gate judged again by its line's usable history."""
+    return cost.backtest_gate_runs(read_table(spark, data_dir, "cost_gate_runs"))
 
 
 def forecast_alert_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -108,6 +108,15 @@ def funnel_metrics_by_office(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.funnel_metrics_by_office(FunnelBuild(spark, data_dir).fact)
 
 
+def funnel_metrics_by_dimension(
+    spark: SparkSession,
+    data_dir: str,
+    columns: tuple[str, ...] = ("manager", "sales_agent", "sector", "product", "utm_source", "utm_campaign"),
+) -> DataFrame:
+    """Governed funnel metrics by each of the given fact columns."""
+    return marts.funnel_metrics_by(FunnelBuild(spark, data_dir).fact, list(columns))
+
+
 def campaign_cac(spark: SparkSession, data_dir: str) -> DataFrame:
     """Marketing spend per engaged lead by campaign and month."""
     b = FunnelBuild(spark, data_dir)

@@ -47,6 +47,11 @@ def trailing_twelve_month_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.trailing_kpis(FunnelBuild(spark, data_dir).overview, AS_OF)
 
 
+def public_trailing_twelve_month_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rounded public-sector KPIs of the trailing twelve months."""
+    return reports.trailing_kpis(FunnelBuild(spark, data_dir).public_overview, AS_OF)
+
+
 def prolonged_stage_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recent office-months with mean stage age over ten days."""
     return reports.prolonged_stage_age(FunnelBuild(spark, data_dir).overview, AS_OF)
@@ -140,20 +145,21 @@ def run_anomaly_check(
     stored = spark.read.parquet(f"{report_dir}/findings")
     summary = anomalies.anomaly_summary(stored).first()
     ordered = anomalies.report_order(stored)
-    top = [r.asDict() for r in anomalies.top_anomalies(stored).collect()]
+    # At most one finding for each office and metric, so the report stays short.
+    found = [r.asDict() for r in ordered.withColumn("alert_line", anomalies.alert_line()).collect()]
     payload = {
         "source": data_dir,
         "sensitivity": sensitivity,
         "cadence_hours": cadence_hours,
         "summary": {k: summary[k] for k in summary.asDict()},
         "findings_path": f"{report_dir}/findings",
-        "top_findings": top,
+        "findings": found,
     }
     spark.createDataFrame([(json.dumps(payload, default=str),)], "report string").coalesce(1).write.mode(
         "overwrite"
     ).text(f"{report_dir}/report_json")
     lines = ["# KPI anomaly report", "", f"Findings: {summary['finding_count']}, severe: {summary['severe_count']}", ""]
-    lines += [f"- {t['alert_line']}" for t in top]
+    lines += [f"- {t['alert_line']}" for t in found]
     spark.createDataFrame([("\n".join(lines),)], "report string").coalesce(1).write.mode("overwrite").text(
         f"{report_dir}/report_md"
     )

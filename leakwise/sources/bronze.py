@@ -7,6 +7,8 @@ source or landed file to an audit table, so a rerun can be traced.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,7 @@ from leakwise.sources.leads import (
     quarantined_leads,
     sanitize_leads,
 )
+from leakwise.sources.tables import remove_written
 
 AUDIT_SCHEMA = T.StructType(
     [
@@ -42,31 +45,25 @@ def crm_full_refresh(
     """Replace each CRM bronze table with its source rows, unchanged.
 
     ``sources`` maps source names (crm_accounts, crm_products,
-    crm_sales_teams, crm_sales_pipeline) to DataFrames already read with
-    declared schemas, so a missing source fails before anything is
-    replaced.  Returns the audit rows, also appended to ``audit_path``.
+    crm_sales_teams, crm_sales_pipeline) to DataFrames.  All of them are first
+    read in full into a folder of their own, so a missing or unreadable source
+    fails before any table is replaced.  Returns this run's audit rows, which
+    are also appended to ``audit_path``.
     """
-    counts: list[tuple[str, int]] = []
-    for name, df in sources.items():
-        df.write.mode("overwrite").parquet(f"{bronze_dir}/{name}")
-    for name in sources:
-        written = sources[name].sparkSession.read.parquet(f"{bronze_dir}/{name}")
-        counts.append((name, written.count()))
     spark = next(iter(sources.values())).sparkSession
-    audit = spark.createDataFrame(
-        [(n, f"{bronze_dir}/{n}", c) for n, c in counts],
-        "source_name string, details string, row_count bigint",
-    ).select(
-        "source_name",
-        "details",
-        "row_count",
-        F.lit("success").alias("status"),
-        F.current_timestamp().alias("loaded_at"),
-    )
+    incoming = f"{bronze_dir}/_incoming-{uuid.uuid4().hex[:12]}"
+    for name, df in sources.items():
+        df.write.parquet(f"{incoming}/{name}")
+    counts = []
+    for name, df in sources.items():
+        ready = spark.read.schema(df.schema).parquet(f"{incoming}/{name}")
+        ready.write.mode("overwrite").parquet(f"{bronze_dir}/{name}")
+        counts.append((name, f"{bronze_dir}/{name}", ready.count(), "success"))
+    remove_written(spark, incoming)
+    loaded_at = spark.range(1).select(F.current_timestamp()).first()[0]
+    audit = spark.createDataFrame([(*row, loaded_at) for row in counts], AUDIT_SCHEMA)
     audit.write.mode("append").parquet(audit_path)
-    return spark.read.schema(AUDIT_SCHEMA).parquet(audit_path).filter(
-        F.col("details").startswith(bronze_dir)
-    )
+    return audit
 
 
 def read_bronze_leads(spark: SparkSession, bronze_path: str) -> DataFrame | None:

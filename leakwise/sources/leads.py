@@ -9,7 +9,7 @@ order wins and is never updated afterwards.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leakwise.functions.text import email_company, sha256_normalized
@@ -119,16 +119,10 @@ def load_key(df: DataFrame) -> list[Column]:
     ]
 
 
-def _landing_order() -> list[Column]:
-    return [
-        F.col("landed_file").asc(),
-        F.col("ingested_at").asc(),
-        F.col("company_name").asc(),
-        F.col("email_hash").asc(),
-        F.col("utm_source").asc(),
-        F.col("utm_campaign").asc(),
-        F.col("country").asc(),
-    ]
+#: Rows of one load key in the order in which their files were landed.
+LANDING_ORDER = [
+    "landed_file", "ingested_at", "company_name", "email_hash", "utm_source", "utm_campaign", "country",
+]
 
 
 def first_per_load_key(sanitized: DataFrame) -> DataFrame:
@@ -139,11 +133,16 @@ def first_per_load_key(sanitized: DataFrame) -> DataFrame:
     This is exactly what applying the files one at a time, insert-only,
     produces, computed in one shuffle on the key.
     """
-    w = Window.partitionBy(*load_key(sanitized)).orderBy(*_landing_order())
-    return (
-        sanitized.withColumn("_rn", F.row_number().over(w))
-        .filter(F.col("_rn") == 1)
-        .drop("_rn")
+    return _first_of_each(sanitized, load_key(sanitized), LANDING_ORDER)
+
+
+def _first_of_each(rows: DataFrame, key: list, order: list[str]) -> DataFrame:
+    """The smallest row of each key by ``order``, then by all other columns,
+    nulls first.  A grouped minimum is found before the shuffle too, so a key
+    that very many rows share costs its task one row from every other task."""
+    others = [c for c in rows.columns if c not in order]
+    return rows.groupBy(*key).agg(F.min(F.struct(*order, *others)).alias("_first")).select(
+        *[F.col(f"_first.{c}").alias(c) for c in rows.columns]
     )
 
 
@@ -159,20 +158,10 @@ def funnel_leads(bronze: DataFrame) -> DataFrame:
     """One lead per lead_id for the funnel: the earliest created_at, then
     the earliest ingested_at, then utm_campaign ascending with nulls first.
     """
-    w = Window.partitionBy("lead_id").orderBy(
-        F.col("created_at").asc(),
-        F.col("ingested_at").asc(),
-        F.col("utm_campaign").asc_nulls_first(),
-        F.col("company_name").asc(),
-        F.col("utm_source").asc(),
-        F.col("country").asc(),
-        F.col("email_hash").asc(),
-    )
-    return (
-        bronze.withColumn("_rn", F.row_number().over(w))
-        .filter(F.col("_rn") == 1)
-        .drop("_rn")
-    )
+    order = [
+        "created_at", "ingested_at", "utm_campaign", "company_name", "utm_source", "country", "email_hash",
+    ]
+    return _first_of_each(bronze, ["lead_id"], order)
 
 
 def append_new_leads(batch: DataFrame, existing: DataFrame | None) -> DataFrame:

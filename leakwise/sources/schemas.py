@@ -141,6 +141,19 @@ INCIDENT_LOG = _schema(
     ("summary", S),
 )
 
+COST_GATE_RUNS = _schema(
+    ("gate_run_id", L),
+    ("release_line", S),
+    ("run_at", TS_NTZ),
+    ("report_status", S),
+    ("credits_used", D),
+    ("elapsed_seconds", D),
+    ("baseline_credits", D),
+    ("baseline_elapsed_seconds", D),
+    ("verdict_status", S),
+    ("blocked", T.BooleanType()),
+)
+
 TABLES: dict[str, T.StructType] = {
     "crm_products": CRM_PRODUCTS,
     "crm_agents": CRM_AGENTS,
@@ -154,4 +167,5 @@ TABLES: dict[str, T.StructType] = {
     "task_runs": TASK_RUNS,
     "metric_points": METRIC_POINTS,
     "incident_log": INCIDENT_LOG,
+    "cost_gate_runs": COST_GATE_RUNS,
 }

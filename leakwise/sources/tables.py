@@ -53,6 +53,12 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/leakwise/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def remove_written(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job has written in this run."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def local_dir(path: str) -> str:
     """Strip a ``file:`` scheme so Python can reach a local folder."""
     return path[len("file:"):] if path.startswith("file:") else path
@@ -62,6 +68,7 @@ __all__ = [
     "checkpoint_root",
     "local_dir",
     "read_table",
+    "remove_written",
     "scratch_dir",
     "table_path",
 ]

@@ -6,14 +6,10 @@ import os
 import tempfile
 
 import pytest
+from data_folders import data_root
 from pyspark.sql import SparkSession
 
 
-def data_root() -> str:
-    """Folder holding the sf0.001, sf0.01 and sf0.1 data folders."""
-    return os.environ["TEST_DATA_DIR"]
-
-
 @pytest.fixture(scope="session")
 def spark():
     ckpt = tempfile.mkdtemp(prefix="leakwise-test-")

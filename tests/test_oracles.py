@@ -8,10 +8,9 @@ import pytest
 
 from leakwise.plans import cost, funnel, history, ingest, quality, reliability, reports
 from leakwise.plans.oracle_sql import ORACLE_SQL
+from data_folders import data_root
 from oracle_compare import diff, duckdb_rows
 
-from conftest import data_root
-
 MODULES = (funnel, reports, cost, reliability, ingest, history, quality)
 QUERIES = {
     name: next(getattr(m, name) for m in MODULES if hasattr(m, name)) for name in ORACLE_SQL
