@@ -66,20 +66,20 @@ def fit_ordinal(x: np.ndarray, y: np.ndarray, steps: int = STEPS) -> OrdinalMode
     """Maximum-likelihood proportional-odds model of grades ``y`` on rows ``x``."""
     grades, level = np.unique(y, return_inverse=True)
     mean, scale = x.mean(axis=0), x.std(axis=0) + 1e-6
-    z = (x - mean) / scale
+    z = ((x - mean) / scale).astype(np.float32)
     n, k = len(y), len(grades)
     share = np.clip(np.cumsum(np.bincount(level, minlength=k))[:-1] / n, 1e-3, 1 - 1e-3)
     theta, w = np.log(share / (1 - share)), np.zeros(z.shape[1])
     moment = [np.zeros_like(w), np.zeros_like(w), np.zeros_like(theta), np.zeros_like(theta)]
     edge = np.arange(k - 1)[None, :]
     for step in range(1, steps + 1):
-        s = z @ w
+        s = (z @ w.astype(np.float32)).astype(float)
         below = 1 / (1 + np.exp(np.clip(s[:, None] - theta[None, :], -50, 50)))
         padded = np.hstack([np.zeros((n, 1)), below, np.ones((n, 1))])
         low, high = padded[np.arange(n), level], padded[np.arange(n), level + 1]
         mass = np.maximum(high - low, 1e-12)
         slope = (below * (1 - below)) / mass[:, None]
-        grad_w = z.T @ (high + low - 1) / n * -1 + PENALTY * w
+        grad_w = PENALTY * w - (high + low - 1).astype(np.float32) @ z / n
         grad_t = -((slope * (edge == level[:, None])) - (slope * (edge == level[:, None] - 1))).mean(axis=0)
         for i, (value, grad) in enumerate(((w, grad_w), (theta, grad_t))):
             first, second = moment[2 * i], moment[2 * i + 1]
