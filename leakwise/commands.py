@@ -1,7 +1,7 @@
 """Scheduled checks as commands that tell a scheduler how they ended.
 
 ``python -m leakwise.commands cost-gate DATA_DIR REPORT_DIR`` (or
-``quality-audit``, ``anomaly-check``) exits with 0 when all is well and with 1
+``quality-audit``, ``anomaly-check``, ``stop-gate``) exits with 0 when all is well and with 1
 when the release is blocked, a check failed or a finding is severe.
 """
 
@@ -13,7 +13,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from leakwise.plans.cost import run_regression_gate
-from leakwise.plans.quality import run_quality_audit
+from leakwise.plans.quality import run_quality_audit, run_stop_gate
 from leakwise.plans.reports import run_anomaly_check
 
 
@@ -32,7 +32,17 @@ def anomaly_check(spark: SparkSession, data_dir: str, report_dir: str) -> bool:
     return not run_anomaly_check(spark, data_dir, report_dir)[1]
 
 
-COMMANDS = {"cost-gate": cost_gate, "quality-audit": quality_audit, "anomaly-check": anomaly_check}
+def stop_gate(spark: SparkSession, data_dir: str, report_dir: str) -> bool:
+    """Did data tests, quality checks and metric parity all pass?"""
+    return run_stop_gate(spark, data_dir, report_dir)[1]
+
+
+COMMANDS = {
+    "cost-gate": cost_gate,
+    "quality-audit": quality_audit,
+    "anomaly-check": anomaly_check,
+    "stop-gate": stop_gate,
+}
 
 
 def main(arguments: list[str] | None = None) -> int:

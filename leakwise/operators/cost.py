@@ -651,3 +651,34 @@ def forecast_accuracy(alerted: DataFrame, regressed: DataFrame, z: float = 1.96)
             100 * (1 - F.least("precision", "recall")),
         ).cast("double").alias("gap"),
     )
+
+
+def tag_review(log: DataFrame, forecast: DataFrame, projection: DataFrame, savings: DataFrame) -> DataFrame:
+    """One row per query tag with its budget forecast, its distance from the
+    projected production spend and what its wasteful scans could save.
+
+    Every input is summed to one row per tag before they meet.
+    """
+    flagged = savings.groupBy("query_tag").agg(
+        F.count("*").alias("flagged_queries"), F.sum("estimated_savings").alias("potential_savings")
+    )
+    return (
+        log.select("query_tag")
+        .distinct()
+        .join(forecast.select("query_tag", "owner", "forecast", F.col("status").alias("budget_status")), "query_tag", "left")
+        .join(projection.select("query_tag", "delta_vs_prod"), "query_tag", "left")
+        .join(flagged, "query_tag", "left")
+        .fillna(0, ["flagged_queries", "potential_savings"])
+    )
+
+
+def runbook_entries(savings: DataFrame) -> DataFrame:
+    """One entry to work through for every wasteful query, best return first."""
+    return savings.orderBy("roi_rank").select(
+        "query_id",
+        "query_tag",
+        F.col("estimated_savings").alias("expected_saving"),
+        "effort_hours",
+        F.col("roi").alias("return_per_hour"),
+        F.lit("ready-for-review").alias("status"),
+    )

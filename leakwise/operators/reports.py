@@ -44,13 +44,17 @@ def _office_filter(df: DataFrame, offices: Sequence[str] | None) -> DataFrame:
     return df
 
 
+def _capped(df: DataFrame, limit: int | None) -> DataFrame:
+    return df if limit is None else df.limit(limit)
+
+
 def monthly_overview(
     overview: DataFrame,
     as_of: dt.date,
     offices: Sequence[str] | None = None,
     start: dt.date | None = None,
     end: dt.date | None = None,
-    limit: int = MAX_ROWS,
+    limit: int | None = MAX_ROWS,
 ) -> DataFrame:
     """Office-month KPIs filtered by offices and an inclusive date range
     (default: the 90 days up to ``as_of``), ordered and capped."""
@@ -59,57 +63,57 @@ def monthly_overview(
     df = _office_filter(overview, offices).filter(
         F.col("metric_month").between(F.lit(start), F.lit(end))
     )
-    return (
+    return _capped(
         df.select(*MONTHLY_COLUMNS)
-        .orderBy(F.col("metric_month").asc(), F.col("regional_office").asc())
-        .limit(limit)
+        .orderBy(F.col("metric_month").asc(), F.col("regional_office").asc()),
+        limit,
     )
 
 
 def team_performance(
-    scorecard: DataFrame, offices: Sequence[str] | None = None, limit: int = MAX_ROWS
+    scorecard: DataFrame, offices: Sequence[str] | None = None, limit: int | None = MAX_ROWS
 ) -> DataFrame:
     """Scorecard rows of the chosen offices, by agent, manager and office."""
-    return (
+    return _capped(
         _office_filter(scorecard, offices)
         .orderBy(
             F.col("sales_agent").asc_nulls_first(),
             F.col("manager").asc_nulls_first(),
             F.col("regional_office").asc_nulls_first(),
-        )
-        .limit(limit)
+        ),
+        limit,
     )
 
 
 def leakage_reasons(
-    fact: DataFrame, offices: Sequence[str] | None = None, limit: int = MAX_ROWS
+    fact: DataFrame, offices: Sequence[str] | None = None, limit: int | None = MAX_ROWS
 ) -> DataFrame:
     """Leakage points by reason and office with mean stage age."""
     df = _office_filter(fact.filter(F.col("is_leakage_point")), offices)
-    return (
+    return _capped(
         df.groupBy("leakage_reason", "regional_office")
         .agg(
             F.count(F.lit(1)).cast("bigint").alias("leakage_events"),
             F.avg("current_stage_age_days").cast("double").alias("avg_stage_age_days"),
         )
-        .orderBy(F.col("leakage_reason").asc(), F.col("regional_office").asc_nulls_first())
-        .limit(limit)
+        .orderBy(F.col("leakage_reason").asc(), F.col("regional_office").asc_nulls_first()),
+        limit,
     )
 
 
 def pipeline_velocity(
-    fact: DataFrame, offices: Sequence[str] | None = None, limit: int = MAX_ROWS
+    fact: DataFrame, offices: Sequence[str] | None = None, limit: int | None = MAX_ROWS
 ) -> DataFrame:
     """Leads by stage-age bucket and office with mean total cycle days."""
     df = _office_filter(fact, offices)
-    return (
+    return _capped(
         df.groupBy("stage_age_bucket", "regional_office")
         .agg(
             F.count(F.lit(1)).cast("bigint").alias("opportunities"),
             F.avg("total_cycle_days").cast("double").alias("avg_total_cycle_days"),
         )
-        .orderBy(F.col("stage_age_bucket").asc(), F.col("regional_office").asc_nulls_first())
-        .limit(limit)
+        .orderBy(F.col("stage_age_bucket").asc(), F.col("regional_office").asc_nulls_first()),
+        limit,
     )
 
 

@@ -147,6 +147,11 @@ class FunnelBuild:
     def fact(self) -> DataFrame:
         return marts.revenue_funnel(self.velocity)
 
+    def store_fact(self, path: str) -> None:
+        """Write the fact once, for jobs that read it several times."""
+        self.fact.write.parquet(path)
+        self.fact = self.spark.read.parquet(path)
+
     @cached_property
     def overview(self) -> DataFrame:
         return marts.executive_overview(self.fact)

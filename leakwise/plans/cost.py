@@ -167,3 +167,24 @@ def forecast_alert_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
         .unionByName(cost.new_cost_tags(cur, base).select("query_tag"))
     )
     return cost.forecast_accuracy(alerted, regressed)
+
+
+def run_cost_review(spark: SparkSession, data_dir: str, report_dir: str) -> DataFrame:
+    """Scheduled cost review: write the budget forecast, the production
+    projection, the wasteful scans and their runbook; return a row per tag."""
+    log = _log(spark, data_dir)
+    found = {
+        "budget_forecast": cost.budget_forecast(log, BUDGET_PERIOD_START),
+        "prod_projection": cost.project_prod_spend(log),
+        "scan_savings": cost.scan_savings(log),
+    }
+    for name, report in found.items():
+        report.write.mode("overwrite").parquet(f"{report_dir}/{name}")
+    forecast, projection, savings = [spark.read.parquet(f"{report_dir}/{name}") for name in found]
+    cost.runbook_entries(savings).write.mode("overwrite").json(f"{report_dir}/runbook")
+    return cost.tag_review(log, forecast, projection, savings)
+
+
+def cost_optimization_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the scheduled cost review and return its summary per query tag."""
+    return run_cost_review(spark, data_dir, scratch_dir(spark, "cost-review"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leakwise import AS_OF
@@ -25,9 +25,11 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def not_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def not_null_violations(
+    spark: SparkSession, data_dir: str, build: FunnelBuild | None = None
+) -> DataFrame:
     """Null counts of required columns across the funnel tables."""
-    b = FunnelBuild(spark, data_dir)
+    b = build or FunnelBuild(spark, data_dir)
     history = build_opportunity_history(spark, data_dir, scratch_dir(spark, "not-null-history"))
     return _union(
         [
@@ -51,9 +53,11 @@ def not_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def duplicate_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_key_violations(
+    spark: SparkSession, data_dir: str, build: FunnelBuild | None = None
+) -> DataFrame:
     """Repeated keys where a table's grain requires them unique."""
-    b = FunnelBuild(spark, data_dir)
+    b = build or FunnelBuild(spark, data_dir)
     current_raw = (
         b.opportunities.join(
             b.opportunities.agg(F.max("extract_date").alias("_m")),
@@ -73,9 +77,11 @@ def duplicate_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def accepted_value_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def accepted_value_violations(
+    spark: SparkSession, data_dir: str, build: FunnelBuild | None = None
+) -> DataFrame:
     """Values outside the controlled vocabularies."""
-    b = FunnelBuild(spark, data_dir)
+    b = build or FunnelBuild(spark, data_dir)
     events = stitching.stage_events(b.stitched)
     return _union(
         [
@@ -92,9 +98,11 @@ def accepted_value_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def range_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def range_violations(
+    spark: SparkSession, data_dir: str, build: FunnelBuild | None = None
+) -> DataFrame:
     """Numeric values outside their inclusive bounds."""
-    b = FunnelBuild(spark, data_dir)
+    b = build or FunnelBuild(spark, data_dir)
     parts = [
         quality.out_of_range(
             b.current, "staged_opportunities", "close_value", F.col("opportunity_id"), 0, 1_000_000
@@ -116,9 +124,11 @@ def range_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return _union(parts)
 
 
-def funnel_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def funnel_rule_violations(
+    spark: SparkSession, data_dir: str, build: FunnelBuild | None = None
+) -> DataFrame:
     """Rows breaking the funnel's business rules."""
-    b = FunnelBuild(spark, data_dir)
+    b = build or FunnelBuild(spark, data_dir)
     return quality.funnel_rule_violations(
         b.current, b.resolved, b.stitched, b.velocity, b.overview, b.public_overview, b.fact
     )
@@ -156,3 +166,36 @@ def metric_parity_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the overview has enough history and volume for reporting."""
     return quality.backfill_coverage(FunnelBuild(spark, data_dir).overview)
+
+
+def run_stop_gate(spark: SparkSession, data_dir: str, report_dir: str) -> tuple[DataFrame, bool]:
+    """Evaluate all release gates, write their report below ``report_dir`` and
+    tell whether every one passed.
+
+    The data tests share one build, so leads and fact are prepared once.  A gate that
+    fails doesn't keep the others from running.
+    """
+    build = FunnelBuild(spark, data_dir)
+    build.store_fact(f"{scratch_dir(spark, 'stop-gate')}/fact")
+
+    def failures(found: DataFrame, failed: Column) -> int:
+        return found.filter(failed).count()
+
+    always = F.lit(True)
+    tests = [duplicate_key_violations, accepted_value_violations, range_violations, funnel_rule_violations]
+    audit, _ = run_quality_audit(spark, data_dir, f"{report_dir}/audit")
+    counts = {
+        "data_tests": sum(failures(test(spark, data_dir, build), always) for test in tests)
+        + failures(not_null_violations(spark, data_dir, build), F.col("null_rows") > 0),
+        "quality_checks": failures(audit, F.col("status") == "failed"),
+        "metric_parity": failures(metric_parity_check(spark, data_dir), ~F.col("passed")),
+    }
+    rows = [(gate, n, n == 0) for gate, n in counts.items()]
+    report = spark.createDataFrame(rows, "gate string, failures bigint, passed boolean")
+    report.coalesce(1).write.mode("overwrite").json(f"{report_dir}/gates")
+    return report, not any(counts.values())
+
+
+def production_stop_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the release gates and return their verdicts."""
+    return run_stop_gate(spark, data_dir, scratch_dir(spark, "stop-gate"))[0]

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from leakwise import AS_OF
 from leakwise.operators import anomalies, reports
 from leakwise.plans.build import FunnelBuild
+from leakwise.sources.bronze import export_results, read_exported_csv
 from leakwise.sources.tables import scratch_dir
 
 
@@ -174,3 +175,32 @@ def kpi_anomaly_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "regional_office", "metric", "latest_month", "latest_value",
         "z_score", "change_pct", "direction", "severity",
     )
+
+
+def run_result_export(spark: SparkSession, data_dir: str, export_dir: str) -> DataFrame:
+    """Write the whole result of every governed template as one headed CSV
+    file each, and return what the files hold.
+
+    Templates are sums over offices, agents or reasons, so a single file holds
+    them; one funnel fact serves all.
+    """
+    b = FunnelBuild(spark, data_dir)
+    b.store_fact(f"{scratch_dir(spark, 'export')}/fact")
+    results = {
+        "Executive Monthly Overview": reports.monthly_overview(b.overview, AS_OF, limit=None),
+        "Public Sector Monthly Overview": reports.monthly_overview(b.public_overview, AS_OF, limit=None),
+        "Sales Team Performance": reports.team_performance(b.scorecard, limit=None),
+        "Leakage Reason Analysis": reports.leakage_reasons(b.fact, limit=None),
+        "Pipeline Velocity": reports.pipeline_velocity(b.fact, limit=None),
+    }
+    exported = []
+    for template, result in results.items():
+        path = f"{export_dir}/{template.lower().replace(' ', '_')}"
+        export_results(result.coalesce(1), path)
+        exported.append((template, read_exported_csv(spark, path, result.schema).count(), result.columns))
+    return spark.createDataFrame(exported, "template_key string, row_count bigint, column_names array<string>")
+
+
+def query_result_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the governed templates as CSV; one row per exported template."""
+    return run_result_export(spark, data_dir, scratch_dir(spark, "csv"))

@@ -158,13 +158,27 @@ def export_bronze(
     return paths
 
 
+#: Quotes are doubled and blanks kept, so any text reads back as it was.
+CSV_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
 def export_results(df: DataFrame, path: str, fmt: str = "csv") -> str:
     """Write query results as headed CSV or as JSON lines."""
     writer = df.write.mode("overwrite")
     if fmt == "csv":
-        writer.option("header", True).csv(path)
+        writer.options(**CSV_OPTIONS).csv(path)
     elif fmt == "json":
         writer.json(path)
     else:
         raise ValueError(f"unknown result format {fmt}")
     return path
+
+
+def read_exported_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a CSV export back, with line breaks inside texts."""
+    return spark.read.schema(schema).options(**CSV_OPTIONS, multiLine=True).csv(path)

@@ -168,15 +168,17 @@ def append_new_leads(batch: DataFrame, existing: DataFrame | None) -> DataFrame:
     """Rows of a sanitized batch (with ``landed_file``) whose load key is not
     in ``existing`` yet, first per key in landing order.
 
-    The anti-join joins on the created date as well, so a bronze table
-    partitioned by ``created_date`` is pruned to the batch's dates.
+    Of a bronze table partitioned by ``created_date`` only the folders of the
+    batch's own dates are read.
     """
     firsts = first_per_load_key(batch).withColumn(
         "created_date", F.to_date("created_at")
     )
     if existing is None:
         return firsts
-    keys = existing.select(
+    # At most one entry for each calendar day.
+    days = [r[0] for r in batch.select(F.to_date("created_at")).distinct().collect()]
+    keys = existing.filter(F.col("created_date").isin(days)).select(
         F.col("created_date"),
         F.col("lead_id").alias("_lid"),
         F.col("created_at").alias("_cat"),
