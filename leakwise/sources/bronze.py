@@ -180,5 +180,9 @@ def export_results(df: DataFrame, path: str, fmt: str = "csv") -> str:
 
 
 def read_exported_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a CSV export back, with line breaks inside texts."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS, multiLine=True).csv(path)
+    """Read a CSV export back, with line breaks inside texts.
+
+    The reader takes the null value for absent fields.  It must differ from
+    the empty string, or quoted empty texts would turn into nulls too.
+    """
+    return spark.read.schema(schema).options(**CSV_OPTIONS, multiLine=True, nullValue="\0").csv(path)
