@@ -11,6 +11,7 @@ from leakwise import commands
 from leakwise.operators.cost import backtest_gate_runs, cost_outliers
 from leakwise.operators.history import SnapshotError
 from leakwise.operators.history import check_snapshot
+from leakwise.plans.cost import run_cost_review
 from leakwise.plans.reports import run_anomaly_check
 from leakwise.sources.bronze import crm_full_refresh
 from leakwise.sources.schemas import COST_GATE_RUNS
@@ -34,11 +35,11 @@ def test_gate_runs_are_judged_by_their_own_usable_history(spark):
     assert [got[i]["agrees"] for i in range(1, 6)] == [True, None, True, False, False]
 
 
-@pytest.mark.parametrize(("check", "job"), [("cost-gate", "run_regression_gate"), ("quality-audit", "run_quality_audit"), ("anomaly-check", "run_anomaly_check")])
+@pytest.mark.parametrize(("check", "job"), [("cost-gate", "run_regression_gate"), ("quality-audit", "run_quality_audit"), ("anomaly-check", "run_anomaly_check"), ("stop-gate", "run_stop_gate")])
 def test_commands_exit_with_the_verdict(spark, monkeypatch, check, job):
     for verdict in (True, False):
         monkeypatch.setattr(commands, job, lambda *_, v=verdict: (None, v))
-        bad = verdict if check != "quality-audit" else not verdict
+        bad = not verdict if check in ("quality-audit", "stop-gate") else verdict
         assert commands.main([check, "data", "reports"]) == int(bad)
 
 
@@ -71,3 +72,13 @@ def test_conflicting_keys_are_rejected(spark):
     rows = spark.createDataFrame([("O1", "Won"), ("O1", "Lost")], "opportunity_id string, deal_stage string")
     with pytest.raises(SnapshotError):
         check_snapshot(None, rows, "opportunity_id", dt.date(2025, 1, 1))
+
+
+def test_cost_review_adds_up_and_lists_every_flagged_query(spark, small_dir):
+    folder = tempfile.mkdtemp(prefix="leakwise-review-")
+    tags = run_cost_review(spark, small_dir, folder).collect()
+    savings = spark.read.parquet(f"{folder}/scan_savings").collect()
+    runbook = [json.loads(r[0]) for r in spark.read.text(f"{folder}/runbook").collect()]
+    assert len({r["query_tag"] for r in tags}) == len(tags)
+    assert sum(r["flagged_queries"] for r in tags) == len(savings) == len(runbook) > 0
+    assert sum(r["potential_savings"] for r in tags) == pytest.approx(savings[0]["total_savings"])
