@@ -51,44 +51,52 @@ def duplicate_keys(df: DataFrame, table_name: str, key: str) -> DataFrame:
     )
 
 
-def unaccepted_values(
-    df: DataFrame, table_name: str, column: str, accepted: Sequence[str]
-) -> DataFrame:
-    """Values outside a controlled vocabulary (null passes), with counts."""
-    return (
-        df.filter(F.col(column).isNotNull() & ~F.col(column).isin(list(accepted)))
-        .groupBy(F.col(column).cast("string").alias("bad_value"))
-        .agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
-        .select(
-            F.lit(table_name).alias("table_name"),
-            F.lit(column).alias("column_name"),
-            "bad_value",
-            "row_count",
+def findings(df: DataFrame, found: Sequence[Column]) -> DataFrame:
+    """One row per finding: ``found`` holds structs of equal fields, null where
+    a row of ``df`` passes.  One scan serves all checks of a table."""
+    return df.select(F.inline(F.array_compact(F.array(*found))))
+
+
+def unaccepted_values(df: DataFrame, table_name: str, accepted: dict[str, Sequence[str]]) -> DataFrame:
+    """Values outside each column's vocabulary (null passes), with counts."""
+    found = [
+        F.when(
+            ~F.col(column).isin(list(values)),
+            F.struct(F.lit(column).alias("column_name"), F.col(column).cast("string").alias("bad_value")),
         )
+        for column, values in accepted.items()
+    ]
+    return (
+        findings(df, found)
+        .groupBy("column_name", "bad_value")
+        .agg(F.count("*").alias("row_count"))
+        .select(F.lit(table_name).alias("table_name"), "column_name", "bad_value", "row_count")
     )
 
 
 def out_of_range(
-    df: DataFrame,
-    table_name: str,
-    column: str,
-    record_key: Column,
-    lo: float | None = None,
-    hi: float | None = None,
+    df: DataFrame, table_name: str, record_key: Column, bounds: dict[str, tuple[float, float | None]]
 ) -> DataFrame:
-    """Values outside inclusive bounds (null passes), one row per value."""
-    v = F.col(column)
-    bad = F.lit(False)
-    if lo is not None:
-        bad = bad | (v < lo)
-    if hi is not None:
-        bad = bad | (v > hi)
-    return df.filter(v.isNotNull() & bad).select(
-        F.lit(table_name).alias("table_name"),
-        F.lit(column).alias("column_name"),
-        record_key.cast("string").alias("record_key"),
-        v.cast("double").alias("bad_value"),
-    )
+    """Values outside each column's inclusive bounds (null passes), one row
+    per value; an upper bound of None is open."""
+
+    def outside(column: str, low: float, high: float | None) -> Column:
+        value = F.col(column)
+        return value < low if high is None else (value < low) | (value > high)
+
+    found = [
+        F.when(
+            outside(column, low, high),
+            F.struct(
+                F.lit(table_name).alias("table_name"),
+                F.lit(column).alias("column_name"),
+                record_key.cast("string").alias("record_key"),
+                F.col(column).cast("double").alias("bad_value"),
+            ),
+        )
+        for column, (low, high) in bounds.items()
+    ]
+    return findings(df, found)
 
 
 def failing_rows(df: DataFrame, predicate: Column) -> DataFrame:
@@ -101,83 +109,62 @@ def office_month_key() -> Column:
     return F.concat_ws("|", F.col("regional_office"), F.date_format("metric_month", "yyyy-MM-dd"))
 
 
-def _rule(df: DataFrame, rule: str, cond: Column, key: Column) -> DataFrame:
-    return df.filter(cond).select(F.lit(rule).alias("rule"), key.cast("string").alias("record_key"))
+def broken_rules(df: DataFrame, record_key: Column, rules: dict[str, Column]) -> DataFrame:
+    """Rows that meet a rule's violation condition, one per rule and record."""
+    return findings(
+        df,
+        [
+            F.when(broken, F.struct(F.lit(rule).alias("rule"), record_key.cast("string").alias("record_key")))
+            for rule, broken in rules.items()
+        ],
+    )
 
 
 def funnel_rule_violations(
     current: DataFrame,
     resolved: DataFrame,
-    stitched: DataFrame,
     velocity: DataFrame,
     overview: DataFrame,
     public_overview: DataFrame,
     fact: DataFrame,
 ) -> DataFrame:
     """Rows breaking the funnel's business rules, one per rule and record."""
-    opp = F.col("opportunity_id")
     stage = F.col("deal_stage")
     conf, band = F.col("match_confidence"), F.col("match_confidence_band")
     office_ratio = fact.groupBy(
         F.coalesce(F.col("regional_office"), F.lit("Unknown")).alias("regional_office")
-    ).agg(
-        F.try_divide(F.count_if(F.col("is_leakage_point")), F.count(F.lit(1))).alias("ratio")
+    ).agg(F.try_divide(F.count_if(F.col("is_leakage_point")), F.count(F.lit(1))).alias("ratio"))
+
+    def no_share(column: str) -> Column:
+        return F.col(column).isNull() | (F.col(column) < 0) | (F.col(column) > 1)
+
+    deal_rules = {
+        "close_before_engage": F.col("close_date") < F.col("engage_date"),
+        "terminal_without_close_date": stage.isin("Won", "Lost") & F.col("close_date").isNull(),
+        "value_out_of_bounds": (F.col("close_value") < 0) | (F.col("close_value") > 1_000_000),
+        "engaged_stage_without_engage_date": (stage != "Prospecting") & F.col("engage_date").isNull(),
+    }
+    band_rules = {
+        "band_inconsistent": ((band == "high") & (conf < 0.95))
+        | ((band == "medium") & ((conf < 0.85) | (conf >= 0.95)))
+        | ((band == "low") & (conf >= 0.85)),
+    }
+    lead_rules = {
+        "negative_days_to_engage": F.col("days_to_engage") < 0,
+        "negative_velocity": (F.col("lead_to_engage_days") < 0)
+        | (F.col("engage_to_close_days") < 0)
+        | (F.col("total_cycle_days") < 0),
+    }
+    return (
+        broken_rules(current, F.col("opportunity_id"), deal_rules)
+        .unionByName(broken_rules(resolved, F.col("lead_id"), band_rules))
+        .unionByName(broken_rules(velocity, F.col("lead_id"), lead_rules))
+        .unionByName(broken_rules(overview, office_month_key(), {"executive_win_rate_bounds": no_share("win_rate")}))
+        .unionByName(broken_rules(public_overview, office_month_key(), {"public_win_rate_bounds": no_share("win_rate")}))
+        .unionByName(
+            broken_rules(office_ratio, F.col("regional_office"), {"office_leakage_ratio_bounds": no_share("ratio")})
+        )
     )
-    parts = [
-        _rule(
-            current, "close_before_engage",
-            F.col("close_date") < F.col("engage_date"), opp,
-        ),
-        _rule(
-            current, "terminal_without_close_date",
-            stage.isin("Won", "Lost") & F.col("close_date").isNull(), opp,
-        ),
-        _rule(
-            current, "value_out_of_bounds",
-            (F.col("close_value") < 0) | (F.col("close_value") > 1_000_000), opp,
-        ),
-        _rule(
-            current, "engaged_stage_without_engage_date",
-            (stage != "Prospecting") & F.col("engage_date").isNull(), opp,
-        ),
-        _rule(
-            resolved, "band_inconsistent",
-            ((band == "high") & (conf < 0.95))
-            | ((band == "medium") & ((conf < 0.85) | (conf >= 0.95)))
-            | ((band == "low") & (conf >= 0.85)),
-            F.col("lead_id"),
-        ),
-        _rule(
-            stitched, "negative_days_to_engage",
-            F.col("days_to_engage") < 0, F.col("lead_id"),
-        ),
-        _rule(
-            velocity, "negative_velocity",
-            (F.col("lead_to_engage_days") < 0)
-            | (F.col("engage_to_close_days") < 0)
-            | (F.col("total_cycle_days") < 0),
-            F.col("lead_id"),
-        ),
-        _rule(
-            overview, "executive_win_rate_bounds",
-            F.col("win_rate").isNull() | (F.col("win_rate") < 0) | (F.col("win_rate") > 1),
-            office_month_key(),
-        ),
-        _rule(
-            public_overview, "public_win_rate_bounds",
-            F.col("win_rate").isNull() | (F.col("win_rate") < 0) | (F.col("win_rate") > 1),
-            office_month_key(),
-        ),
-        _rule(
-            office_ratio, "office_leakage_ratio_bounds",
-            F.col("ratio").isNull() | (F.col("ratio") < 0) | (F.col("ratio") > 1),
-            F.col("regional_office"),
-        ),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
 
 
 def default_checks() -> list[tuple[str, Column, str]]:

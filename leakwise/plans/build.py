@@ -1,8 +1,9 @@
 """The funnel build: sources to gold tables, as lazily composed DataFrames.
 
 ``FunnelBuild`` wires the operators once; every named funnel job reads the
-stage it needs from it.  Nothing is computed until an action runs, and
-Catalyst prunes the columns and stages a job does not use.
+stage it needs from it.  Only the leads and their distinct names are computed
+while a job is put together, since several stages read them; Catalyst prunes
+the columns and stages a job does not use.
 """
 
 from __future__ import annotations
@@ -147,10 +148,12 @@ class FunnelBuild:
     def fact(self) -> DataFrame:
         return marts.revenue_funnel(self.velocity)
 
-    def store_fact(self, path: str) -> None:
-        """Write the fact once, for jobs that read it several times."""
-        self.fact.write.parquet(path)
-        self.fact = self.spark.read.parquet(path)
+    def store(self, folder: str, *stages: str) -> None:
+        """Write stages once, for jobs that read them several times.  Later
+        stages are then derived from the stored ones."""
+        for stage in stages:
+            getattr(self, stage).write.parquet(f"{folder}/{stage}")
+            setattr(self, stage, self.spark.read.parquet(f"{folder}/{stage}"))
 
     @cached_property
     def overview(self) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leakwise import AS_OF
-from leakwise.operators import marts, matching, stitching
+from leakwise.operators import groups, marts, matching, stitching
 from leakwise.plans.build import FunnelBuild
 from leakwise.sources.leads import BRONZE_LEAD_COLUMNS
 
@@ -103,6 +103,12 @@ def sales_team_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return FunnelBuild(spark, data_dir).scorecard
 
 
+def corporate_group_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deals of each corporate group, subsidiaries included."""
+    b = FunnelBuild(spark, data_dir)
+    return groups.group_rollup(b.accounts, b.enriched)
+
+
 def funnel_metrics_by_office(spark: SparkSession, data_dir: str) -> DataFrame:
     """Governed funnel metrics per office."""
     return marts.funnel_metrics_by_office(FunnelBuild(spark, data_dir).fact)

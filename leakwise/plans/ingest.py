@@ -43,7 +43,7 @@ def run_lead_load(spark: SparkSession, data_dir: str, base: str) -> DataFrame:
     and return the load's audit rows."""
     raw = read_table(spark, data_dir, "lead_events")
     return bronze.ingest_lead_batch(
-        spark, raw, f"{base}/bronze_leads", f"{base}/audit", f"{base}/quarantine"
+        spark, raw, f"{base}/bronze_leads", f"{base}/audit/leads", f"{base}/quarantine"
     )
 
 
@@ -57,7 +57,7 @@ def lead_batch_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingestion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit rows of the CRM refresh and of every lead file load."""
     base = scratch_dir(spark, "ingestion")
-    crm = run_crm_refresh(spark, data_dir, f"{base}/bronze", f"{base}/audit")
+    crm = run_crm_refresh(spark, data_dir, f"{base}/bronze", f"{base}/audit/crm")
     crm = crm.select(
         "source_name", F.col("source_name").alias("details"), "row_count", "status", "loaded_at"
     )
@@ -108,7 +108,7 @@ def run_daily_build(spark: SparkSession, data_dir: str, base: str) -> DataFrame:
     overview.write.mode("overwrite").parquet(f"{base}/gold/executive_overview")
     published = spark.read.parquet(f"{base}/gold/executive_overview")
     violations = quality.funnel_rule_violations(
-        b.current, b.resolved, b.stitched, b.velocity, published,
+        b.current, b.resolved, b.velocity, published,
         marts.public_sector_overview(fact), fact,
     )
     violations.write.mode("overwrite").parquet(f"{base}/quality/funnel_rule_violations")

@@ -25,11 +25,19 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
+def stored_build(spark: SparkSession, data_dir: str) -> FunnelBuild:
+    """A funnel whose resolved leads and stage times are written once, so that
+    the checks of all tables read them instead of building them again."""
+    build = FunnelBuild(spark, data_dir)
+    build.store(scratch_dir(spark, "data-tests"), "resolved", "velocity")
+    return build
+
+
 def not_null_violations(
     spark: SparkSession, data_dir: str, build: FunnelBuild | None = None
 ) -> DataFrame:
     """Null counts of required columns across the funnel tables."""
-    b = build or FunnelBuild(spark, data_dir)
+    b = build or stored_build(spark, data_dir)
     history = build_opportunity_history(spark, data_dir, scratch_dir(spark, "not-null-history"))
     return _union(
         [
@@ -57,7 +65,7 @@ def duplicate_key_violations(
     spark: SparkSession, data_dir: str, build: FunnelBuild | None = None
 ) -> DataFrame:
     """Repeated keys where a table's grain requires them unique."""
-    b = build or FunnelBuild(spark, data_dir)
+    b = build or stored_build(spark, data_dir)
     current_raw = (
         b.opportunities.join(
             b.opportunities.agg(F.max("extract_date").alias("_m")),
@@ -81,19 +89,20 @@ def accepted_value_violations(
     spark: SparkSession, data_dir: str, build: FunnelBuild | None = None
 ) -> DataFrame:
     """Values outside the controlled vocabularies."""
-    b = build or FunnelBuild(spark, data_dir)
-    events = stitching.stage_events(b.stitched)
+    b = build or stored_build(spark, data_dir)
+    matches = {
+        "match_type": quality.MATCH_TYPES,
+        "match_strategy": quality.MATCH_STRATEGIES,
+        "match_confidence_band": quality.CONFIDENCE_BANDS,
+    }
+    reasons = {"leakage_reason": marts.LEAKAGE_REASONS, "stage_age_bucket": marts.STAGE_AGE_BUCKETS}
+    events = stitching.stage_events(b.velocity)
     return _union(
         [
-            quality.unaccepted_values(b.current, "staged_opportunities", "deal_stage", quality.DEAL_STAGES),
-            quality.unaccepted_values(b.resolved, "lead_account_resolution", "match_type", quality.MATCH_TYPES),
-            quality.unaccepted_values(b.resolved, "lead_account_resolution", "match_strategy", quality.MATCH_STRATEGIES),
-            quality.unaccepted_values(
-                b.resolved, "lead_account_resolution", "match_confidence_band", quality.CONFIDENCE_BANDS
-            ),
-            quality.unaccepted_values(events, "funnel_stage_events", "stage_event", quality.STAGE_EVENTS),
-            quality.unaccepted_values(b.fact, "revenue_funnel_fact", "leakage_reason", marts.LEAKAGE_REASONS),
-            quality.unaccepted_values(b.fact, "revenue_funnel_fact", "stage_age_bucket", marts.STAGE_AGE_BUCKETS),
+            quality.unaccepted_values(b.current, "staged_opportunities", {"deal_stage": quality.DEAL_STAGES}),
+            quality.unaccepted_values(b.resolved, "lead_account_resolution", matches),
+            quality.unaccepted_values(events, "funnel_stage_events", {"stage_event": quality.STAGE_EVENTS}),
+            quality.unaccepted_values(b.fact, "revenue_funnel_fact", reasons),
         ]
     )
 
@@ -102,35 +111,31 @@ def range_violations(
     spark: SparkSession, data_dir: str, build: FunnelBuild | None = None
 ) -> DataFrame:
     """Numeric values outside their inclusive bounds."""
-    b = build or FunnelBuild(spark, data_dir)
-    parts = [
-        quality.out_of_range(
-            b.current, "staged_opportunities", "close_value", F.col("opportunity_id"), 0, 1_000_000
-        ),
-        quality.out_of_range(
-            b.resolved, "lead_account_resolution", "match_confidence", F.col("lead_id"), 0, 1
-        ),
-    ]
-    for name, ov in [("executive_overview", b.overview), ("public_sector_overview", b.public_overview)]:
-        key = quality.office_month_key()
-        parts += [
-            quality.out_of_range(ov, name, "win_rate", key, 0, 1),
-            quality.out_of_range(ov, name, "leakage_ratio", key, 0, 1),
-        ]
-        parts += [
-            quality.out_of_range(ov, name, c, key, 0, None)
-            for c in ["total_opportunities", "won_opportunities", "lost_opportunities", "leakage_points"]
+    b = build or stored_build(spark, data_dir)
+    office_month = quality.office_month_key()
+    counts = ["total_opportunities", "won_opportunities", "lost_opportunities", "leakage_points"]
+    kpis = {"win_rate": (0, 1), "leakage_ratio": (0, 1)} | dict.fromkeys(counts, (0, None))
+    return _union(
+        [
+            quality.out_of_range(
+                b.current, "staged_opportunities", F.col("opportunity_id"), {"close_value": (0, 1_000_000)}
+            ),
+            quality.out_of_range(
+                b.resolved, "lead_account_resolution", F.col("lead_id"), {"match_confidence": (0, 1)}
+            ),
+            quality.out_of_range(b.overview, "executive_overview", office_month, kpis),
+            quality.out_of_range(b.public_overview, "public_sector_overview", office_month, kpis),
         ]
-    return _union(parts)
+    )
 
 
 def funnel_rule_violations(
     spark: SparkSession, data_dir: str, build: FunnelBuild | None = None
 ) -> DataFrame:
     """Rows breaking the funnel's business rules."""
-    b = build or FunnelBuild(spark, data_dir)
+    b = build or stored_build(spark, data_dir)
     return quality.funnel_rule_violations(
-        b.current, b.resolved, b.stitched, b.velocity, b.overview, b.public_overview, b.fact
+        b.current, b.resolved, b.velocity, b.overview, b.public_overview, b.fact
     )
 
 
@@ -175,8 +180,7 @@ def run_stop_gate(spark: SparkSession, data_dir: str, report_dir: str) -> tuple[
     The data tests share one build, so leads and fact are prepared once.  A gate that
     fails doesn't keep the others from running.
     """
-    build = FunnelBuild(spark, data_dir)
-    build.store_fact(f"{scratch_dir(spark, 'stop-gate')}/fact")
+    build = stored_build(spark, data_dir)
 
     def failures(found: DataFrame, failed: Column) -> int:
         return found.filter(failed).count()

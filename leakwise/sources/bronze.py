@@ -18,10 +18,11 @@ from leakwise.functions.text import sha256_normalized
 from leakwise.sources.leads import (
     BRONZE_LEAD_COLUMNS,
     append_new_leads,
+    created_days,
     quarantined_leads,
     sanitize_leads,
 )
-from leakwise.sources.tables import remove_written
+from leakwise.sources.tables import list_folders_in_groups, remove_written
 
 AUDIT_SCHEMA = T.StructType(
     [
@@ -33,6 +34,17 @@ AUDIT_SCHEMA = T.StructType(
     ]
 )
 
+#: The stored lead table; ``load_id`` names the load that added a row.
+BRONZE_LEADS = T.StructType(
+    [T.StructField(c, T.TimestampType() if c.endswith("_at") else T.StringType()) for c in BRONZE_LEAD_COLUMNS]
+    + [
+        T.StructField("landed_file", T.StringType()),
+        T.StructField("load_id", T.StringType()),
+        T.StructField("created_date", T.DateType()),
+    ]
+)
+
+
 def read_crm_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A headed CSV export read with its declared schema (CRLF endings are
     handled by the reader)."""
@@ -68,8 +80,9 @@ def crm_full_refresh(
 
 def read_bronze_leads(spark: SparkSession, bronze_path: str) -> DataFrame | None:
     """The bronze lead table, or None before the first load."""
+    list_folders_in_groups(spark)
     try:
-        return spark.read.parquet(bronze_path)
+        return spark.read.schema(BRONZE_LEADS).parquet(bronze_path)
     except AnalysisException:
         return None
 
@@ -81,41 +94,50 @@ def ingest_lead_batch(
     audit_path: str,
     quarantine_path: str,
     source_name: str = "marketing_leads",
+    load_id: str | None = None,
 ) -> DataFrame:
     """Insert-only load of raw lead events (with ``landed_file``).
 
     Invalid rows go to the quarantine with their e-mail hashed; valid rows
     are hashed, reduced to the first row per load key in landing order and
     appended when their key is new.  The bronze table is partitioned by
-    created date, so the anti-join against it reads only the batch's dates.
-    One audit row per landed file records the rows it added.  Returns the
-    audit rows of this load.
+    created date, so only the batch's dates are read and written.  One audit
+    row per landed file records the rows it added.  Returns the audit rows of
+    this load.
+
+    A load that died may run again under its ``load_id``: rows that it had
+    stored are not added twice, its quarantine and audit are replaced, and the
+    audit counts what both attempts stored.
     """
-    existing = read_bronze_leads(spark, bronze_path)
+    load_id = load_id or uuid.uuid4().hex
     batch = sanitize_leads(raw, keep_file=True)
-    # Materialised once in the shared checkpoint folder: the appended rows
-    # and their audit must come from the same evaluation.
-    new_rows = append_new_leads(batch, existing).checkpoint()
-    quarantined_leads(raw).write.mode("append").parquet(quarantine_path)
-    files = raw.select("landed_file").distinct()
-    added = new_rows.groupBy("landed_file").agg(F.count(F.lit(1)).alias("_n"))
-    audit = files.join(added, "landed_file", "left").select(
+    days = created_days(batch)
+    quarantined_leads(raw).write.mode("overwrite").parquet(f"{quarantine_path}/load={load_id}")
+    new_rows = append_new_leads(batch, read_bronze_leads(spark, bronze_path), days)
+    # Few files a date: small dates share a task, and a large one is split.
+    new_rows.select(*BRONZE_LEADS.names[:-2], F.lit(load_id).alias("load_id"), "created_date").hint(
+        "rebalance", "created_date"
+    ).write.mode("append").partitionBy("created_date").parquet(bronze_path)
+    added = (
+        read_bronze_leads(spark, bronze_path)
+        .filter(F.col("created_date").isin(days) & (F.col("load_id") == load_id))
+        .groupBy("landed_file")
+        .agg(F.count("*").alias("row_count"))
+    )
+    audit = raw.select("landed_file").distinct().join(added, "landed_file", "left").select(
         F.lit(source_name).alias("source_name"),
         F.col("landed_file").alias("details"),
-        F.coalesce("_n", F.lit(0)).cast("bigint").alias("row_count"),
+        F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"),
         F.lit("success").alias("status"),
         F.current_timestamp().alias("loaded_at"),
-    ).checkpoint()
-    new_rows.select(*BRONZE_LEAD_COLUMNS, "landed_file", "created_date").write.mode(
-        "append"
-    ).partitionBy("created_date").parquet(bronze_path)
-    audit.write.mode("append").parquet(audit_path)
-    return audit
+    )
+    audit.write.mode("overwrite").parquet(f"{audit_path}/load={load_id}")
+    return spark.read.schema(AUDIT_SCHEMA).parquet(f"{audit_path}/load={load_id}")
 
 
 def bronze_lead_table(spark: SparkSession, bronze_path: str) -> DataFrame:
     """The published bronze lead columns."""
-    return spark.read.parquet(bronze_path).select(*BRONZE_LEAD_COLUMNS)
+    return spark.read.schema(BRONZE_LEADS).parquet(bronze_path).select(*BRONZE_LEAD_COLUMNS)
 
 
 def pseudonymize_teams(teams: DataFrame) -> DataFrame:

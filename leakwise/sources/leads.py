@@ -164,20 +164,24 @@ def funnel_leads(bronze: DataFrame) -> DataFrame:
     return _first_of_each(bronze, ["lead_id"], order)
 
 
-def append_new_leads(batch: DataFrame, existing: DataFrame | None) -> DataFrame:
+def created_days(batch: DataFrame) -> list:
+    """The days on which a batch's leads were created, one entry for each."""
+    return [r[0] for r in batch.select(F.to_date("created_at")).distinct().collect()]
+
+
+def append_new_leads(batch: DataFrame, existing: DataFrame | None, days: list | None = None) -> DataFrame:
     """Rows of a sanitized batch (with ``landed_file``) whose load key is not
     in ``existing`` yet, first per key in landing order.
 
     Of a bronze table partitioned by ``created_date`` only the folders of the
-    batch's own dates are read.
+    batch's own dates (``days``) are read.
     """
     firsts = first_per_load_key(batch).withColumn(
         "created_date", F.to_date("created_at")
     )
     if existing is None:
         return firsts
-    # At most one entry for each calendar day.
-    days = [r[0] for r in batch.select(F.to_date("created_at")).distinct().collect()]
+    days = created_days(batch) if days is None else days
     keys = existing.filter(F.col("created_date").isin(days)).select(
         F.col("created_date"),
         F.col("lead_id").alias("_lid"),

@@ -53,20 +53,25 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/leakwise/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def list_folders_in_groups(spark: SparkSession) -> None:
+    """Let each listing task of this session look into many folders.
+
+    By default Spark starts one task for each folder.  Tables with a folder a
+    day or an hour then take longer to list than to read.
+    """
+    tasks = 4 * spark.sparkContext.defaultParallelism
+    spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks)
+
+
 def remove_written(spark: SparkSession, path: str) -> None:
     """Delete a folder that the calling job has written in this run."""
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
 
 
-def local_dir(path: str) -> str:
-    """Strip a ``file:`` scheme so Python can reach a local folder."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 __all__ = [
     "checkpoint_root",
-    "local_dir",
+    "list_folders_in_groups",
     "read_table",
     "remove_written",
     "scratch_dir",

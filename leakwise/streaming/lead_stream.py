@@ -1,11 +1,15 @@
 """Continuous, restartable ingest of landed lead files.
 
-A file-source stream picks up newly landed JSON Lines files in landing
-order; each micro-batch runs the same insert-only load as the batch job.
-Progress lives in the stream's checkpoint, so a restarted stream skips the
-files it has committed.  A micro-batch that is replayed after a failure
-adds nothing, because the load only inserts keys the bronze table lacks.
-There is no watermark: late rows of any age are accepted.
+A file-source stream picks up newly landed JSON Lines files; each micro-batch
+runs the same insert-only load as the batch job.  Progress lives in the
+stream's checkpoint, so a restarted stream skips the files it has committed.
+A micro-batch that is replayed after a failure adds nothing twice and replaces
+its own audit and quarantine.  There is no watermark: late rows of any age are
+accepted.
+
+Of rows with one load key the first landed wins.  A micro-batch therefore takes
+all files that wait and orders their rows by file name, which doesn't depend on
+the file times of the store.
 """
 
 from __future__ import annotations
@@ -16,27 +20,20 @@ from pyspark.sql import types as T
 
 from leakwise.sources.bronze import ingest_lead_batch
 from leakwise.sources.schemas import LANDED_LEAD
+from leakwise.sources.tables import list_folders_in_groups
 
 
-def landed_lead_stream(
-    spark: SparkSession, landing_dir: str, files_per_batch: int = 500, partitioned_by_file: bool = False
-) -> DataFrame:
+def landed_lead_stream(spark: SparkSession, landing_dir: str, folder_per_file: bool = False) -> DataFrame:
     """Stream of landed lead events with their ``landed_file``.
 
-    With ``partitioned_by_file`` every row carries its ``landed_file``
-    name (files may be grouped in landing-day folders); otherwise the file
-    path is the landed file.
+    That is the path of the file, or with ``folder_per_file`` the name in its
+    folder's ``landed_file=``.
     """
     schema = LANDED_LEAD
-    if partitioned_by_file:
+    if folder_per_file:
         schema = T.StructType([*LANDED_LEAD.fields, T.StructField("landed_file", T.StringType())])
-    stream = (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("latestFirst", False)
-        .json(landing_dir)
-    )
-    if not partitioned_by_file:
+    stream = spark.readStream.schema(schema).json(landing_dir)
+    if not folder_per_file:
         stream = stream.withColumn("landed_file", F.col("_metadata.file_path"))
     return stream
 
@@ -48,28 +45,29 @@ def start_lead_ingest(
     checkpoint_path: str,
     audit_path: str,
     quarantine_path: str,
-    files_per_batch: int = 500,
-    partitioned_by_file: bool = False,
+    folder_per_file: bool = False,
     available_now: bool = True,
 ):
     """Start the ingest stream; returns the StreamingQuery.
 
-    ``available_now`` processes everything landed so far in several
-    micro-batches and stops; otherwise the stream keeps polling.
+    ``available_now`` processes everything landed so far and stops; otherwise
+    the stream keeps polling.
     """
-    stream = landed_lead_stream(spark, landing_dir, files_per_batch, partitioned_by_file)
+    list_folders_in_groups(spark)
+    stream = landed_lead_stream(spark, landing_dir, folder_per_file)
 
     def load(batch: DataFrame, batch_id: int) -> None:
+        load_id = f"stream-{batch_id}"
         per_file = ingest_lead_batch(
-            spark, batch, bronze_path, f"{audit_path}/files", quarantine_path
+            spark, batch, bronze_path, f"{audit_path}/files", quarantine_path, load_id=load_id
         )
-        per_file.agg(F.coalesce(F.sum("row_count"), F.lit(0)).cast("bigint").alias("row_count")).select(
+        per_file.agg(F.coalesce(F.sum("row_count"), F.lit(0)).alias("row_count")).select(
             F.lit("marketing_leads_stream").alias("source_name"),
             F.lit(f"micro-batch {batch_id}").alias("details"),
             "row_count",
             F.lit("success").alias("status"),
             F.current_timestamp().alias("loaded_at"),
-        ).write.mode("append").parquet(f"{audit_path}/batches")
+        ).write.mode("overwrite").parquet(f"{audit_path}/batches/load={load_id}")
 
     writer = stream.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
