@@ -3,7 +3,8 @@
 All matching runs on *distinct normalised names*, not on leads: the name
 table is far smaller than the lead table, and the hot account (whose name
 a tenth of all leads carry) collapses to a handful of rows before any
-shuffle.  Results are joined back to the leads at the end.
+shuffle.  Results are joined back to the leads at the end, with the leads of
+frequent names split into slices.
 
 Fuzzy candidates need equal first characters and one name inside the other.
 Instead of comparing every lead name with every account name, each name
@@ -38,6 +39,10 @@ MATCH_RULES = [
 ]
 
 
+#: Slices into which the leads of one name are split at most.
+MOST_SLICES = 1000
+
+
 def confidence_band(conf: Column) -> Column:
     """high at >= 0.95, medium at >= 0.85, otherwise low."""
     return (
@@ -51,6 +56,35 @@ def lead_name_keys(leads: DataFrame) -> DataFrame:
     return leads.withColumn("L", F.when(n != "", n))
 
 
+def count_names(keyed: DataFrame) -> DataFrame:
+    """Each name ``L`` of the leads with its number of leads, the null name
+    included.  Several steps read this table, which is far smaller than the
+    leads, so it is materialised in the shared checkpoint folder."""
+    checkpoint_root(keyed.sparkSession)
+    return keyed.groupBy("L").agg(F.count("*").alias("n_leads")).checkpoint()
+
+
+def join_names(keyed: DataFrame, names: DataFrame, counts: DataFrame, how: str = "inner") -> DataFrame:
+    """Join leads with rows of ``names`` on ``L``, however many share a name.
+
+    A name that more than a thousandth of the leads carry is cut into slices of
+    at most a thousandth each.  Fewer than a thousand names can be that
+    frequent, so their list is broadcast.  Leads without a name match nothing
+    and are spread alike.
+    """
+    total = counts.agg(F.sum("n_leads")).scalar()
+    slices = F.ceil(F.col("n_leads") * MOST_SLICES / total)
+    frequent = F.broadcast(
+        counts.filter(F.col("L").isNotNull() & (F.col("n_leads") * MOST_SLICES > total)).select(
+            "L", slices.cast("int").alias("_slices")
+        )
+    )
+    n_slices = F.when(F.col("L").isNull(), MOST_SLICES).otherwise(F.coalesce("_slices", F.lit(1)))
+    leads = keyed.join(frequent, "L", "left").withColumn("_slice", F.pmod(F.hash("lead_id"), n_slices))
+    copies = names.join(frequent, "L", "left").withColumn("_slice", F.explode(F.sequence(F.lit(0), n_slices - 1)))
+    return leads.drop("_slices").join(copies.drop("_slices"), ["L", "_slice"], how).drop("_slice")
+
+
 def account_names(accounts: DataFrame) -> DataFrame:
     """Distinct (account, normalised name ``A``) with a non-empty ``A``."""
     n = norm_name(F.col("account"))
@@ -142,15 +176,11 @@ def score_pairs(pairs: DataFrame) -> DataFrame:
     )
 
 
-def name_candidates(leads: DataFrame, accounts: DataFrame) -> DataFrame:
+def name_candidates(counts: DataFrame, accounts: DataFrame) -> DataFrame:
     """Scored name-level candidates (L, account, A, type, confidence) for the
-    distinct lead names of ``leads`` (which carry ``L``)."""
+    lead names of ``counts``."""
     anames = account_names(accounts)
-    # The distinct lead names feed three branches of the pair search; they
-    # are materialised once in the shared checkpoint folder (far smaller
-    # than the leads) instead of being recomputed per branch.
-    checkpoint_root(leads.sparkSession)
-    lnames = leads.select("L").filter(F.col("L").isNotNull()).distinct().checkpoint()
+    lnames = counts.select("L").filter(F.col("L").isNotNull())
     scored = score_pairs(name_pairs(lnames, anames.select("A").distinct()))
     return scored.join(anames, "A").select(
         "L", "account", "A", "match_type", "match_confidence"
@@ -187,8 +217,8 @@ def exact_matches(leads: DataFrame, accounts: DataFrame) -> DataFrame:
     """Every (lead, account) with equal normalised names; an unmatched lead
     gives one row with a null account, type unmatched, confidence 0."""
     keyed = lead_name_keys(leads).select("lead_id", "L")
-    anames = account_names(accounts)
-    hits = keyed.join(anames, keyed["L"] == anames["A"], "left")
+    anames = account_names(accounts).withColumnRenamed("A", "L")
+    hits = join_names(keyed, anames, count_names(keyed), "left")
     return hits.select(
         "lead_id",
         F.col("account"),
@@ -200,8 +230,8 @@ def exact_matches(leads: DataFrame, accounts: DataFrame) -> DataFrame:
 def fuzzy_candidates(leads: DataFrame, accounts: DataFrame) -> DataFrame:
     """Every qualifying (lead, account) pair with its type and confidence."""
     keyed = lead_name_keys(leads).select("lead_id", "L")
-    cands = name_candidates(keyed, accounts)
-    return keyed.join(cands, "L").select(
+    counts = count_names(keyed)
+    return join_names(keyed, name_candidates(counts, accounts), counts).select(
         "lead_id", "account", "match_type", "match_confidence"
     )
 
@@ -209,8 +239,8 @@ def fuzzy_candidates(leads: DataFrame, accounts: DataFrame) -> DataFrame:
 def best_fuzzy(leads: DataFrame, accounts: DataFrame) -> DataFrame:
     """One best fuzzy candidate per lead that has any."""
     keyed = lead_name_keys(leads).select("lead_id", "L")
-    best = best_per_name(name_candidates(keyed, accounts))
-    return keyed.join(best, "L").select(
+    counts = count_names(keyed)
+    return join_names(keyed, best_per_name(name_candidates(counts, accounts)), counts).select(
         "lead_id", "account", "match_type", "match_confidence"
     )
 
@@ -226,14 +256,15 @@ def resolve_leads(leads: DataFrame, accounts: DataFrame) -> DataFrame:
     sector and office_location come from the chosen account.
     """
     keyed = lead_name_keys(leads)
-    best = best_per_name(name_candidates(keyed, accounts))
+    counts = count_names(keyed)
+    best = best_per_name(name_candidates(counts, accounts))
     acct_attrs = accounts.select(
         "account",
         F.lower(F.trim(F.col("sector"))).alias("sector"),
         F.col("office_location"),
     )
     best = best.join(one_per_key(acct_attrs, "account"), "account", "left")
-    joined = keyed.join(best, "L", "left")
+    joined = join_names(keyed, best, counts, "left")
     matched = F.col("account").isNotNull()
     strategy = (
         F.when(~matched, UNMATCHED)

@@ -58,6 +58,7 @@ def start_lead_ingest(
 
     def load(batch: DataFrame, batch_id: int) -> None:
         load_id = f"stream-{batch_id}"
+        batch.persist()  # several steps of the load read it
         per_file = ingest_lead_batch(
             spark, batch, bronze_path, f"{audit_path}/files", quarantine_path, load_id=load_id
         )
@@ -68,6 +69,7 @@ def start_lead_ingest(
             F.lit("success").alias("status"),
             F.current_timestamp().alias("loaded_at"),
         ).write.mode("overwrite").parquet(f"{audit_path}/batches/load={load_id}")
+        batch.unpersist()
 
     writer = stream.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
