@@ -43,7 +43,10 @@ _LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 el
 #: 32 character classes: 0 for gaps, letters, then bytes outside ASCII by range.
 _CLASS = np.array([b - 96 if 97 <= b <= 122 else 27 + (b - 128) // 32 if b >= 128 else 0 for b in range(256)], np.int64)
 _SWAPPED = re.compile(rb"[0-9@$!|+][a-z]|([a-z])\1\1")
-_SPACED = re.compile(rb"(?<![^\s])[a-z0-9@$!|](?:[ ._*-][a-z0-9@$!|]){3,}(?![^\s.,;:?!])")
+#: Three or more single characters with gaps between them.
+_SPACED = re.compile(rb"(?<![a-z0-9\x80-\xff])[a-z0-9@$!|+](?:[\s._*/-]+[a-z0-9@$!|+]){2,}(?![a-z0-9\x80-\xff])")
+#: A run of one character, also across gaps, or a gap.
+_RUN = re.compile(r"([^\W_]|[@$!|+])(?:\1|((?:[^\w@$!|+]|_)+)\1)*|(?:[^\w@$!|+]|_)+")
 _GAP = re.compile(rb"\s")
 
 
@@ -89,33 +92,59 @@ def character_model(counts: np.ndarray) -> np.ndarray:
     return np.log(p).reshape(-1).astype(np.float32)
 
 
+@lru_cache(maxsize=10_000)
+def _readings(char: str, length: int, parted: bool) -> list[tuple[str, list[int], float]]:
+    """What a run of one character may stand for: text, classes and cost.
+
+    ``parted`` runs have gaps between their characters; an empty ``char`` is
+    a gap of its own.  A length of 4 stands for all longer ones.
+    """
+    one = [(char, 0.0)] if char.isalpha() else []
+    one += [(c, SWAP) for c in LEET.get(char, "")]
+    if not one:
+        found = [("", 0.0), (" ", 0.0)]
+    elif length == 1:
+        found = one
+    else:
+        found = [(c, cost + NOISE) for c, cost in one] if length > 2 else []
+        stretched = NOISE if length > 2 else 0.0
+        gaps = ("", " ") if parted else ("",)
+        found += [(c + gap + d, p + q + stretched) for c, p in one for d, q in one for gap in gaps]
+        if parted and length > 2:
+            longer = NOISE if length > 3 else 0.0
+            found += [(text, cost + longer) for c, cost in one for text in (f"{c}{c} {c}", f"{c} {c}{c}")]
+    return [(text, _CLASS[list(text.encode())].tolist() if text else [], cost) for text, cost in found]
+
+
 def decode(piece: str, model: np.ndarray) -> str:
-    """The likeliest plain spelling of a disguised piece of text."""
-    lattice: list[list[tuple[str, float]]] = []
-    for run in re.finditer(r"(.)\1*", piece):
-        char, length = run[1], len(run[0])
-        plain = [(char, 0.0)] if char.isalpha() else []
-        readings = plain + [(c, SWAP) for c in LEET.get(char, "")]
-        if not readings:
-            lattice.append([("", NOISE if length > 1 else 0.0)])
-        elif length > 2:
-            lattice.append([(c * k, cost + NOISE) for c, cost in readings for k in (1, 2)])
-        else:
-            lattice.extend([readings] * length)
-    best: dict[int, tuple[float, str]] = {0: (0.0, "")}
-    for readings in [*lattice, [(" ", 0.0)]]:
-        following: dict[int, tuple[float, str]] = {}
-        for context, (score, text) in best.items():
-            for chars, cost in readings:
+    """The likeliest plain spelling of a disguised piece of text.
+
+    Every gap stands for nothing or for the end of a word.  Time grows with
+    the length of the piece.
+    """
+    likely = memoryview(model)
+    lattice = [
+        _readings(run[1] or "", min(4, run[0].count(run[1] or run[0])), bool(run[2])) for run in _RUN.finditer(piece)
+    ]
+    # The best way to each context of three characters, linked backwards.
+    best: dict[int, tuple[float, tuple | None]] = {0: (0.0, None)}
+    for readings in [*lattice, [(" ", [0], 0.0)]]:
+        following: dict[int, tuple[float, tuple | None]] = {}
+        for context, (score, way) in best.items():
+            for text, classes, cost in readings:
                 state, value = context, score + cost
-                for byte in chars.encode():
-                    run = (state << 5) | int(_CLASS[byte])
-                    value += float(model[run])
+                for kind in classes:
+                    run = (state << 5) | kind
+                    value += likely[run]
                     state = run & 0x7FFF
                 if state not in following or value > following[state][0]:
-                    following[state] = (value, text + chars)
+                    following[state] = (value, (way, text))
         best = following
-    return max(best.values())[1].strip()
+    way, texts = max(best.values(), key=lambda found: found[0])[1], []
+    while way:
+        way, text = way
+        texts.append(text)
+    return "".join(reversed(texts)).strip()
 
 
 def restored_words(text: bytes | None, reading) -> set[bytes]:
@@ -137,7 +166,7 @@ def restored_words(text: bytes | None, reading) -> set[bytes]:
         if end - start <= 40:
             words.update(reading(low[start:end].strip(b".,;:?!*%&#\"'()")).split())
     for found in _SPACED.finditer(low):
-        words.update(reading(re.sub(rb"[ ._*-]", b"", found[0])).split())
+        words.update(reading(found[0]).split())
     return words
 
 

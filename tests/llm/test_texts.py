@@ -82,6 +82,23 @@ def test_disguised_words_are_restored_and_scored(spark):
     assert min(got[300:303]) >= 0.3 > max(got[303:])
 
 
+def restored(text: str) -> set[str]:
+    """Words found in a text, by a character model of a few invented sentences."""
+    plain = "you are a stupid man. what an idiot he is. such a moron. people hate him and all of them kill it. this ass is a nazi. good letter. hello there. "
+    kinds = tox._CLASS[np.frombuffer(b"   " + plain.encode() * 9, np.uint8)]
+    runs = (kinds[:-3] << 15) | (kinds[1:-2] << 10) | (kinds[2:-1] << 5) | kinds[3:]
+    reading = tox._reader(tox.character_model(np.bincount(runs, minlength=32**4).astype(float)))
+    return {w.decode() for w in tox.restored_words(text.encode(), reading)}
+
+
+def test_gaps_between_letters_may_end_words():
+    # Invented insults in disguised spelling.
+    assert "stupid" in restored("he is a s t u p i d man")
+    assert {"you", "idiot"} <= restored("so y o u i d i o t, go")
+    assert "ass" in restored("an (a s s) here")
+    assert "idiot" in restored("i d i o o o o t")
+
+
 def test_pages_follow_their_host(spark):
     # Invented pages of one layout; the last has more text in its comments.
     body = (
