@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -42,7 +42,9 @@ _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 #: 32 character classes: 0 for gaps, letters, then bytes outside ASCII by range.
 _CLASS = np.array([b - 96 if 97 <= b <= 122 else 27 + (b - 128) // 32 if b >= 128 else 0 for b in range(256)], np.int64)
-_SWAPPED = re.compile(rb"[0-9@$!|+][a-z]|([a-z])\1\1")
+_SWAPPED = re.compile(rb"[0-9@$!|+][a-z]|[a-z][0-9@$!|+]|([a-z])\1\1")
+_DOUBLED = re.compile(rb"([a-z]|[\xc0-\xff][\x80-\xbf]+)\1")
+_REPEATED = re.compile(r"(.)\1+")
 #: Three or more single characters with gaps between them.
 _SPACED = re.compile(rb"(?<![a-z0-9\x80-\xff])[a-z0-9@$!|+](?:[\s._*/-]+[a-z0-9@$!|+]){2,}(?![a-z0-9\x80-\xff])")
 #: A run of one character, also across gaps, or a gap.
@@ -93,11 +95,12 @@ def character_model(counts: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(maxsize=10_000)
-def _readings(char: str, length: int, parted: bool) -> list[tuple[str, list[int], float]]:
+def _readings(char: str, length: int, parted: bool, doubled: bool) -> list[tuple[str, list[int], float]]:
     """What a run of one character may stand for: text, classes and cost.
 
     ``parted`` runs have gaps between their characters; an empty ``char`` is
-    a gap of its own.  A length of 4 stands for all longer ones.
+    a gap of its own.  A length of 4 stands for all longer ones.  With
+    ``doubled``, two equal characters may stand for one.
     """
     one = [(char, 0.0)] if char.isalpha() else []
     one += [(c, SWAP) for c in LEET.get(char, "")]
@@ -106,25 +109,29 @@ def _readings(char: str, length: int, parted: bool) -> list[tuple[str, list[int]
     elif length == 1:
         found = one
     else:
-        found = [(c, cost + NOISE) for c, cost in one] if length > 2 else []
+        found = [(c, cost + NOISE) for c, cost in one] if length > 2 or doubled else []
         stretched = NOISE if length > 2 else 0.0
         gaps = ("", " ") if parted else ("",)
         found += [(c + gap + d, p + q + stretched) for c, p in one for d, q in one for gap in gaps]
         if parted and length > 2:
             longer = NOISE if length > 3 else 0.0
             found += [(text, cost + longer) for c, cost in one for text in (f"{c}{c} {c}", f"{c} {c}{c}")]
+    if char == "!":
+        found = [*found, (" ", 0.0)]
     return [(text, _CLASS[list(text.encode())].tolist() if text else [], cost) for text, cost in found]
 
 
-def decode(piece: str, model: np.ndarray) -> str:
+def decode(piece: str, model: np.ndarray, doubled: bool = False) -> str:
     """The likeliest plain spelling of a disguised piece of text.
 
-    Every gap stands for nothing or for the end of a word.  Time grows with
-    the length of the piece.
+    Every gap stands for nothing or for the end of a word, and with
+    ``doubled`` two equal letters may stand for one.  Time grows with the
+    length of the piece.
     """
     likely = memoryview(model)
     lattice = [
-        _readings(run[1] or "", min(4, run[0].count(run[1] or run[0])), bool(run[2])) for run in _RUN.finditer(piece)
+        _readings(run[1] or "", min(4, run[0].count(run[1] or run[0])), bool(run[2]), doubled)
+        for run in _RUN.finditer(piece)
     ]
     # The best way to each context of three characters, linked backwards.
     best: dict[int, tuple[float, tuple | None]] = {0: (0.0, None)}
@@ -150,7 +157,8 @@ def decode(piece: str, model: np.ndarray) -> str:
 def restored_words(text: bytes | None, reading) -> set[bytes]:
     """Distinct lower-case words of a text, disguised ones also restored.
 
-    ``reading`` gives the plain spelling of a suspicious piece.
+    ``reading`` gives the plain spelling of a suspicious piece.  Words with
+    doubled letters are often right as they are, so both spellings count.
     """
     if not text:
         return set()
@@ -164,16 +172,28 @@ def restored_words(text: bytes | None, reading) -> set[bytes]:
         stop = _GAP.search(low, found.end())
         end = stop.start() if stop else len(low)
         if end - start <= 40:
-            words.update(reading(low[start:end].strip(b".,;:?!*%&#\"'()")).split())
+            words.update(reading(low[start:end].strip(b".,;:?*%&#\"'()")).split())
     for found in _SPACED.finditer(low):
         words.update(reading(found[0]).split())
+    for word in [w for w in words if _DOUBLED.search(w)]:
+        words.update(reading(word, True).split())
     return words
 
 
-def _reader(model: np.ndarray):
+def _reader(model: np.ndarray, features: Iterable[bytes] | None = None):
+    """Cached plain spellings; with ``features``, words with doubled letters
+    are only read if they may begin like one of these."""
+    heads = {_REPEATED.sub(r"\1", f.rstrip(b"$").decode("utf-8", "ignore"))[:4] for f in features or ()}
+
     @lru_cache(maxsize=100_000)
-    def reading(piece: bytes) -> bytes:
-        return decode(piece.decode("utf-8", "ignore"), model).encode()
+    def reading(piece: bytes, doubled: bool = False) -> bytes:
+        text = piece.decode("utf-8", "ignore")
+        if doubled and features is not None and text.isalpha():
+            # All readings of a word are the same without repeated letters.
+            once = _REPEATED.sub(r"\1", text)
+            if not any(once[:n] in heads for n in range(1, 5)):
+                return b""
+        return decode(text, model, doubled).encode()
 
     return reading
 
@@ -259,7 +279,8 @@ def fit_toxicity(
     wanted = spark.sparkContext.broadcast({f: i for i, f in enumerate(candidates)})
 
     def incidence(texts: pa.Array) -> pa.Array:
-        reading, ids = _reader(shared.value), wanted.value
+        ids = wanted.value
+        reading = _reader(shared.value, ids)
         return pa.array(
             [
                 np.array(sorted({ids[f] for w in restored_words(t, reading) for f in word_features(w) if f in ids}), np.int32).tobytes()
@@ -301,7 +322,7 @@ def toxicity(model: ToxicityModel, docs: DataFrame, text: str = "text") -> Colum
 
     def score(texts: pa.Array) -> pa.Array:
         known = shared.value
-        reading, weights = _reader(known.characters), known.weights
+        reading, weights = _reader(known.characters, known.weights), known.weights
         heads = {f.rstrip(b"$")[:3] for f in weights}
         scores = []
         for body in texts.to_pylist():

@@ -99,6 +99,15 @@ def test_gaps_between_letters_may_end_words():
     assert "idiot" in restored("i d i o o o o t")
 
 
+def test_swapped_ends_and_doubled_letters_are_restored():
+    # Invented insults in disguised spelling.
+    spellings = {"idi07": "idiot", "hat3": "hate", "ki11": "kill", "stuupid": "stupid", "idi00t!": "idiot", "naz!": "nazi", "a$$": "ass"}
+    for disguised, word in spellings.items():
+        assert word in restored(f"so {disguised} it")
+    assert restored("hello! good letter!!") >= {"hello", "good", "letter"}
+    assert "helloi" not in restored("hello! there")
+
+
 def test_pages_follow_their_host(spark):
     # Invented pages of one layout; the last has more text in its comments.
     body = (
