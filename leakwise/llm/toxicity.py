@@ -28,6 +28,8 @@ MOST_CANDIDATES = 50_000
 MOST_FEATURES = 2000
 BEGINNINGS = (4, 5, 6)
 SHORT_WORD = 8
+#: Longer disguised pieces are read anew each time.
+LONG_PIECE = 40
 
 #: What a character may stand for in disguised spelling.
 LEET = {
@@ -168,11 +170,10 @@ def restored_words(text: bytes | None, reading) -> set[bytes]:
     for found in _SWAPPED.finditer(low):
         if found.start() < end:
             continue
-        start = max(low.rfind(gap, 0, found.start()) for gap in (b" ", b"\n", b"\t")) + 1
+        start = max(end, *(low.rfind(gap, end, found.start()) + 1 for gap in (b" ", b"\n", b"\t")))
         stop = _GAP.search(low, found.end())
         end = stop.start() if stop else len(low)
-        if end - start <= 40:
-            words.update(reading(low[start:end].strip(b".,;:?*%&#\"'()")).split())
+        words.update(reading(low[start:end].strip(b".,;:?*%&#\"'()")).split())
     for found in _SPACED.finditer(low):
         words.update(reading(found[0]).split())
     for word in [w for w in words if _DOUBLED.search(w)]:
@@ -185,8 +186,7 @@ def _reader(model: np.ndarray, features: Iterable[bytes] | None = None):
     are only read if they may begin like one of these."""
     heads = {_REPEATED.sub(r"\1", f.rstrip(b"$").decode("utf-8", "ignore"))[:4] for f in features or ()}
 
-    @lru_cache(maxsize=100_000)
-    def reading(piece: bytes, doubled: bool = False) -> bytes:
+    def read(piece: bytes, doubled: bool = False) -> bytes:
         text = piece.decode("utf-8", "ignore")
         if doubled and features is not None and text.isalpha():
             # All readings of a word are the same without repeated letters.
@@ -195,6 +195,12 @@ def _reader(model: np.ndarray, features: Iterable[bytes] | None = None):
                 return b""
         return decode(text, model, doubled).encode()
 
+    cached = lru_cache(maxsize=100_000)(read)
+
+    def reading(piece: bytes, doubled: bool = False) -> bytes:
+        # Long pieces hardly come again and would fill the memory.
+        return (cached if len(piece) <= LONG_PIECE else read)(piece, doubled)
+
     return reading
 
 

@@ -108,6 +108,13 @@ def test_swapped_ends_and_doubled_letters_are_restored():
     assert "helloi" not in restored("hello! there")
 
 
+def test_long_pieces_are_restored():
+    # Invented insults in disguised spelling.
+    assert "stupid" in restored(f"so st{'u' * 5000}pid")
+    assert {"idiot", "moron"} <= restored("such/a/good/letter/of/the/1d10t-who.is/a/m0r0n/and/hates/people")
+    assert "idiot" in restored("x1" * 3000 + "/1d10t a")
+
+
 def test_pages_follow_their_host(spark):
     # Invented pages of one layout; the last has more text in its comments.
     body = (
