@@ -31,9 +31,11 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
     )
     keyed = docs.withColumn("_key", near_dedup.text_key())
     same = F.col("d.doc_id").eqNullSafe(F.col("c.doc_id")) & F.col("d._key").eqNullSafe(F.col("c.text_key"))
-    kept = keyed.alias("d").join(chosen.alias("c"), same, "left_semi")
+    kept = keyed.alias("d").join(chosen.alias("c"), same).select("d.*", "c.n_shingles")
     if not chosen.filter("rows > 1 and n_shingles > 0").isEmpty():
-        kept = kept.dropDuplicates(["doc_id", "_key"])
+        # Rows without words are repeats of nothing, so each has a number of its own.
+        own = F.when(F.col("n_shingles") > 0, F.lit(-1)).otherwise(F.monotonically_increasing_id())
+        kept = kept.withColumn("_own", own).dropDuplicates(["doc_id", "_key", "_own"])
     return kept.select(*docs.columns)
 
 

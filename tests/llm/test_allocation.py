@@ -6,6 +6,7 @@ import datetime as dt
 import hashlib
 from collections import Counter, defaultdict
 
+from corpus_pipeline import keep_one_of_near_duplicates
 from leakwise.llm import warc
 from leakwise.llm.mixing import mix_sources, source_targets
 from leakwise.llm.sharding import shard_documents
@@ -51,6 +52,14 @@ def test_shards_are_even_and_keep_groups_together(spark):
     assert shard_documents(docs.limit(0)).count() == 0
 
 
+def test_repeats_leave_rows_without_words_alone(spark):
+    text = "one two three four five six seven"
+    rows = [(1, text), (1, text), (2, None), (2, None), (None, ""), (None, ""), (3, "...")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = Counter((r["doc_id"], r["text"]) for r in keep_one_of_near_duplicates(spark, docs, "").collect())
+    assert got == {(1, text): 1, (2, None): 2, (None, ""): 2, (3, "..."): 1}
+
+
 def test_archives_round_trip_in_index_order(spark):
     long = "é\r\n\r\nWARC/1.1\r\n" * 100
     pages = [(3, "http://b.example/x y", long), (9, "http://a.example/", long), (5, None, long), (1, "http://a.example/", "short"),
