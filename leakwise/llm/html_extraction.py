@@ -127,18 +127,67 @@ class Page:
                 best[path] = max(best.get(path, 0.0), score / total)
         return best
 
+    def _inside(self, chosen: set[int]) -> list[bool]:
+        """Is each container one of the chosen ones or in one?"""
+        inside: list[bool] = []
+        for i, (_, parent) in enumerate(self.containers):
+            inside.append(i in chosen or (parent >= 0 and inside[parent]))
+        return inside
+
+    def _around(self, chosen: list[int], inside: list[bool]) -> set[int]:
+        """Containers around the chosen ones that belong to the same text.
+
+        That is the outermost article, or else every container that adds
+        mostly unlinked text: blocks of its own, or any before the chosen
+        container.  What follows in other containers may be comments.
+        """
+        count = len(self.containers)
+        # The blocks in a container follow each other from ``first`` to ``stop``.
+        first, stop, article = [len(self.blocks)] * count, [0] * count, [0] * count
+        for k, (container, _, _) in enumerate(self.blocks):
+            first[container], stop[container] = min(first[container], k), k + 1
+        for i in range(count - 1, 0, -1):
+            parent = self.containers[i][1]
+            first[parent], stop[parent] = min(first[parent], first[i]), max(stop[parent], stop[i])
+        for i, (path, parent) in enumerate(self.containers[1:], 1):
+            article[i] = article[parent] or (i if _tag(path) == "article" else 0)
+        found: set[int] = set()
+        seen: set[int] = set()
+        for inner in chosen:
+            if article[inner]:
+                found.add(article[inner])
+                continue
+            outer = self.containers[inner][1]
+            while stop[inner] and outer > 0 and outer not in seen and _tag(self.containers[inner][0]) != "main":
+                seen.add(outer)
+                added = [*range(first[outer], first[inner]), *range(stop[inner], stop[outer])]
+                added = [k for k in added if not inside[self.blocks[k][0]]]
+                if any(k >= stop[inner] and self.blocks[k][0] != outer for k in added):
+                    break
+                if added and 2 * sum(self.blocks[k][2] for k in added) >= sum(len(self.blocks[k][1]) for k in added):
+                    break
+                found.add(outer)
+                inner, outer = outer, self.containers[outer][1]
+        return found
+
     def text(self, path: str | None) -> str:
-        """Blocks at and below ``path``; at the page's own best path if it has
-        no such container, and all blocks if it has no container at all."""
-        inside = [False] * len(self.containers)
+        """Blocks at and below ``path`` and of the article around it; at the
+        page's own best path if it has no such container, and all blocks if it
+        has no container at all."""
         if not path or all(p != path for p, _ in self.containers):
             scores = self.scores()
             path = max(scores, key=lambda p: (scores[p], p)) if scores else ""
-        for i, (own, parent) in enumerate(self.containers):
-            inside[i] = own == path or (parent >= 0 and inside[parent])
+        chosen = [i for i, (own, _) in enumerate(self.containers) if own == path]
+        inside = self._inside(set(chosen))
+        inside = self._inside({*chosen, *self._around(chosen, inside)})
         return "\n".join(text for container, text, _ in self.blocks if inside[container])
 
 
+def _tag(path: str) -> str:
+    """Tag of the container that a path leads to."""
+    return path.rpartition(">")[2].partition(".")[0]
+
+
 def _marked(tag: str, attributes: str) -> bool:
     """Does a class, id or role say that the element isn't article text?"""
     if not attributes or tag in ("html", "body", "main", "article"):

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from leakwise.llm import chat_format as chat
 from leakwise.llm import toxicity as tox
 from leakwise.llm.decontamination import find_contamination, is_contaminated
-from leakwise.llm.html_extraction import extract_text
+from leakwise.llm.html_extraction import Page, extract_text
 from leakwise.llm.quality import fit_ordinal, fit_quality, rate
 
 
@@ -131,6 +131,19 @@ def test_pages_follow_their_host(spark):
     assert (got[5], got[6], got[7]) == ("", "plain text", "")
 
 
+def page_text(body: str) -> str:
+    """Text of an invented page that is alone on its host."""
+    return Page(f"<html><body>{body}</body></html>").text(None)
+
+
+def test_heading_outside_the_inner_body_is_kept():
+    inner = f"<h1>Head</h1><p>Lead</p><div class=body><p>{'text ' * 99}</p></div>"
+    whole = "Head\nLead\n" + ("text " * 99).strip()
+    assert page_text(f"<article>{inner}<div>Note</div></article><div>Talk</div>") == whole + "\nNote"
+    assert page_text(f"<div class=post>{inner}</div><div>Talk</div>") == whole
+    assert page_text(f"<div><a href=x>Other pages</a></div><div class=post>{inner}</div>") == whole
+
+
 PIECES = st.lists(st.sampled_from([*chat.CONTROLS, chat.ESCAPE, "<", "|", "[", "/", "s>", "a", "é"])).map("".join)
 
 
