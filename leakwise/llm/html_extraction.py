@@ -25,7 +25,7 @@ BLOCKS = CONTAINERS | frozenset(
 SKIPPED = frozenset(
     "head title nav header footer aside form button select menu noscript template iframe svg object dialog".split()
 )
-#: Words in a class, id or role that mark the same.
+#: Words in a class, id or role that mark the same, unless the element holds the article.
 SKIPPED_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising sponsored sponsor promo banner sidebar menu nav navbar navigation "
     "breadcrumb breadcrumbs header footer masthead cookie cookies consent notice alert popup modal newsletter subscribe "
@@ -53,12 +53,14 @@ class Page:
 
     ``containers`` has the generalised path and the parent of each container;
     ``blocks`` has the innermost container, the text and the linked
-    characters of each block outside skipped elements.
+    characters of each block outside skipped elements.  Elements marked by their
+    names are containers, too; their text counts only if they hold the article.
     """
 
     def __init__(self, html: str | None) -> None:
         self.containers: list[tuple[str, int]] = [("", -1)]
         self.blocks: list[tuple[int, str, int]] = []
+        self._marked: set[int] = set()
         self._pieces: list[str] = []
         self._linked = 0
         # Open elements: tag, container, and whether they are skipped.
@@ -82,17 +84,44 @@ class Page:
             elif tag not in VOID and (tag in BLOCKS or tag in SKIPPED or tag == "a" or _marked(tag, token[4])):
                 self._start(stack, tag, token[4])
         self._close_block(stack[-1][1])
+        self._marked -= self._holders()
+
+    def _holders(self) -> set[int]:
+        """Marked containers that hold most of the plain text, a main element
+        or all articles of the page: their names speak of something else.
+
+        If just one article or main element is outside marked containers, it
+        is the text, however long the others are.
+        """
+        if not self._marked:
+            return set()
+        plain, mains, articles = ([0] * len(self.containers) for _ in range(3))
+        for container, text, linked in self.blocks:
+            plain[container] += max(0, len(text) - 2 * linked)
+        for i in range(len(self.containers) - 1, 0, -1):
+            path, parent = self.containers[i]
+            mains[i] += _tag(path) == "main"
+            articles[i] += _tag(path) == "article"
+            for held in (plain, mains, articles):
+                held[parent] += held[i]
+        shown = self._inside({0})
+        if sum(shown[i] and _tag(path) in ("article", "main") for i, (path, _) in enumerate(self.containers)) == 1:
+            plain = [0] * len(plain)
+        return {i for i in self._marked if 2 * plain[i] > plain[0] or mains[i] or 0 < articles[i] == articles[0]}
 
     def _start(self, stack: list, tag: str, attributes: str) -> None:
         if tag in ("p", "li", "a", "td", "tr", "dt", "dd") and stack[-1][0] == tag:
             stack.pop()
         _, container, skipped = stack[-1]
-        skipped = skipped or tag in SKIPPED or _marked(tag, attributes)
-        if tag in CONTAINERS and not skipped:
+        marked = _marked(tag, attributes)
+        skipped = skipped or tag in SKIPPED or (marked and tag not in BLOCKS)
+        if (tag in CONTAINERS or marked) and not skipped:
             found = _CLASS.search(attributes)
             names = sorted(set(_WORD.findall(found[1].lower()))) if found else []
             self.containers.append((f"{self.containers[container][0]}>{'.'.join([tag, *names])}", container))
             container = len(self.containers) - 1
+            if marked:
+                self._marked.add(container)
         stack.append((tag, container, skipped))
 
     @staticmethod
@@ -114,13 +143,15 @@ class Page:
     def scores(self) -> dict[str, float]:
         """Share of the page's plain text that each path's best container holds."""
         held = [0.0] * len(self.containers)
-        for container, text, linked in self.blocks:
+        shown = self._inside({0})
+        blocks = [block for block in self.blocks if shown[block[0]]]
+        for container, text, linked in blocks:
             weight = float(max(0, len(text) - 2 * linked))
             while container > 0:
                 held[container] += weight
                 weight *= OUTWARD
                 container = self.containers[container][1]
-        total = sum(max(0, len(text) - 2 * linked) for _, text, linked in self.blocks)
+        total = sum(max(0, len(text) - 2 * linked) for _, text, linked in blocks)
         best: dict[str, float] = {}
         for (path, _), score in zip(self.containers, held):
             if score and path:
@@ -128,10 +159,11 @@ class Page:
         return best
 
     def _inside(self, chosen: set[int]) -> list[bool]:
-        """Is each container one of the chosen ones or in one?"""
+        """Is each container one of the chosen ones or in one, but not in a
+        marked one there?"""
         inside: list[bool] = []
         for i, (_, parent) in enumerate(self.containers):
-            inside.append(i in chosen or (parent >= 0 and inside[parent]))
+            inside.append(i in chosen or (parent >= 0 and inside[parent] and i not in self._marked))
         return inside
 
     def _around(self, chosen: list[int], inside: list[bool]) -> set[int]:
@@ -151,8 +183,9 @@ class Page:
             first[parent], stop[parent] = min(first[parent], first[i]), max(stop[parent], stop[i])
         for i, (path, parent) in enumerate(self.containers[1:], 1):
             article[i] = article[parent] or (i if _tag(path) == "article" else 0)
+        shown = self._inside({0, *chosen})
         found: set[int] = set()
-        seen: set[int] = set()
+        seen = set(self._marked)
         for inner in chosen:
             if article[inner]:
                 found.add(article[inner])
@@ -161,7 +194,7 @@ class Page:
             while stop[inner] and outer > 0 and outer not in seen and _tag(self.containers[inner][0]) != "main":
                 seen.add(outer)
                 added = [*range(first[outer], first[inner]), *range(stop[inner], stop[outer])]
-                added = [k for k in added if not inside[self.blocks[k][0]]]
+                added = [k for k in added if shown[self.blocks[k][0]] and not inside[self.blocks[k][0]]]
                 if any(k >= stop[inner] and self.blocks[k][0] != outer for k in added):
                     break
                 if added and 2 * sum(self.blocks[k][2] for k in added) >= sum(len(self.blocks[k][1]) for k in added):

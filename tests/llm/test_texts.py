@@ -144,6 +144,15 @@ def test_heading_outside_the_inner_body_is_kept():
     assert page_text(f"<div><a href=x>Other pages</a></div><div class=post>{inner}</div>") == whole
 
 
+def test_marked_wrapper_of_the_article_is_kept():
+    long = ("text " * 99).strip()
+    ad = "<div class=ad>Buy</div>"
+    assert page_text(f"<div class='content with-sidebar'><p>{long}</p>{ad}</div><div>Talk</div>") == long
+    assert page_text(f"<div class=widget-post><article>{long}</article></div><div class=comments>{'talk ' * 9}</div>{ad}") == long
+    assert page_text(f"<article>Short</article><div class=comments>{long}</div>") == "Short"
+    assert page_text(f"<p>{long}</p><div class=related>Others</div><ul class=menu><li>One</ul>") == long
+
+
 PIECES = st.lists(st.sampled_from([*chat.CONTROLS, chat.ESCAPE, "<", "|", "[", "/", "s>", "a", "é"])).map("".join)
 
 
