@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,10 @@ from leakwise.llm import (
     mixing,
     near_dedup,
     quality,
+    resampling,
     sharding,
+    spelling,
+    tokens,
     toxicity,
     warc,
 )
@@ -132,3 +137,30 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page."""
     text = html_extraction.extract_text(table(spark, data_dir, "pages"))
     return text.select("page_id", "url", "text", F.char_length("text").cast("bigint").alias("n_chars"))
+
+
+def encoded_documents(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them.
+
+    ``tokenizer`` is a tokenizer file, by default the word-based one in the
+    folder that TOKENIZER_DIR names.
+    """
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoder = tokens.TextEncoder(spark, path)
+    encoded = encoder.encode(table(spark, data_dir, "documents").select("doc_id", "text")).select("doc_id", "ids")
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2(encoder.decode("ids"), 256).alias("decoded_sha256"),
+    )
+
+
+def spelling_forms(docs: DataFrame) -> DataFrame:
+    """Words of all texts with the commoner spellings that they are variants of."""
+    return spelling.spelling_variants(spelling.count_words(docs))
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn towards the words of the benchmark."""
+    return resampling.resample(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
