@@ -16,7 +16,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from operator import itemgetter
 
 import numpy as np
@@ -30,7 +30,7 @@ from leakwise.llm.worktables import WorkTables
 LONGEST_PIECE = 1 << 15
 #: Words whose tokens a worker remembers before it starts afresh, and the
 #: longest word in bytes that is worth it.
-REMEMBERED_WORDS = 700_000
+REMEMBERED_WORDS = 250_000
 REMEMBERED_BYTES = 64
 _BLANK = r" \t\n\r\x0B\f"
 
@@ -53,10 +53,14 @@ class WordEncoder:
             raise ValueError("the tokenizer must drop white space")
         names = sorted((t.content for t in added), key=len, reverse=True)
         self.special = re.compile(f"({'|'.join(map(re.escape, names)) or '(?!)'})")
-        model = json.loads(spec)
-        self.suffix = model["model"].get("end_of_word_suffix") or ""
-        model["model"]["end_of_word_suffix"] = None
-        self.unended = Tokenizer.from_str(json.dumps(model)).model
+        self.suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None) or ""
+
+    @cached_property
+    def unended(self):
+        """The model for text whose word goes on; few workers ever need it."""
+        spec = json.loads(self.tokenizer.to_str())
+        spec["model"]["end_of_word_suffix"] = None
+        return type(self.tokenizer).from_str(json.dumps(spec)).model
 
     def whole(self, text: str) -> list[int]:
         """The tokens of a text, by the library alone."""
@@ -258,6 +262,8 @@ class TextEncoder:
         """The text that the library makes of an array of ids, special tokens included."""
 
         def decode(own: WordEncoder, rows: pa.Array) -> pa.Array:
-            return pa.array(own.tokenizer.decode_batch([r or [] for r in rows.to_pylist()], skip_special_tokens=False))
+            # Ids take much room as Python numbers, so only one row's are held at a time.
+            each = (r.values.to_numpy().tolist() if r.is_valid else [] for r in rows)
+            return pa.array([own.tokenizer.decode(ids, skip_special_tokens=False) for ids in each], pa.string())
 
         return self._udf(decode, "string")(ids)
