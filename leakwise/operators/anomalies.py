@@ -9,7 +9,7 @@ Python object.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 KPI_METRICS = ["win_rate", "leakage_ratio", "avg_cycle_days"]
@@ -45,16 +45,14 @@ def kpi_anomalies(
 def _score(long: DataFrame, sensitivity: float, min_points: int) -> DataFrame:
     """Latest point against the moments of all earlier points, per series.
 
-    The series are office-month KPIs: bounded by offices times months.
+    The series are office-month KPIs: a window holds the months of one.
     """
-    last = long.groupBy("regional_office", "metric").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.max("metric_month").alias("latest_month"),
-    )
-    hist = (
-        long.join(last, ["regional_office", "metric"])
-        .filter(F.col("n") >= min_points)
-    )
+    series = Window.partitionBy("regional_office", "metric")
+    hist = long.select(
+        "*",
+        F.count(F.lit(1)).over(series).alias("n"),
+        F.max("metric_month").over(series).alias("latest_month"),
+    ).filter(F.col("n") >= min_points)
     is_last = F.col("metric_month") == F.col("latest_month")
     g = hist.groupBy("regional_office", "metric", "latest_month").agg(
         F.max(F.when(is_last, F.col("value"))).alias("latest_value"),

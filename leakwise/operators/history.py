@@ -61,16 +61,18 @@ def apply_snapshot(
     has_h = F.col(f"h.{key}").isNotNull()
     has_c = F.col(f"c.{key}").isNotNull()
     same = has_h & has_c & _same(tracked)
-    keep_or_close = j.filter(has_h).select(
-        F.col(f"h.{key}").alias(key),
-        F.col("h.valid_from").alias("valid_from"),
-        F.when(same, F.lit(None).cast("date")).otherwise(day).alias("valid_to"),
-        *[F.col(f"h.{c}").alias(c) for c in stored],
-    )
-    opened = j.filter(has_c & ~same).select(
-        F.col(f"c.{key}").alias(key),
-        day.alias("valid_from"),
-        F.lit(None).cast("date").alias("valid_to"),
-        *[F.col(f"c.{c}").alias(c) for c in stored],
-    )
-    return closed.unionByName(keep_or_close).unionByName(opened)
+    def version(side: str, start: Column, end: Column) -> Column:
+        """A version of the joined key with the columns of one side."""
+        return F.struct(
+            F.col(f"{side}.{key}").alias(key),
+            start.alias("valid_from"),
+            end.alias("valid_to"),
+            *[F.col(f"{side}.{c}").alias(c) for c in stored],
+        )
+
+    open_end = F.lit(None).cast("date")
+    kept = F.when(has_h, version("h", F.col("h.valid_from"), F.when(~same, day)))
+    opened = F.when(has_c & ~same, version("c", day, open_end))
+    # Each key is joined once and gives the version it had, a new one, or both.
+    versions = j.select(F.explode(F.array_compact(F.array(kept, opened))).alias("v")).select("v.*")
+    return closed.unionByName(versions)

@@ -245,8 +245,9 @@ def best_fuzzy(leads: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
-def resolve_leads(leads: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Resolve every lead to at most one account.
+def resolve_leads(leads: DataFrame, accounts: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Resolve every lead to at most one account; ``keep`` names lead columns
+    that the result has besides its own.
 
     Exact name equality wins (strategy deterministic, smallest account);
     otherwise the best fuzzy candidate (strategy fuzzy); otherwise
@@ -285,6 +286,7 @@ def resolve_leads(leads: DataFrame, accounts: DataFrame) -> DataFrame:
         strategy.alias("match_strategy"),
         conf.cast("double").alias("match_confidence"),
         confidence_band(conf).alias("match_confidence_band"),
+        *keep,
     )
 
 

@@ -78,13 +78,11 @@ def stage_opportunities(
 def latest_extract(opportunities: DataFrame) -> DataFrame:
     """Rows of the latest extract_date: the current pipeline.
 
-    The maximum is a one-row aggregate joined back by broadcast, so the scan
-    is never collected to the driver.
+    The latest date is a scalar subquery, known before the rows are read, so
+    the scan leaves out the files and row groups of older extracts.
     """
-    latest = opportunities.agg(F.max("extract_date").alias("_latest"))
-    return opportunities.join(
-        F.broadcast(latest), F.col("extract_date") == F.col("_latest")
-    ).drop("_latest")
+    latest = opportunities.agg(F.max("extract_date")).scalar()
+    return opportunities.filter(F.col("extract_date") == latest)
 
 
 def extract_as_of(opportunities: DataFrame, extract_date) -> DataFrame:

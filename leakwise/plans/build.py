@@ -1,14 +1,17 @@
 """The funnel build: sources to gold tables, as lazily composed DataFrames.
 
 ``FunnelBuild`` wires the operators once; every named funnel job reads the
-stage it needs from it.  Only the leads and their distinct names are computed
-while a job is put together, since several stages read them; Catalyst prunes
-the columns and stages a job does not use.
+stage it needs from it.  The leads, their resolution and the funnel fact are
+stored as Parquet below the checkpoint folder, under the versions of the input
+tables that they come from.  The first job over an input builds them and later
+ones read them, with the columns they need; a changed input gets new ones.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +28,14 @@ from leakwise.operators.staging import (
     stage_sales_teams,
 )
 from leakwise.sources.leads import BRONZE_LEAD_COLUMNS, first_per_load_key, funnel_leads, sanitize_leads
-from leakwise.sources.tables import checkpoint_root, read_table
+from leakwise.sources.table_sets import TableSet, input_versions
+from leakwise.sources.tables import checkpoint_root, read_table, table_path
+
+#: Raised whenever stored stages would come out otherwise for the same input.
+STAGE_RULES = 1
+LEAD_INPUT = ("lead_events",)
+RESOLUTION_INPUT = (*LEAD_INPUT, "crm_accounts")
+FACT_INPUT = (*RESOLUTION_INPUT, "crm_products", "crm_agents", "crm_opportunities")
 
 
 class FunnelBuild:
@@ -53,6 +63,7 @@ class FunnelBuild:
         self.extract_date = extract_date
         self.lead_cutoff = lead_cutoff
         self._bronze = bronze
+        self._versions: dict[str, str] = {}
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
@@ -80,17 +91,30 @@ class FunnelBuild:
             *BRONZE_LEAD_COLUMNS
         )
 
+    def _stored(self, stage: str, tables: tuple[str, ...], build: Callable[[], DataFrame], *settings) -> DataFrame:
+        """The stage as stored for these settings and this state of its input
+        ``tables``; built and stored first if no job has done so yet."""
+        missing = {t: table_path(self.data_dir, t) for t in tables if t not in self._versions}
+        self._versions |= input_versions(self.spark, missing)
+        state = [STAGE_RULES, self.data_dir, *settings]
+        state += [self._versions.get(t) for t in tables]
+        key = hashlib.sha256(repr(state).encode()).hexdigest()[:24]
+        kept = TableSet(self.spark, f"{checkpoint_root(self.spark)}/leakwise/funnel/{stage}-{key}")
+        if kept.published() is None:
+            kept.publish({stage: build()})
+        return kept.read(stage)
+
     @cached_property
     def leads(self) -> DataFrame:
         """Funnel leads: one per lead_id.
 
-        Several consumers read them (name extraction, the join back of the
-        resolved names, stitching), so they are materialised once in the
-        shared checkpoint folder; this also cuts the lineage of the two
-        deduplication windows, so a lost executor never reruns them.
+        Leads of a given bronze table have no input version, so they are only
+        checkpointed for this build.
         """
-        checkpoint_root(self.spark)
-        return funnel_leads(self.bronze_leads).checkpoint()
+        if self._bronze is not None:
+            checkpoint_root(self.spark)
+            return funnel_leads(self.bronze_leads).checkpoint()
+        return self._stored("leads", LEAD_INPUT, lambda: funnel_leads(self.bronze_leads), self.lead_cutoff)
 
     @cached_property
     def raw_accounts(self) -> DataFrame:
@@ -126,9 +150,16 @@ class FunnelBuild:
         )
 
     # -- resolution and stitching --------------------------------------
+    def resolve(self) -> DataFrame:
+        """Resolve the leads now, whatever is stored."""
+        return matching.resolve_leads(self.leads, self.raw_accounts)
+
     @cached_property
     def resolved(self) -> DataFrame:
-        return matching.resolve_leads(self.leads, self.raw_accounts)
+        """One resolved account (or none) per lead."""
+        if self._bronze is not None:
+            return self.resolve()
+        return self._stored("resolved", RESOLUTION_INPUT, self.resolve, self.lead_cutoff)
 
     @cached_property
     def enriched(self) -> DataFrame:
@@ -144,9 +175,16 @@ class FunnelBuild:
     def velocity(self) -> DataFrame:
         return stitching.with_velocity(self.stitched, self.as_of)
 
+    def build_fact(self) -> DataFrame:
+        """Build the funnel fact now, whatever is stored."""
+        return marts.revenue_funnel(self.velocity)
+
     @cached_property
     def fact(self) -> DataFrame:
-        return marts.revenue_funnel(self.velocity)
+        """The lead-grain funnel fact that marts and reports read."""
+        if self._bronze is not None:
+            return self.build_fact()
+        return self._stored("fact", FACT_INPUT, self.build_fact, self.lead_cutoff, self.as_of, self.extract_date)
 
     def store(self, folder: str, *stages: str) -> None:
         """Write stages once, for jobs that read them several times.  Later

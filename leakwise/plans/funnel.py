@@ -55,7 +55,7 @@ def unmatched_leads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lead_account_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """One resolved account (or none) per funnel lead."""
-    return FunnelBuild(spark, data_dir).resolved
+    return FunnelBuild(spark, data_dir).resolve()
 
 
 def enriched_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +85,7 @@ def funnel_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_funnel_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lead-grain revenue funnel fact."""
-    return FunnelBuild(spark, data_dir).fact
+    return FunnelBuild(spark, data_dir).build_fact()
 
 
 def executive_overview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,6 +90,7 @@ def run_daily_build(spark: SparkSession, data_dir: str, base: str) -> DataFrame:
     """The daily job: load CRM and lead sources, build and write the staged,
     intermediate and gold tables, run the data tests and audits, and
     publish the office-month overview (returned, read back from gold)."""
+    read_table(spark, data_dir, "lead_events")  # a missing source stops the job before it writes
     run_crm_refresh(spark, data_dir, f"{base}/bronze", f"{base}/audit/ingestion")
     run_lead_load(spark, data_dir, f"{base}/leads")
     b = FunnelBuild(

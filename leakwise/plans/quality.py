@@ -26,10 +26,10 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 
 def stored_build(spark: SparkSession, data_dir: str) -> FunnelBuild:
-    """A funnel whose resolved leads and stage times are written once, so that
-    the checks of all tables read them instead of building them again."""
+    """A funnel whose stage times are written once, so that the checks of all
+    tables read them instead of building them again."""
     build = FunnelBuild(spark, data_dir)
-    build.store(scratch_dir(spark, "data-tests"), "resolved", "velocity")
+    build.store(scratch_dir(spark, "data-tests"), "velocity")
     return build
 
 
@@ -158,7 +158,7 @@ def quality_audit_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lead_source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Age of the newest recent lead against warn and error limits."""
-    return quality.source_freshness(FunnelBuild(spark, data_dir).bronze_leads, AS_OF_TS)
+    return quality.source_freshness(FunnelBuild(spark, data_dir).sanitized_leads, AS_OF_TS)
 
 
 def metric_parity_check(spark: SparkSession, data_dir: str) -> DataFrame:

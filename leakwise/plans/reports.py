@@ -185,7 +185,6 @@ def run_result_export(spark: SparkSession, data_dir: str, export_dir: str) -> Da
     them; one funnel fact serves all.
     """
     b = FunnelBuild(spark, data_dir)
-    b.store(scratch_dir(spark, "export"), "fact")
     results = {
         "Executive Monthly Overview": reports.monthly_overview(b.overview, AS_OF, limit=None),
         "Public Sector Monthly Overview": reports.monthly_overview(b.public_overview, AS_OF, limit=None),

@@ -22,7 +22,8 @@ from leakwise.sources.leads import (
     quarantined_leads,
     sanitize_leads,
 )
-from leakwise.sources.tables import list_folders_in_groups, remove_written
+from leakwise.sources.table_sets import TableSet
+from leakwise.sources.tables import list_folders_in_groups
 
 AUDIT_SCHEMA = T.StructType(
     [
@@ -54,26 +55,20 @@ def read_crm_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
 def crm_full_refresh(
     sources: dict[str, DataFrame], bronze_dir: str, audit_path: str
 ) -> DataFrame:
-    """Replace each CRM bronze table with its source rows, unchanged.
+    """Replace all CRM bronze tables with their source rows, unchanged.
 
     ``sources`` maps source names (crm_accounts, crm_products,
-    crm_sales_teams, crm_sales_pipeline) to DataFrames.  All of them are first
-    read in full into a folder of their own, so a missing or unreadable source
-    fails before any table is replaced.  Returns this run's audit rows, which
+    crm_sales_teams, crm_sales_pipeline) to DataFrames.  They are written as the
+    next version of the table set in ``bronze_dir``, which is published when all
+    of them are complete.  Wherever the job dies, readers find the old tables
+    or the new ones, never a mixture.  Returns this run's audit rows, which
     are also appended to ``audit_path``.
     """
     spark = next(iter(sources.values())).sparkSession
-    incoming = f"{bronze_dir}/_incoming-{uuid.uuid4().hex[:12]}"
-    for name, df in sources.items():
-        df.write.parquet(f"{incoming}/{name}")
-    counts = []
-    for name, df in sources.items():
-        ready = spark.read.schema(df.schema).parquet(f"{incoming}/{name}")
-        ready.write.mode("overwrite").parquet(f"{bronze_dir}/{name}")
-        counts.append((name, f"{bronze_dir}/{name}", ready.count(), "success"))
-    remove_written(spark, incoming)
+    rows = TableSet(spark, bronze_dir).publish(sources)
     loaded_at = spark.range(1).select(F.current_timestamp()).first()[0]
-    audit = spark.createDataFrame([(*row, loaded_at) for row in counts], AUDIT_SCHEMA)
+    counts = [(name, f"{bronze_dir}: {name}", n, "success", loaded_at) for name, n in rows.items()]
+    audit = spark.createDataFrame(counts, AUDIT_SCHEMA)
     audit.write.mode("append").parquet(audit_path)
     return audit
 

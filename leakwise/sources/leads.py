@@ -9,6 +9,8 @@ order wins and is never updated afterwards.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -125,6 +127,12 @@ LANDING_ORDER = [
 ]
 
 
+#: Rows of one lead id, the one that the funnel takes first.
+FUNNEL_ORDER = [
+    "created_at", "ingested_at", "utm_campaign", "company_name", "utm_source", "country", "email_hash",
+]
+
+
 def first_per_load_key(sanitized: DataFrame) -> DataFrame:
     """Reduce sanitized rows (with ``landed_file``) to the first row of each
     load key in landing order: file name, ingested_at, then the remaining
@@ -158,10 +166,29 @@ def funnel_leads(bronze: DataFrame) -> DataFrame:
     """One lead per lead_id for the funnel: the earliest created_at, then
     the earliest ingested_at, then utm_campaign ascending with nulls first.
     """
-    order = [
-        "created_at", "ingested_at", "utm_campaign", "company_name", "utm_source", "country", "email_hash",
-    ]
-    return _first_of_each(bronze, ["lead_id"], order)
+    return _first_of_each(bronze, ["lead_id"], FUNNEL_ORDER)
+
+
+def funnel_leads_by_extract(sanitized: DataFrame, dates: list[dt.date]) -> DataFrame:
+    """The funnel leads as they stood at each of several dates, changes only.
+
+    A row counts from the first date after its ``ingested_at``.  Returns the
+    bronze columns with ``extract_date``: one row for each lead id and each date
+    by which rows had come in for it since the date before.  In between, the
+    lead stays as it was.  All dates are worked out in one pass, and a lead
+    costs as many rows as it has such dates.
+    """
+    days = F.array(*[F.lit(day) for day in sorted(dates)])
+    since = F.get(F.filter(days, lambda day: F.col("ingested_at") < day.cast("timestamp")), F.lit(0))
+    dated = sanitized.withColumn("_since", since).filter("_since is not null")
+    rows = _first_of_each(dated, [*load_key(dated), "_since"], LANDING_ORDER)
+    touched = rows.groupBy("lead_id").agg(F.collect_set("_since").alias("_dates"))
+    later = F.explode(F.filter("_dates", lambda day: day >= F.col("_since"))).alias("extract_date")
+    standing = rows.join(touched, "lead_id").select(*sanitized.columns, later)
+    bronze = _first_of_each(standing, [*load_key(standing), "extract_date"], LANDING_ORDER)
+    return _first_of_each(
+        bronze.select(*BRONZE_LEAD_COLUMNS, "extract_date"), ["lead_id", "extract_date"], FUNNEL_ORDER
+    )
 
 
 def created_days(batch: DataFrame) -> list:

@@ -63,17 +63,10 @@ def list_folders_in_groups(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks)
 
 
-def remove_written(spark: SparkSession, path: str) -> None:
-    """Delete a folder that the calling job has written in this run."""
-    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
-
-
 __all__ = [
     "checkpoint_root",
     "list_folders_in_groups",
     "read_table",
-    "remove_written",
     "scratch_dir",
     "table_path",
 ]

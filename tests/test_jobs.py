@@ -14,6 +14,7 @@ from leakwise.operators.history import check_snapshot
 from leakwise.plans.cost import run_cost_review
 from leakwise.plans.reports import run_anomaly_check
 from leakwise.sources.bronze import crm_full_refresh
+from leakwise.sources.table_sets import TableSet
 from leakwise.sources.schemas import COST_GATE_RUNS
 from pyspark.errors import PySparkException
 
@@ -60,7 +61,7 @@ def test_failed_refresh_leaves_all_tables_and_reruns_agree(spark):
     broken = old.selectExpr("assert_true(x > 1, 'unreadable')", "x")
     with pytest.raises(PySparkException):
         crm_full_refresh({"a": old.limit(1), "b": broken.select("x", broken[0].cast("string").alias("y"))}, folder + "/bronze", folder + "/audit")
-    assert spark.read.parquet(folder + "/bronze/a").count() == 2
+    assert TableSet(spark, folder + "/bronze").read("a").count() == 2
 
 
 def test_constant_spend_has_no_z_score(spark):

@@ -6,6 +6,8 @@ from __future__ import annotations
 import pytest
 
 from leakwise.plans import cost, funnel, reliability, reports
+from leakwise.plans.build import FunnelBuild
+from leakwise.sources.leads import funnel_leads
 
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"]
 
@@ -30,16 +32,29 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("job", JOBS, ids=lambda j: j.__name__)
+def lead_preparation(spark, data_dir):
+    """What the first job over an input computes before it stores the leads."""
+    return funnel_leads(FunnelBuild(spark, data_dir).bronze_leads)
+
+
+@pytest.mark.parametrize("job", [*JOBS, lead_preparation], ids=lambda j: j.__name__)
 def test_plan_has_no_slow_operators(spark, small_dir, job):
     plan = _plan(job(spark, small_dir))
     assert [op for op in FORBIDDEN if op in plan] == []
 
 
 def test_query_log_scan_is_pruned_and_filtered(spark, small_dir):
-    df = cost.cost_attribution(spark, small_dir)
-    df.explain()
-    plan = _plan(df)
-    assert "PushedFilters: [IsNotNull(start_time)" in plan or "IsNotNull(query_text)" in plan
+    plan = _plan(cost.cost_attribution(spark, small_dir))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
+    assert "GreaterThanOrEqual(start_time" in scan
     assert "user_name" not in scan
+
+
+def test_reports_read_the_stored_fact_once(spark, small_dir):
+    assert _plan(reports.kpi_anomalies(spark, small_dir)).count("FileScan parquet") <= 2
+
+
+def test_current_pipeline_skips_older_extracts(spark, small_dir):
+    plan = _plan(FunnelBuild(spark, small_dir).current)
+    assert "Join" not in plan
+    assert "DataFilters: [isnotnull(extract_date" in plan
