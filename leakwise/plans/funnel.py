@@ -7,10 +7,9 @@ funnel build over the tables in ``data_dir``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from leakwise import AS_OF
 from leakwise.operators import groups, marts, matching, stitching
+from leakwise.operators.metrics import metric_catalogue
 from leakwise.plans.build import FunnelBuild
 from leakwise.sources.leads import BRONZE_LEAD_COLUMNS
 
@@ -136,26 +135,7 @@ def sector_ltv_proxy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def metric_contract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The governed metric definitions with each metric's current
-    company-wide value over the funnel fact and campaign spend."""
+    """The governed metrics: formula, version, approval, owner and the present
+    company-wide value."""
     b = FunnelBuild(spark, data_dir)
-    fact = b.fact
-    headline = fact.agg(*marts.funnel_metric_columns())
-    spend_total = (
-        b.table("campaign_spend").distinct().agg(F.sum("marketing_spend")).scalar()
-    )
-    won_value = fact.filter(F.col("deal_stage") == "Won").agg(F.avg("close_value")).scalar()
-    engaged = F.col("leads") * F.col("conversion_ratio_lead_to_engaged")
-    values = headline.select(
-        F.stack(
-            F.lit(6),
-            F.lit("leakage_ratio"), F.col("leakage_ratio"),
-            F.lit("win_rate"), F.col("win_rate"),
-            F.lit("conversion_ratio_lead_to_engaged"), F.col("conversion_ratio_lead_to_engaged"),
-            F.lit("avg_cycle_days"), F.col("avg_cycle_days"),
-            F.lit("cac_proxy"), F.try_divide(spend_total, engaged),
-            F.lit("ltv_proxy"), won_value,
-        ).alias("metric_name", "current_value")
-    )
-    contract = marts.metric_contract(spark, AS_OF)
-    return contract.join(F.broadcast(values), "metric_name", "left")
+    return metric_catalogue(b.fact, b.table("campaign_spend"))

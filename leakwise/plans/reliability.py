@@ -202,17 +202,22 @@ def incident_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_oncall(spark: SparkSession, data_dir: str, report_dir: str, alert_history: str) -> DataFrame:
     """Scheduled on-call job: detect, suppress and escalate patterns, write
-    the runbook report with the timeline and append detected patterns to
-    the alert history.  Returns the escalation summary per run."""
+    the runbook report with the timeline and record all detected patterns in
+    the alert history.  Returns the escalation summary per run.
+
+    The history has a folder for each pipeline run, which a rerun replaces, so
+    it grows by new runs alone.
+    """
     r = Reliability(spark, data_dir)
     r.kept.write.mode("overwrite").parquet(f"{report_dir}/patterns")
     r.timeline.write.mode("overwrite").parquet(f"{report_dir}/timeline")
     r.escalation.write.mode("overwrite").parquet(f"{report_dir}/escalation")
-    kept = spark.read.parquet(f"{report_dir}/patterns")
-    ev = r.evaluations.select("run_id", "evaluated_at")
-    kept.join(ev, "run_id").select(
-        "run_id", "pattern_id", "severity", F.col("evaluated_at").alias("detected_at")
-    ).write.mode("append").parquet(alert_history)
+    evaluated = r.evaluations.select("run_id", "evaluated_at")
+    detected = r.patterns.join(evaluated, "run_id").select(
+        "pattern_id", "severity", F.col("evaluated_at").alias("detected_at"), "run_id"
+    )
+    history = detected.repartition("run_id").write.partitionBy("run_id").mode("overwrite")
+    history.option("partitionOverwriteMode", "dynamic").parquet(alert_history)
     return spark.read.parquet(f"{report_dir}/escalation")
 
 
