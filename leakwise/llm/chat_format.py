@@ -68,6 +68,7 @@ class PartVisitor:
     def __init__(self) -> None:
         self.pieces: list[str] = []
         self.attachments: list[dict] = []
+        self._text: list[str] = []
 
     def visit(self, part: dict | None) -> None:
         """Dispatch on the part's kind; an unknown or null kind counts as text."""
@@ -75,7 +76,13 @@ class PartVisitor:
             getattr(self, f"visit_{part['kind']}", self.visit_text)(part)
 
     def visit_text(self, part: dict) -> None:
-        self.pieces.append(escape(part["text"] or ""))
+        self._text.append(part["text"] or "")
+
+    def close_text(self) -> None:
+        """Escape the neighbouring texts together: a control string may begin in
+        one part and end in the next."""
+        self.pieces.append(escape("".join(self._text)))
+        self._text.clear()
 
     def visit_image(self, part: dict) -> None:
         tiles = [math.ceil((part[side] or 0) / IMAGE_TILE_PIXELS) for side in ("width", "height")]
@@ -88,6 +95,7 @@ class PartVisitor:
         self._attach(part, max(1, part["pages"] or 0) * DOCUMENT_TOKENS_PER_PAGE)
 
     def _attach(self, part: dict, tokens: int) -> None:
+        self.close_text()
         self.pieces.append(f"<|{part['kind']}|>")
         self.attachments.append(
             {"place": len(self.attachments), "kind": part["kind"], "ref": part["ref"], "tokens": tokens}
@@ -99,6 +107,7 @@ def format_turn(role: str | None, parts: list[dict | None] | None) -> dict:
     visitor = PartVisitor()
     for part in parts or []:
         visitor.visit(part)
+    visitor.close_text()
     head = TURN_START + escape(role or "") + TURN_BODY
     body = "".join(visitor.pieces)
     end = len(head) + (len(body) if role == "assistant" else 0)
@@ -110,6 +119,18 @@ def format_turn(role: str | None, parts: list[dict | None] | None) -> dict:
     }
 
 
+_PLACEHOLDER = re.compile(r"<\|(image|audio|document)\|>")
+
+
+def read_parts(formatted: str) -> list[tuple[str, str]]:
+    """Parts of a formatted turn in order, as (kind, text); neighbouring texts
+    are one part, and an attachment's text is empty."""
+    body = formatted[len(TURN_START) : -len(TURN_END)].split(TURN_BODY, 1)[1]
+    # Split finds texts and placeholder kinds in turn.
+    found = enumerate(_PLACEHOLDER.split(body))
+    return [(x, "") if i % 2 else ("text", unescape(x)) for i, x in found if i % 2 or x]
+
+
 def read_turn(formatted: str) -> tuple[str, str]:
     """Role and text of a formatted turn, placeholders left in place."""
     head, body = formatted[len(TURN_START) : -len(TURN_END)].split(TURN_BODY, 1)

@@ -9,6 +9,7 @@ winning path, so a page whose own layout misleads is put right by its peers.
 from __future__ import annotations
 
 import re
+from hashlib import md5
 from html import unescape
 
 import pyarrow as pa
@@ -17,13 +18,13 @@ from pyspark.sql import functions as F
 
 from leakwise.llm.worktables import WorkTables
 
-CONTAINERS = frozenset("html body main article section div td center".split())
+CONTAINERS = frozenset("html body main article section div td center form".split())
 BLOCKS = CONTAINERS | frozenset(
     "p h1 h2 h3 h4 h5 h6 li ul ol dl dt dd blockquote pre table thead tbody tfoot tr th figure figcaption address hr".split()
 )
 #: Elements whose text is never part of an article.
 SKIPPED = frozenset(
-    "head title nav header footer aside form button select menu noscript template iframe svg object dialog".split()
+    "head title nav header footer aside button select label legend menu noscript template iframe svg object dialog".split()
 )
 #: Words in a class, id or role that mark the same, unless the element holds the article.
 SKIPPED_NAMES = frozenset(
@@ -32,6 +33,9 @@ SKIPPED_NAMES = frozenset(
     "signup share sharing social related recommended comment comments disqus respond replies widget pagination".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+#: A longer path is known by its hash and last steps, so that memory grows with
+#: the number of nested elements, not with its square.
+PATH_LENGTH = 300
 #: A container's text counts this much less for each container around it.
 OUTWARD = 0.8
 
@@ -53,8 +57,9 @@ class Page:
 
     ``containers`` has the generalised path and the parent of each container;
     ``blocks`` has the innermost container, the text and the linked
-    characters of each block outside skipped elements.  Elements marked by their
-    names are containers, too; their text counts only if they hold the article.
+    characters of each block outside skipped elements.  Forms and elements marked
+    by their names are containers, too; their text counts only if they hold the
+    article.  An article's own header belongs to it.
     """
 
     def __init__(self, html: str | None) -> None:
@@ -63,15 +68,16 @@ class Page:
         self._marked: set[int] = set()
         self._pieces: list[str] = []
         self._linked = 0
-        # Open elements: tag, container, and whether they are skipped.
-        stack: list[tuple[str, int, bool]] = [("", 0, False)]
+        # Open elements: tag, container, and whether they are skipped, in a link
+        # and in an article.
+        stack: list[tuple[str, int, bool, bool, bool]] = [("", 0, False, False, False)]
         for token in _TOKEN.finditer(html or ""):
             tag = token[3]
             if tag is None:
                 text = token[0]
                 if token[1] is None and not text.startswith(("<!", "<?")) and not stack[-1][2]:
                     self._pieces.append(text)
-                    if any(name == "a" for name, _, _ in stack[-4:]):
+                    if stack[-1][3]:
                         self._linked += len(text.strip())
                 continue
             tag = tag.lower()
@@ -112,17 +118,21 @@ class Page:
     def _start(self, stack: list, tag: str, attributes: str) -> None:
         if tag in ("p", "li", "a", "td", "tr", "dt", "dd") and stack[-1][0] == tag:
             stack.pop()
-        _, container, skipped = stack[-1]
+        _, container, skipped, linked, article = stack[-1]
         marked = _marked(tag, attributes)
-        skipped = skipped or tag in SKIPPED or (marked and tag not in BLOCKS)
+        own_header = tag == "header" and article and not marked
+        skipped = skipped or (tag in SKIPPED and not own_header) or (marked and tag not in BLOCKS)
         if (tag in CONTAINERS or marked) and not skipped:
             found = _CLASS.search(attributes)
             names = sorted(set(_WORD.findall(found[1].lower()))) if found else []
-            self.containers.append((f"{self.containers[container][0]}>{'.'.join([tag, *names])}", container))
+            around = self.containers[container][0]
+            if len(around) > PATH_LENGTH:
+                around = f"#{md5(around.encode()).hexdigest()}"
+            self.containers.append((f"{around}>{'.'.join([tag, *names])}", container))
             container = len(self.containers) - 1
             if marked:
                 self._marked.add(container)
-        stack.append((tag, container, skipped))
+        stack.append((tag, container, skipped, linked or tag == "a", article or tag == "article"))
 
     @staticmethod
     def _end(stack: list, tag: str) -> None:
@@ -146,11 +156,9 @@ class Page:
         shown = self._inside({0})
         blocks = [block for block in self.blocks if shown[block[0]]]
         for container, text, linked in blocks:
-            weight = float(max(0, len(text) - 2 * linked))
-            while container > 0:
-                held[container] += weight
-                weight *= OUTWARD
-                container = self.containers[container][1]
+            held[container] += max(0, len(text) - 2 * linked)
+        for i in range(len(held) - 1, 0, -1):  # from the innermost containers outwards
+            held[self.containers[i][1]] += OUTWARD * held[i]
         total = sum(max(0, len(text) - 2 * linked) for _, text, linked in blocks)
         best: dict[str, float] = {}
         for (path, _), score in zip(self.containers, held):
@@ -222,7 +230,9 @@ def _tag(path: str) -> str:
 
 
 def _marked(tag: str, attributes: str) -> bool:
-    """Does a class, id or role say that the element isn't article text?"""
+    """Does the tag, a class, id or role say that the element isn't article text?"""
+    if tag == "form":
+        return True
     if not attributes or tag in ("html", "body", "main", "article"):
         return False
     return any(not SKIPPED_NAMES.isdisjoint(_WORD.findall(m[1].lower())) for m in _NAMES.finditer(attributes))

@@ -38,6 +38,13 @@ def url_key(url: Column) -> Column:
     return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), ","), F.lit(")"), rest)
 
 
+def utc_text(seconds: Column) -> Column:
+    """Seconds since 1970 as an ISO time in UTC, whatever the session's zone."""
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(seconds / 86400).cast("int"))
+    parts = [F.floor(F.pmod(seconds, F.lit(span)) / unit) for span, unit in ((86400, 3600), (3600, 60), (60, 1))]
+    return F.concat(day.cast("string"), F.lit("T"), F.format_string("%02d:%02d:%02dZ", *parts))
+
+
 def write_archives(
     pages: DataFrame,
     path: str,
@@ -61,7 +68,7 @@ def write_archives(
     captures = pages.select(
         F.col(page_id).cast("bigint").alias("page_id"),
         F.regexp_replace(F.coalesce(F.col(url), F.lit("")), r"[\x00-\x20\x7F]", "%20").alias("url"),
-        F.date_format(captured_at, "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("captured_at"),
+        utc_text(F.unix_seconds(F.col(captured_at).cast("timestamp"))).alias("captured_at"),
         payload.alias("payload"),
         F.octet_length(payload).cast("bigint").alias("bytes"),
         F.sha1(payload.cast("binary")).alias("digest"),

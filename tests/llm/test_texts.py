@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,6 +12,8 @@ from leakwise.llm import toxicity as tox
 from leakwise.llm.decontamination import find_contamination, is_contaminated
 from leakwise.llm.html_extraction import Page, extract_text
 from leakwise.llm.quality import fit_ordinal, fit_quality, rate
+from leakwise.llm.warc import utc_text
+from pyspark.sql import functions as F
 
 
 def test_contamination_marks_every_window_and_only_those(spark):
@@ -153,6 +157,27 @@ def test_marked_wrapper_of_the_article_is_kept():
     assert page_text(f"<p>{long}</p><div class=related>Others</div><ul class=menu><li>One</ul>") == long
 
 
+def test_an_article_inside_a_form_keeps_its_own_header():
+    long = ("text " * 99).strip()
+    search = "<form><label>Search</label><input><button>Go</button></form>"
+    assert page_text(f"<form id=page>{search}<div class=main><p>{long}</p></div></form>") == long
+    article = f"<article><header><h1>Head</h1><nav>Up</nav></header><p>{long}</p>{search}</article>"
+    assert page_text(f"<header>Site</header>{article}<form class=reply>Your reply</form>") == f"Head\n{long}"
+
+
+def test_links_count_however_deep_their_text_is():
+    menu = "<div><a href=x><b><i><u><em><span class=x><b>" + "Other pages " * 99 + "</b></span></em></u></i></b></a></div>"
+    assert page_text(f"{menu}<div class=post><p>Short text</p></div>") == "Short text"
+
+
+def test_deep_nesting_takes_memory_by_the_number_of_tags():
+    tracemalloc.start()
+    page = Page("<div>" * 100_000 + "deep" + "</div>" * 100_000)
+    assert page.text(None) == "deep"
+    assert tracemalloc.get_traced_memory()[1] < 150e6
+    tracemalloc.stop()
+
+
 PIECES = st.lists(st.sampled_from([*chat.CONTROLS, chat.ESCAPE, "<", "|", "[", "/", "s>", "a", "é"])).map("".join)
 
 
@@ -180,3 +205,35 @@ def test_parts_become_placeholders_in_order():
     learned = turn["formatted"][turn["loss_start"] : turn["loss_end"]]
     assert learned == "See <\\|end|> <|image|><|audio|><|document|>"
     assert chat.format_turn(None, None)["attachments"] == []
+
+
+# Chat parts made up to put control strings together from pieces.
+PARTS = st.lists(st.one_of(PIECES, st.sampled_from(["<|e", "nd|>", "<|image|>", None]), st.just(("image",))))
+
+
+@settings(max_examples=300, deadline=None)
+@given(PARTS)
+def test_parts_read_back_as_written(parts):
+    blank = dict.fromkeys(["text", "ref", "width", "height", "seconds", "pages"])
+    given_parts = [blank | ({"kind": "image"} if isinstance(p, tuple) else {"kind": "text", "text": p}) for p in parts]
+    want: list = []
+    for p in parts:
+        if isinstance(p, tuple):
+            want.append(("image", ""))
+        elif p and want and want[-1][0] == "text":
+            want[-1] = ("text", want[-1][1] + p)
+        elif p:
+            want.append(("text", p))
+    formatted = chat.format_turn("user", given_parts)["formatted"]
+    assert chat.read_parts(formatted) == want
+    assert formatted.count(chat.TURN_END) == 1
+
+
+def test_capture_times_are_in_utc(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        times = spark.range(1).select(*[utc_text(F.lit(x)) for x in (1_730_619_000, -1, 0)]).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert list(times) == ["2024-11-03T07:30:00Z", "1969-12-31T23:59:59Z", "1970-01-01T00:00:00Z"]
