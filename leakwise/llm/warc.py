@@ -20,8 +20,9 @@ from leakwise.llm.worktables import WorkTables
 
 #: Equal payloads of at least so many bytes are stored once.
 REVISIT_BYTES = 1000
-#: Files are read back whole, so they are kept short.
-RECORDS_PER_FILE = 5000
+#: Files are read back whole, so none holds more than 32 MB of payloads, or one
+#: page.  Pages of up to so many bytes share files of so many records.
+FILE_SHAPES = ((1 << 13, 4096), (1 << 17, 256), (1 << 21, 16), (1 << 31, 1))
 
 _CRLF = "\r\n"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -111,9 +112,15 @@ def write_archives(
         http,
         F.when(revisit, "").otherwise(F.col("payload")),
     )
-    # Two line ends close a record, which is what parts the writer's rows.
-    writer = captures.select(record.alias("value")).write.option("lineSep", _CRLF * 2)
-    writer.option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+    stored = F.when(revisit, F.lit(0)).otherwise(F.col("bytes"))
+    largest = captures.agg(F.max(stored)).first()[0] or 0
+    lowest = -1
+    for limit, records in FILE_SHAPES:
+        if lowest < largest:
+            own = captures.filter((stored > lowest) & (stored <= limit)).select(record.alias("value"))
+            # Two line ends close a record, which is what parts the writer's rows.
+            own.write.options(lineSep=_CRLF * 2, maxRecordsPerFile=records).text(f"{path}/up-to-{limit}")
+        lowest = limit
 
 
 def parse_records(content: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
@@ -229,7 +236,7 @@ def capture_index(spark: SparkSession, path: str, work: WorkTables | None = None
         order = [k[-1] for k in LoserTree(sorted_runs(list(key)))]
         yield from table.take(pa.array(order)).to_batches(max_chunksize=10_000)
 
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).select("path", "content")
     entries = files.mapInArrow(read, raw).withColumn("url_key", url_key(F.col("url"))).select(*names)
     order = ["url_key", "captured_at", "page_id"]
     runs = work.write(entries.sortWithinPartitions(*order), "runs")

@@ -79,6 +79,22 @@ def test_archives_round_trip_in_index_order(spark):
     assert keys == sorted(keys)
 
 
+def test_pages_of_any_size_are_read_back_from_short_files(spark):
+    sizes = [0, 1, 8192, 8193, 131_072, 200_000, 3_000_000, 5_000_000] + [40_000] * 300
+    pages = [(i, f"http://x.example/{i}", f"{i:09d}" + "é" * (n // 2)) for i, n in enumerate(sizes)]
+    df = spark.createDataFrame([(*p, None) for p in pages], "page_id bigint, url string, html string, captured_at timestamp")
+    work = WorkTables(spark, "test-warc")
+    warc.write_archives(df.coalesce(1), f"{work.root}/files", work=work)
+    index = {r["page_id"]: r for r in warc.capture_index(spark, f"{work.root}/files", work).collect()}
+    assert {i: index[i]["payload_digest"] for i in index} == {i: hashlib.sha1(h.encode()).hexdigest() for i, _, h in pages}
+    payloads = Counter()
+    for r in index.values():
+        payloads[r["file"]] += r["payload_bytes"]
+    assert max(payloads.values()) <= 1 << 25 and len(payloads) < 10
+    warc.write_archives(df.limit(0), f"{work.root}/none", work=WorkTables(spark, "test-warc"))
+    assert warc.capture_index(spark, f"{work.root}/none").isEmpty()
+
+
 def test_loser_tree_merges_any_number_of_runs():
     for runs in ([], [[]], [[3, 5]], [[1, 4], [2], []], [[i, i + 9] for i in range(7)]):
         assert list(warc.LoserTree(runs)) == sorted(x for run in runs for x in run)
