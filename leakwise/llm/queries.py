@@ -146,13 +146,13 @@ def encoded_documents(spark: SparkSession, data_dir: str, tokenizer: str | None
     folder that TOKENIZER_DIR names.
     """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    encoder = tokens.TextEncoder(spark, path)
-    encoded = encoder.encode(table(spark, data_dir, "documents").select("doc_id", "text")).select("doc_id", "ids")
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    encoded = tokens.TextEncoder(spark, path).encode(docs, decoded="decoded")
     return encoded.select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(encoder.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

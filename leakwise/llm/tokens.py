@@ -116,6 +116,12 @@ class WordEncoder:
                 del seen[word]
         return tokens
 
+    def decode(self, rows: pa.Array) -> pa.Array:
+        """The text that the library makes of each row's ids."""
+        # Ids take much room as Python numbers, so only one row's are held at a time.
+        each = (r.values.to_numpy().tolist() if r.is_valid else [] for r in rows)
+        return pa.array([self.tokenizer.decode(ids, skip_special_tokens=False) for ids in each], pa.string())
+
     def _learn(self, words: list[bytes]) -> None:
         """Encode new words in one go and remember the ids of each."""
         text = b" ".join(words).decode()
@@ -171,14 +177,19 @@ class TextEncoder:
             lambda *columns: work(worker_encoder(spec.value, longest), *columns), kind
         ).asNondeterministic()
 
-    def encode(self, docs: DataFrame, text: str = "text", result: str = "ids") -> DataFrame:
+    def encode(
+        self, docs: DataFrame, text: str = "text", result: str = "ids", decoded: str | None = None
+    ) -> DataFrame:
         """Add the token ids of each whole text as an int array named ``result``.
 
-        Rows and other columns stay as they are; a column named ``result`` is
+        ``decoded`` names a column for the text that the ids stand for; made in
+        the same pass, it takes half the memory of a ``decode`` afterwards.
+        Rows and other columns stay as they are; columns of the new names are
         replaced.  Null and blank texts have no tokens.  Special tokens written
         in a text are encoded as such.
         """
-        docs = docs.drop(result)
+        added = [result] if decoded is None else [result, decoded]
+        docs = docs.drop(*added)
         body = F.col(text).cast("binary")
         # A character takes four bytes at most, so no word beyond the length escapes.
         unsplit = F.coalesce(
@@ -187,16 +198,27 @@ class TextEncoder:
             F.lit(False),
         )
 
+        def encoded(own: WordEncoder, rows: list[np.ndarray]) -> pa.Array:
+            ids = id_lists(rows)
+            return ids if decoded is None else pa.StructArray.from_arrays([ids, own.decode(ids)], ["ids", "text"])
+
+        kind = "array<int>" if decoded is None else "struct<ids:array<int>,text:string>"
+
         def plain(own: WordEncoder, texts: pa.Array) -> pa.Array:
-            return id_lists([own.encode(t.as_py(), {}) for t in texts])
+            return encoded(own, [own.encode(t.as_py(), {}) for t in texts])
 
         def with_joined(own: WordEncoder, texts: pa.Array, pieces: pa.Array, ids: pa.Array) -> pa.Array:
             rows = zip(texts.to_pylist(), pieces.to_pylist(), ids.to_pylist())
-            return id_lists([own.encode(t, dict(zip(p or [], i or []))) for t, p, i in rows])
+            return encoded(own, [own.encode(t, dict(zip(p or [], i or []))) for t, p, i in rows])
 
         def find(own: WordEncoder, texts: pa.Array) -> pa.Array:
             return pa.array([own.long_pieces(t.as_py()) for t in texts], pa.list_(pa.string()))
 
+        def named(done: DataFrame) -> DataFrame:
+            if decoded is None:
+                return done
+            return done.withColumns({decoded: F.col(result)["text"], result: F.col(result)["ids"]})
+
         work = WorkTables(self._spark, "tokens")
         key = F.md5(body)
         # Few texts hold a long piece; those that do are searched once each.
@@ -207,18 +229,18 @@ class TextEncoder:
             "pieces",
         )
         if pieces.isEmpty():
-            return docs.withColumn(result, self._udf(plain, "array<int>")(body))
+            return named(docs.withColumn(result, self._udf(plain, kind)(body)))
         tokens = self._encode_pieces(pieces.select("piece").distinct())
         by_text = (
             pieces.join(tokens, F.md5("piece") == F.col("piece_key"))
             .groupBy("text_key")
             .agg(F.collect_list(F.struct("piece", "ids")).alias("joined"))
         )
-        encode = self._udf(with_joined, "array<int>")(F.col(f"d.{text}").cast("binary"), F.col("j.joined.piece"), F.col("j.joined.ids"))
+        encode = self._udf(with_joined, kind)(F.col(f"d.{text}").cast("binary"), F.col("j.joined.piece"), F.col("j.joined.ids"))
         same_text = F.md5(F.col(f"d.{text}").cast("binary")) == F.col("j.text_key")
         hard = docs.filter(unsplit).alias("d").join(by_text.alias("j"), same_text, "left")
-        easy = docs.filter(~unsplit).withColumn(result, self._udf(plain, "array<int>")(body))
-        return easy.unionByName(hard.select("d.*", encode.alias(result)))
+        easy = docs.filter(~unsplit).withColumn(result, self._udf(plain, kind)(body))
+        return named(easy.unionByName(hard.select("d.*", encode.alias(result))))
 
     def _encode_pieces(self, pieces: DataFrame) -> DataFrame:
         """(piece_key, ids) of long pieces, encoded in parts."""
@@ -261,9 +283,4 @@ class TextEncoder:
     def decode(self, ids: str | Column) -> Column:
         """The text that the library makes of an array of ids, special tokens included."""
 
-        def decode(own: WordEncoder, rows: pa.Array) -> pa.Array:
-            # Ids take much room as Python numbers, so only one row's are held at a time.
-            each = (r.values.to_numpy().tolist() if r.is_valid else [] for r in rows)
-            return pa.array([own.tokenizer.decode(ids, skip_special_tokens=False) for ids in each], pa.string())
-
-        return self._udf(decode, "string")(ids)
+        return self._udf(WordEncoder.decode, "string")(ids)

@@ -59,6 +59,8 @@ def test_ids_and_texts_equal_the_library(spark, path, longest):
         want = library.encode(texts[row["doc_id"]] or "", add_special_tokens=False).ids
         assert row["ids"] == want
         assert row["decoded"] == library.decode(want, skip_special_tokens=False)
+    both = encoder.encode(docs, decoded="piece").select("doc_id", "ids", "piece").collect()
+    assert sorted(map(tuple, both)) == sorted(map(tuple, rows))
     assert encoder.encode(docs.limit(0)).count() == 0
 
 
