@@ -24,6 +24,7 @@ BUCKETS = 1024
 PRIOR_CHARS = 50
 STEPS = 400
 PENALTY = 1e-3
+_RATING = "struct<expected_grade:double,tail_probability:double>"
 
 
 @dataclass(frozen=True)
@@ -103,7 +104,7 @@ def fit_quality(
     """Fit the model on at most about ``rows`` rated documents.
 
     Ratings without a grade or a document are left out.  Without any rating
-    there is nothing to learn, and a ValueError says so.
+    there is nothing to learn; the model then has no grades and rates nothing.
     """
     rated = ratings.filter(F.col(grade).isNotNull()).select(
         F.col(doc_id).alias("id"), F.col(grade).cast("double").alias("grade")
@@ -117,7 +118,7 @@ def fit_quality(
         .toArrow()
     )
     if not len(found):
-        raise ValueError("no rated document to learn from")
+        return OrdinalModel((), np.zeros(0), np.zeros(BUCKETS + 1), 0.0)
     x = np.frombuffer(b"".join(found["x"].to_pylist()), np.float32).reshape(-1, BUCKETS + 1)
     return fit_ordinal(x, np.asarray(found["grade"]))
 
@@ -126,8 +127,11 @@ def rate(model: OrdinalModel, text: str = "text", wanted: float | None = None) -
     """Struct of ``expected_grade`` and ``tail_probability`` of a text column.
 
     The tail is the probability of grade ``wanted`` (by default the highest)
-    or better.  A null or empty text has the lowest grade for certain.
+    or better.  A null or empty text has the lowest grade for certain.  Both
+    are null if the model has no grades.
     """
+    if not model.grades:
+        return F.lit(None).cast(_RATING)
     grades = np.array(model.grades)
     column = int(np.searchsorted(grades, grades[-1] if wanted is None else wanted)) - 1
 
@@ -146,4 +150,4 @@ def rate(model: OrdinalModel, text: str = "text", wanted: float | None = None) -
             [pa.array(grades[0] + reach @ np.diff(grades)), pa.array(tail)], ["expected_grade", "tail_probability"]
         )
 
-    return F.arrow_udf(score, "struct<expected_grade:double,tail_probability:double>")(F.col(text).cast("binary"))
+    return F.arrow_udf(score, _RATING)(F.col(text).cast("binary"))

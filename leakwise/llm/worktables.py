@@ -11,6 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from leakwise.sources.tables import scratch_dir
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 class WorkTables:
     """Writes and removes the named Parquet tables of one run."""
 
@@ -19,10 +27,11 @@ class WorkTables:
         self.root = scratch_dir(spark, job)
         self._written: set[str] = set()
 
-    def write(self, df: DataFrame, name: str) -> DataFrame:
-        """Compute ``df`` once and return the written table."""
+    def write(self, df: DataFrame, name: str, folders: str | None = None) -> DataFrame:
+        """Compute ``df`` once and return the written table, which has a
+        folder for each value of the column ``folders``."""
         path = f"{self.root}/{name}"
-        df.write.parquet(path)
+        df.write.parquet(path, partitionBy=folders)
         self._written.add(name)
         return self.spark.read.schema(df.schema).parquet(path)
 

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import random
 from collections import Counter, defaultdict
 
 from corpus_pipeline import keep_one_of_near_duplicates
 from leakwise.llm import warc
 from leakwise.llm.mixing import mix_sources, source_targets
-from leakwise.llm.sharding import shard_documents
+from leakwise.llm.sharding import cut_links, shard_documents
 from leakwise.llm.worktables import WorkTables
 
 
@@ -98,3 +99,27 @@ def test_pages_of_any_size_are_read_back_from_short_files(spark):
 def test_loser_tree_merges_any_number_of_runs():
     for runs in ([], [[]], [[3, 5]], [[1, 4], [2], []], [[i, i + 9] for i in range(7)]):
         assert list(warc.LoserTree(runs)) == sorted(x for run in runs for x in run)
+
+
+def test_given_links_keep_communities_together(spark):
+    rng = random.Random(5)
+    docs = spark.createDataFrame([(i, f"text {i}" if i % 50 else None) for i in range(800)], "doc_id bigint, text string")
+    # 20 communities of 40 documents; one document in ten also has a link elsewhere.
+    pairs = [(i, i // 40 * 40 + rng.randrange(40)) for i in range(800) for _ in range(6)]
+    pairs += [(i, rng.randrange(800)) for i in range(0, 800, 10)] + [(1, 9999), (None, 2), (3, None)]
+    links = spark.createDataFrame(pairs, "a bigint, b bigint")
+    found = {}
+    for name, given in (("alone", None), ("linked", links)):
+        placed = shard_documents(docs, links=given, shards=4)
+        sizes = Counter(r["shard"] for r in placed.collect())
+        assert sorted(sizes.values()) == [200] * 4
+        found[name] = cut_links(placed, links).first()
+    assert found["linked"]["links"] == found["alone"]["links"] == len(pairs) - 3
+    assert found["linked"]["cut"] < found["alone"]["cut"] / 2
+    assert shard_documents(docs, links=links.limit(0), shards=4).count() == 800
+
+
+def test_shards_depend_on_documents_not_on_files(spark):
+    docs = spark.createDataFrame([(i, f"text {i // 3}") for i in range(200)], "doc_id bigint, text string")
+    runs = [{r["doc_id"]: (r["shard"], r["slot"]) for r in shard_documents(d).collect()} for d in (docs, docs.repartition(5, "text"))]
+    assert runs[0] == runs[1]
