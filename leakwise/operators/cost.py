@@ -47,6 +47,16 @@ DEFAULT_LIMITS = {"credits_used": 20.0, "elapsed_seconds": 25.0}
 #: Explicit join phrases counted in query text.
 JOIN_PHRASES = ["inner join", "left join", "right join", "full join", "cross join"]
 
+_COMMENT = r"--[^\n]*+|/\*(?s:.*?)(?:\*/|\z)"
+_GAP = rf"(?:\s|{_COMMENT})"
+#: A table name after "from" or "join" (group 1), or a stretch of SQL in which
+#: these words name no table: comments, quoted text, extract() and the like.
+TABLE_READ = (
+    rf"(?i){_COMMENT}|'[^']*+'|\"[^\"]*+\"|\bdistinct{_GAP}++from\b"
+    rf"|\b(?:extract|trim){_GAP}*+\((?:'[^']*+'|\([^()]*+\)|(?!\bfrom\b)[^()'])*+from\b"
+    rf"|\b(?:from|join)\b{_GAP}++([a-z0-9_]++(?:\.[a-z0-9_]++)++)"
+)
+
 
 def transformation_layer(path: Column, tag: Column) -> Column:
     """Layer by the first substring hit on the lower-cased, stripped model
@@ -174,6 +184,36 @@ def cost_attribution(log: DataFrame) -> DataFrame:
     )
 
 
+def tables_read(sql: Column) -> Column:
+    """Distinct lower-case names with a dot that a query reads."""
+    names = F.regexp_extract_all(sql, F.lit(TABLE_READ), F.lit(1))
+    return F.array_distinct(F.filter(F.transform(names, F.lower), lambda name: name != ""))
+
+
+def table_read_costs(log: DataFrame) -> DataFrame:
+    """Queries, users, credits and last use of every table that queries read.
+
+    A query's credits are shared equally among its tables; the null row holds
+    the queries that read none, so credits add up to those of the log.
+    """
+    read = log.select("user_name", "credits_used", "started_at_utc", tables_read(F.col("query_text")).alias("tables"))
+    return (
+        read.select(
+            "user_name",
+            "started_at_utc",
+            (F.col("credits_used") / F.greatest(F.size("tables"), F.lit(1))).alias("share"),
+            F.explode_outer("tables").alias("table_name"),
+        )
+        .groupBy("table_name")
+        .agg(
+            F.count("*").alias("queries"),
+            F.count_distinct("user_name").alias("users"),
+            F.sum("share").alias("credits"),
+            F.max("started_at_utc").alias("last_read_at"),
+        )
+    )
+
+
 def top_expensive_queries(log: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` most credit-expensive queries (unclamped credits, then
     elapsed time, then id)."""

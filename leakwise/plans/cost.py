@@ -46,6 +46,11 @@ def cost_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return cost.cost_attribution(_log(spark, data_dir))
 
 
+def table_read_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the queries of each table cost, and who still reads it."""
+    return cost.table_read_costs(_log(spark, data_dir))
+
+
 def top_expensive_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty most credit-expensive queries."""
     return cost.top_expensive_queries(_log(spark, data_dir))
