@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from leakwise.plans import cost, funnel, reliability, reports
+from leakwise.plans import cost, funnel, outlook, reliability, reports
 from leakwise.plans.build import FunnelBuild
 from leakwise.sources.leads import funnel_leads
 
@@ -22,6 +22,9 @@ JOBS = [
     cost.cost_attribution,
     cost.scan_savings,
     cost.daily_cost_outliers,
+    cost.table_read_costs,
+    outlook.open_pipeline_forecast,
+    outlook.kpi_change_drivers,
     reliability.failure_patterns,
     reliability.alert_fatigue,
     reliability.incident_timeline,
