@@ -27,12 +27,22 @@ from leakwise.operators.staging import (
     stage_products,
     stage_sales_teams,
 )
-from leakwise.sources.leads import BRONZE_LEAD_COLUMNS, first_per_load_key, funnel_leads, sanitize_leads
+from leakwise.sources.leads import (
+    BRONZE_LEAD_COLUMNS,
+    FUNNEL_LEAD_COLUMNS,
+    first_per_load_key,
+    funnel_candidates,
+    funnel_leads,
+    funnel_leads_by_extract,
+    funnel_rows,
+    load_key,
+    sanitize_leads,
+)
 from leakwise.sources.table_sets import TableSet, input_versions
 from leakwise.sources.tables import checkpoint_root, read_table, table_path
 
 #: Raised whenever stored stages would come out otherwise for the same input.
-STAGE_RULES = 1
+STAGE_RULES = 2
 LEAD_INPUT = ("lead_events",)
 RESOLUTION_INPUT = (*LEAD_INPUT, "crm_accounts")
 FACT_INPUT = (*RESOLUTION_INPUT, "crm_products", "crm_agents", "crm_opportunities")
@@ -82,14 +92,22 @@ class FunnelBuild:
         """Bronze lead table, one row per load key, first in landing order."""
         if self._bronze is not None:
             return self._bronze.select(*BRONZE_LEAD_COLUMNS)
+        return first_per_load_key(self.landed_leads).select(*BRONZE_LEAD_COLUMNS)
+
+    @cached_property
+    def load_keys(self) -> DataFrame:
+        """The keys of the bronze lead table, one row each."""
+        if self._bronze is not None:
+            return self._bronze.select(*load_key(self._bronze))
+        return self.landed_leads.select(*load_key(self.landed_leads)).distinct()
+
+    @cached_property
+    def landed_leads(self) -> DataFrame:
+        """Sanitized leads with their file, up to the cutoff."""
         sanitized = sanitize_leads(self.raw_leads, keep_file=True)
-        if self.lead_cutoff is not None:
-            sanitized = sanitized.filter(
-                F.col("ingested_at") < F.lit(self.lead_cutoff).cast("timestamp")
-            )
-        return first_per_load_key(sanitized).select(
-            *BRONZE_LEAD_COLUMNS
-        )
+        if self.lead_cutoff is None:
+            return sanitized
+        return sanitized.filter(F.col("ingested_at") < F.lit(self.lead_cutoff).cast("timestamp"))
 
     def _stored(self, stage: str, tables: tuple[str, ...], build: Callable[[], DataFrame], *settings) -> DataFrame:
         """The stage as stored for these settings and this state of its input
@@ -113,8 +131,14 @@ class FunnelBuild:
         """
         if self._bronze is not None:
             checkpoint_root(self.spark)
-            return funnel_leads(self.bronze_leads).checkpoint()
-        return self._stored("leads", LEAD_INPUT, lambda: funnel_leads(self.bronze_leads), self.lead_cutoff)
+            return funnel_leads(self.bronze_leads).select(*FUNNEL_LEAD_COLUMNS).checkpoint()
+        return self._stored("leads", LEAD_INPUT, self._first_leads, self.lead_cutoff)
+
+    def _first_leads(self) -> DataFrame:
+        """The funnel leads straight from the landed rows, which spares the
+        whole bronze table."""
+        rows = funnel_candidates(funnel_rows(self.landed_leads))
+        return funnel_leads(rows.select(*FUNNEL_LEAD_COLUMNS, "ingested_at")).select(*FUNNEL_LEAD_COLUMNS)
 
     @cached_property
     def raw_accounts(self) -> DataFrame:
@@ -204,3 +228,30 @@ class FunnelBuild:
     @cached_property
     def scorecard(self) -> DataFrame:
         return marts.sales_team_scorecard(self.enriched)
+
+
+def builds_by_extract(spark: SparkSession, data_dir: str, days: list[dt.date]) -> dict[dt.date, FunnelBuild]:
+    """The funnel as it stood at each extract date, with the leads, the pipeline
+    and the reporting date of then.
+
+    Few leads differ from one date to the next.  So all dates share one table of
+    resolved leads, in which a lead has another row only where it changed.
+    """
+    now = FunnelBuild(spark, data_dir)
+
+    def prepare() -> DataFrame:
+        return funnel_leads_by_extract(now.landed_leads, days)
+
+    def resolve() -> DataFrame:
+        leads = now._stored("leads-by-extract", LEAD_INPUT, prepare, days)
+        resolved = matching.resolve_leads(leads, now.raw_accounts, keep=("extract_date", "next_extract"))
+        return resolved.drop("company_name", "office_location")  # no fact has them
+
+    shared = now._stored("resolved-by-extract", RESOLUTION_INPUT, resolve, days)
+    builds = {}
+    for day in days:
+        build = FunnelBuild(spark, data_dir, as_of=day, extract_date=day, lead_cutoff=day)
+        standing = (F.col("extract_date") <= day) & (F.col("next_extract").isNull() | (F.col("next_extract") > day))
+        build.resolved = shared.filter(standing).drop("extract_date", "next_extract")
+        builds[day] = build
+    return builds

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leakwise import AS_OF
-from leakwise.operators import progress
+from leakwise.operators import marts, progress
 from leakwise.operators.reports import months_back
-from leakwise.plans.build import FunnelBuild
+from leakwise.plans.build import FunnelBuild, builds_by_extract
 from leakwise.plans.history import extract_dates
 from leakwise.sources.tables import scratch_dir
 
@@ -39,14 +39,13 @@ def campaign_revenue_attribution(spark: SparkSession, data_dir: str) -> DataFram
 def kpi_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Office-month KPIs as each extract showed them, with their changes.
 
-    Each overview is written before the next is built, so the plan doesn't
-    grow with the number of extracts.
+    The leads are prepared once for all extracts.  Each overview is written
+    before the next is built, so the plan doesn't grow with their number.
     """
     path = scratch_dir(spark, "restated-overviews")
     previous: dt.date | None = None
-    for day in extract_dates(spark, data_dir):
-        build = FunnelBuild(spark, data_dir, as_of=day, extract_date=day, lead_cutoff=day)
-        build.overview.select(
+    for day, build in builds_by_extract(spark, data_dir, extract_dates(spark, data_dir)).items():
+        marts.executive_overview(build.build_fact()).select(
             F.lit(day).alias("extract_date"), F.lit(previous).cast("date").alias("previous_extract"), "*"
         ).write.mode("append").parquet(path)
         previous = day

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leakwise.functions.text import email_company, sha256_normalized
@@ -112,13 +112,9 @@ def quarantined_leads(raw: DataFrame) -> DataFrame:
     )
 
 
-def load_key(df: DataFrame) -> list[Column]:
+def load_key(df: DataFrame) -> list[Column | str]:
     """The insert-only key: lead_id, created_at and campaign (null = '')."""
-    return [
-        F.col("lead_id"),
-        F.col("created_at"),
-        F.coalesce(F.col("utm_campaign"), F.lit("")),
-    ]
+    return ["lead_id", "created_at", F.coalesce(F.col("utm_campaign"), F.lit(""))]
 
 
 #: Rows of one load key in the order in which their files were landed.
@@ -133,6 +129,10 @@ FUNNEL_ORDER = [
 ]
 
 
+#: What the funnel reads of a lead.
+FUNNEL_LEAD_COLUMNS = ["lead_id", "company_name", "utm_source", "utm_campaign", "created_at"]
+
+
 def first_per_load_key(sanitized: DataFrame) -> DataFrame:
     """Reduce sanitized rows (with ``landed_file``) to the first row of each
     load key in landing order: file name, ingested_at, then the remaining
@@ -144,13 +144,17 @@ def first_per_load_key(sanitized: DataFrame) -> DataFrame:
     return _first_of_each(sanitized, load_key(sanitized), LANDING_ORDER)
 
 
-def _first_of_each(rows: DataFrame, key: list, order: list[str]) -> DataFrame:
+def _first_of_each(rows: DataFrame, key: list[Column | str], order: list[str]) -> DataFrame:
     """The smallest row of each key by ``order``, then by all other columns,
     nulls first.  A grouped minimum is found before the shuffle too, so a key
-    that very many rows share costs its task one row from every other task."""
+    that very many rows share costs its task one row from every other task.
+    Columns that the key names are not carried a second time."""
+    named = [k for k in key if isinstance(k, str)]
+    ordered = [c for c in order if c in rows.columns]
     others = [c for c in rows.columns if c not in order]
-    return rows.groupBy(*key).agg(F.min(F.struct(*order, *others)).alias("_first")).select(
-        *[F.col(f"_first.{c}").alias(c) for c in rows.columns]
+    carried = [c for c in [*ordered, *others] if c not in named]
+    return rows.groupBy(*key).agg(F.min(F.struct(*carried)).alias("_first")).select(
+        *[c if c in named else F.col(f"_first.{c}").alias(c) for c in rows.columns]
     )
 
 
@@ -169,26 +173,46 @@ def funnel_leads(bronze: DataFrame) -> DataFrame:
     return _first_of_each(bronze, ["lead_id"], FUNNEL_ORDER)
 
 
+def funnel_rows(sanitized: DataFrame, *dates: str) -> DataFrame:
+    """Sanitized rows with only what the funnel reads and what decides which of
+    them is first.  The first 64 bits do for that of the e-mail's hash."""
+    short_hash = F.unhex(F.substring("email_hash", 1, 16)).alias("email_hash")
+    return sanitized.select(*FUNNEL_LEAD_COLUMNS, "ingested_at", "landed_file", short_hash, *dates)
+
+
+def funnel_candidates(rows: DataFrame, *dates: str) -> DataFrame:
+    """The rows among which the funnel finds its lead: of each lead id and
+    campaign (null = ''), the first in landing order of the earliest created_at.
+
+    However often a lead was sent, it has at most one such row for each campaign
+    and value of the columns ``dates``.
+    """
+    return _first_of_each(rows, ["lead_id", load_key(rows)[2], *dates], ["created_at", *LANDING_ORDER])
+
+
 def funnel_leads_by_extract(sanitized: DataFrame, dates: list[dt.date]) -> DataFrame:
     """The funnel leads as they stood at each of several dates, changes only.
 
-    A row counts from the first date after its ``ingested_at``.  Returns the
-    bronze columns with ``extract_date``: one row for each lead id and each date
-    by which rows had come in for it since the date before.  In between, the
-    lead stays as it was.  All dates are worked out in one pass, and a lead
-    costs as many rows as it has such dates.
+    A row counts from the first date after its ``ingested_at``.  Returns one row
+    for each lead id and each date (``extract_date``) by which rows had come in
+    for it since the date before.  The lead stays as it was until
+    ``next_extract``, null for its last row.  All dates are worked out in one
+    pass: the leads are shuffled twice, however many dates there are.
     """
     days = F.array(*[F.lit(day) for day in sorted(dates)])
     since = F.get(F.filter(days, lambda day: F.col("ingested_at") < day.cast("timestamp")), F.lit(0))
-    dated = sanitized.withColumn("_since", since).filter("_since is not null")
-    rows = _first_of_each(dated, [*load_key(dated), "_since"], LANDING_ORDER)
-    touched = rows.groupBy("lead_id").agg(F.collect_set("_since").alias("_dates"))
+    dated = funnel_rows(sanitized.withColumn("_since", since), "_since").filter("_since is not null")
+    rows = funnel_candidates(dated, "_since")
+    # All that follows is grouped by lead, so Spark leaves the rows where they are.
+    lead = Window.partitionBy("lead_id")
+    touched = rows.withColumn("_dates", F.collect_set("_since").over(lead))
     later = F.explode(F.filter("_dates", lambda day: day >= F.col("_since"))).alias("extract_date")
-    standing = rows.join(touched, "lead_id").select(*sanitized.columns, later)
-    bronze = _first_of_each(standing, [*load_key(standing), "extract_date"], LANDING_ORDER)
-    return _first_of_each(
-        bronze.select(*BRONZE_LEAD_COLUMNS, "extract_date"), ["lead_id", "extract_date"], FUNNEL_ORDER
+    standing = funnel_candidates(touched.select(*rows.columns, later).drop("_since"), "extract_date")
+    firsts = _first_of_each(
+        standing.select(*FUNNEL_LEAD_COLUMNS, "ingested_at", "extract_date"), ["lead_id", "extract_date"], FUNNEL_ORDER
     )
+    following = F.lead("extract_date").over(lead.orderBy("extract_date"))
+    return firsts.select(*FUNNEL_LEAD_COLUMNS, "extract_date", following.alias("next_extract"))
 
 
 def created_days(batch: DataFrame) -> list:
