@@ -164,7 +164,8 @@ def lead_source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 def metric_parity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline KPIs of the latest build against the December build."""
     left = FunnelBuild(spark, data_dir).fact
-    right = FunnelBuild(spark, data_dir, as_of=AS_OF, extract_date=PARITY_EXTRACT).fact
+    # Nobody else reads the December build, so only the columns compared here are built.
+    right = FunnelBuild(spark, data_dir, as_of=AS_OF, extract_date=PARITY_EXTRACT).build_fact()
     return quality.metric_parity(left, right)
 
 
