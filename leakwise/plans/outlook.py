@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leakwise.operators import consolidation, outlook
-from leakwise.plans.build import FunnelBuild
+from leakwise.plans.build import FunnelBuild, builds_by_extract
 from leakwise.plans.history import extract_dates
 from leakwise.sources.table_sets import TableSet
 from leakwise.sources.tables import scratch_dir
@@ -45,6 +47,11 @@ def account_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_account_consolidation(spark, data_dir, scratch_dir(spark, "companies")).read("companies")
 
 
+def _changes_since(previous: DataFrame | None, written: dict[str, DataFrame]) -> DataFrame:
+    """The changes of a build that has just been written."""
+    return outlook.funnel_changes(written["build"], previous)
+
+
 def run_change_feed(spark: SparkSession, data_dir: str, feed_dir: str) -> DataFrame:
     """Publish the funnel build of every extract together with its changes,
     and return all changes.
@@ -54,12 +61,14 @@ def run_change_feed(spark: SparkSession, data_dir: str, feed_dir: str) -> DataFr
     nothing.
     """
     feeds, previous = None, None
-    for day in extract_dates(spark, data_dir):
-        kept = TableSet(spark, f"{feed_dir}/{day}")
+    days = extract_dates(spark, data_dir)
+    sets = {day: TableSet(spark, f"{feed_dir}/{day}") for day in days}
+    due = any(kept.published() is None for kept in sets.values())
+    builds = builds_by_extract(spark, data_dir, days) if due else {}
+    for day, kept in sets.items():
         if kept.published() is None:
-            fact = FunnelBuild(spark, data_dir, as_of=day, extract_date=day, lead_cutoff=day).fact
-            changes = outlook.funnel_changes(fact, previous)
-            kept.publish({"build": fact.select("lead_id", *outlook.FEED_COLUMNS), "changes": changes})
+            fact = builds[day].build_fact().select("lead_id", *outlook.FEED_COLUMNS)
+            kept.publish({"build": fact, "changes": partial(_changes_since, previous)})
         previous = kept.read("build")
         changes = kept.read("changes").select(F.lit(day).alias("extract_date"), "*")
         feeds = changes if feeds is None else feeds.unionByName(changes)

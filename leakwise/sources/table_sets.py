@@ -9,6 +9,7 @@ dies.  Old versions stay until the storage's own retention rules remove them.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,14 +38,21 @@ class TableSet:
         name = self.published()
         return name.split("_", 2)[2] if name else None
 
-    def publish(self, tables: dict[str, DataFrame], label: str = "") -> dict[str, int]:
+    def publish(
+        self, tables: dict[str, DataFrame | Callable[[dict[str, DataFrame]], DataFrame]], label: str = ""
+    ) -> dict[str, int]:
         """Write all tables, then make them the present version; returns the
-        rows of each.  ``label`` may hold letters, digits and dashes."""
+        rows of each.  ``label`` may hold letters, digits and dashes.
+
+        A table that follows from earlier ones can be given as a function of
+        them as written, so that they are not worked out again."""
         version = uuid.uuid4().hex
-        rows = {}
-        for name, df in tables.items():
+        rows, written = {}, {}
+        for name, table in tables.items():
+            df = table(written) if callable(table) else table
             df.write.parquet(f"{self.root}/versions/{version}/{name}")
-            rows[name] = self.spark.read.schema(df.schema).parquet(f"{self.root}/versions/{version}/{name}").count()
+            written[name] = self.spark.read.schema(df.schema).parquet(f"{self.root}/versions/{version}/{name}")
+            rows[name] = written[name].count()
         last = self.published()
         number = int(last.split("_")[0]) + 1 if last else 1
         path, files = self._files()
