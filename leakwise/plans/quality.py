@@ -65,7 +65,7 @@ def duplicate_key_violations(
     spark: SparkSession, data_dir: str, build: FunnelBuild | None = None
 ) -> DataFrame:
     """Repeated keys where a table's grain requires them unique."""
-    b = build or stored_build(spark, data_dir)
+    b = build or FunnelBuild(spark, data_dir)
     current_raw = (
         b.opportunities.join(
             b.opportunities.agg(F.max("extract_date").alias("_m")),
@@ -78,7 +78,7 @@ def duplicate_key_violations(
             quality.duplicate_keys(b.table("crm_products"), "crm_products", "product"),
             quality.duplicate_keys(b.table("crm_agents"), "crm_agents", "sales_agent"),
             quality.duplicate_keys(current_raw, "staged_opportunities", "opportunity_id"),
-            quality.duplicate_keys(b.bronze_leads, "lead_batch_ingest", "lead_id"),
+            quality.duplicate_keys(b.load_keys, "lead_batch_ingest", "lead_id"),
             quality.duplicate_keys(b.resolved, "lead_account_resolution", "lead_id"),
             quality.duplicate_keys(b.fact, "revenue_funnel_fact", "lead_id"),
         ]
