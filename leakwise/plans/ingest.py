@@ -96,10 +96,15 @@ def run_daily_build(spark: SparkSession, data_dir: str, base: str) -> DataFrame:
     b = FunnelBuild(
         spark, data_dir, bronze=bronze.bronze_lead_table(spark, f"{base}/leads/bronze_leads")
     )
-    b.accounts.write.mode("overwrite").parquet(f"{base}/staging/accounts")
-    b.current.write.mode("overwrite").parquet(f"{base}/staging/opportunities")
-    b.resolved.write.mode("overwrite").parquet(f"{base}/intermediate/lead_account_resolution")
-    b.enriched.write.mode("overwrite").parquet(f"{base}/intermediate/enriched_opportunities")
+    # Each stage is read back, so the later ones and the tests don't build it again.
+    for stage, path in {
+        "accounts": "staging/accounts",
+        "current": "staging/opportunities",
+        "resolved": "intermediate/lead_account_resolution",
+        "enriched": "intermediate/enriched_opportunities",
+    }.items():
+        getattr(b, stage).write.mode("overwrite").parquet(f"{base}/{path}")
+        setattr(b, stage, spark.read.parquet(f"{base}/{path}"))
     b.fact.write.mode("overwrite").parquet(f"{base}/gold/revenue_funnel_fact")
     fact = spark.read.parquet(f"{base}/gold/revenue_funnel_fact")
     leads = b.leads.select("lead_id").distinct().count()
