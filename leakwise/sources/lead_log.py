@@ -51,8 +51,7 @@ class LeadLog:
         done = self.last_compacted()
         older = [self.compacted.read("leads", LOGGED_LEAD)] if done >= 0 else []
         try:
-            loads = self.spark.read.schema(T.StructType([*LOGGED_LEAD, T.StructField("load", T.LongType())]))
-            newer = loads.parquet(self.loads).filter(F.col("load") > done)
+            newer = self._newer_loads()
             newer = newer if before is None else newer.filter(F.col("load") < before)
             older.append(newer.drop("load"))
         except AnalysisException:  # nothing has been loaded yet
@@ -60,9 +59,18 @@ class LeadLog:
         return older[0] if len(older) == 1 else older[0].unionByName(older[1])
 
     def read(self) -> DataFrame:
-        """The bronze lead table: the first row of each load key."""
+        """The bronze lead table: the first row of each load key.
+
+        Right after a compaction the compacted table is just that."""
+        if self.last_compacted() >= 0 and self._newer_loads().isEmpty():
+            return self.compacted.read("leads", LOGGED_LEAD).select(*BRONZE_LEAD_COLUMNS)
         return first_per_load_key(self.rows()).select(*BRONZE_LEAD_COLUMNS)
 
+    def _newer_loads(self) -> DataFrame:
+        """The loads that the compacted table doesn't hold, with their numbers."""
+        loads = self.spark.read.schema(T.StructType([*LOGGED_LEAD, T.StructField("load", T.LongType())]))
+        return loads.parquet(self.loads).filter(F.col("load") > self.last_compacted())
+
     def added_by(self, number: int) -> DataFrame:
         """The rows of a load, not compacted yet, whose key no earlier load has."""
         own = self.spark.read.schema(LOGGED_LEAD).parquet(f"{self.loads}/load={number}")

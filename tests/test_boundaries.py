@@ -15,7 +15,14 @@ from leakwise.functions.text import email_company, norm_name, sha256_normalized
 from leakwise.operators import anomalies, cost, matching, reliability, stitching
 from leakwise.operators.history import SnapshotError, apply_snapshot, check_snapshot
 from leakwise.operators.marts import executive_overview, revenue_funnel
-from leakwise.sources.leads import bronze_leads, sanitize_leads
+from leakwise.sources.leads import (
+    bronze_leads,
+    first_per_load_key,
+    funnel_candidates,
+    funnel_leads,
+    funnel_rows,
+    sanitize_leads,
+)
 
 
 def _leads(spark, names):
@@ -220,3 +227,23 @@ def test_text_helpers(spark):
     assert r["n"] == "nova  north co"
     assert r["c"] == "b"
     assert r["h"] == hashlib.sha256(b"x@y.z").hexdigest()
+
+
+def test_funnel_leads_need_one_row_for_each_campaign(spark):
+    import itertools
+
+    times = [dt.datetime(2024, 1, d) for d in (1, 2)]
+    made_up = itertools.product(["a", " "], ["X", None], [None, "", "c"], times, times, ["f1", "f2"])
+    rows = [(i, n, f"{k % 7:x}".ljust(64, "0"), f"s{k % 3}", c, None, t, u, f) for k, (i, n, c, t, u, f) in enumerate(made_up)]
+    for part in (rows, rows[1::2], rows[::5], rows[2::7]):
+        landed = spark.createDataFrame(
+            part,
+            "lead_id string, company_name string, email_hash string, utm_source string, utm_campaign string, "
+            "country string, created_at timestamp, ingested_at timestamp, landed_file string",
+        )
+        candidates = funnel_candidates(funnel_rows(landed))
+        assert candidates.count() <= 4
+        kept = ["lead_id", "company_name", "utm_source", "utm_campaign", "created_at"]
+        whole = funnel_leads(first_per_load_key(landed).drop("landed_file")).select(*kept).collect()
+        got = funnel_leads(candidates.drop("landed_file", "email_hash")).select(*kept).collect()
+        assert sorted(map(str, got)) == sorted(map(str, whole))

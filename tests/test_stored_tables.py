@@ -9,8 +9,11 @@ import tempfile
 
 import pytest
 from leakwise.operators.history import apply_snapshot
-from leakwise.plans import build, history, ingest
+from leakwise.plans import build, history, ingest, quality
 from leakwise.plans.build import FunnelBuild
+from leakwise.plans.outlook import funnel_change_feed
+from leakwise.plans.progress import kpi_restatement
+from leakwise.sources.lead_log import LeadLog
 from leakwise.sources.table_sets import TableSet, input_versions
 from pyspark.errors import PySparkException
 
@@ -53,6 +56,20 @@ def test_two_reports_prepare_leads_once(spark, small_dir, monkeypatch):
     assert FunnelBuild(spark, folder).overview.count() == len(first) and len(prepared) == 2
 
 
+def test_all_extracts_share_one_preparation_of_leads(spark, small_dir, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="inputs-") + "/data"
+    shutil.copytree(small_dir, folder)
+    prepared = []
+    sanitize_leads = build.sanitize_leads
+    monkeypatch.setattr(build, "sanitize_leads", lambda *a, **k: prepared.append(1) or sanitize_leads(*a, **k))
+    restated = kpi_restatement(spark, folder).select("extract_date", "regional_office", "metric_month", "win_rate")
+    assert len(prepared) == 1
+    for day in history.extract_dates(spark, folder):
+        alone = FunnelBuild(spark, folder, as_of=day, extract_date=day, lead_cutoff=day).overview
+        got = restated.filter(restated.extract_date == day).drop("extract_date").collect()
+        assert sorted(got) == sorted(alone.select("regional_office", "metric_month", "win_rate").collect())
+
+
 def test_resolution_history_equals_snapshots_applied_in_order(spark, small_dir):
     folded = None
     for day in history.extract_dates(spark, small_dir):
@@ -72,3 +89,47 @@ def test_a_missing_lead_table_leaves_the_crm_tables(spark, small_dir):
     with pytest.raises(PySparkException):
         ingest.run_daily_build(spark, folder, base)
     assert TableSet(spark, f"{base}/bronze").published() is None
+
+
+def test_the_change_feed_prepares_leads_once(spark, small_dir, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="inputs-") + "/data"
+    shutil.copytree(small_dir, folder)
+    prepared = []
+    sanitize_leads = build.sanitize_leads
+    monkeypatch.setattr(build, "sanitize_leads", lambda *a, **k: prepared.append(1) or sanitize_leads(*a, **k))
+    assert funnel_change_feed(spark, folder).count() and len(prepared) == 1
+
+
+def test_checks_store_no_tables_that_nobody_reads(spark, small_dir, monkeypatch):
+    stored, publish = [], TableSet.publish
+    monkeypatch.setattr(TableSet, "publish", lambda self, tables, *a: stored.extend(tables) or publish(self, tables, *a))
+    monkeypatch.setattr(FunnelBuild, "store", lambda self, folder, *stages: stored.extend(stages))
+    folder = tempfile.mkdtemp(prefix="inputs-") + "/data"
+    shutil.copytree(small_dir, folder)
+    assert quality.metric_parity_check(spark, folder).count() == 3
+    assert sorted(stored) == ["fact", "leads", "resolved"]
+    assert quality.duplicate_key_violations(spark, folder).count() and len(stored) == 3
+
+
+def test_the_daily_build_tests_the_tables_that_it_wrote(spark, small_dir, monkeypatch):
+    tested, violations = [], ingest.quality.funnel_rule_violations
+    monkeypatch.setattr(ingest.quality, "funnel_rule_violations", lambda *t: tested.extend(t) or violations(*t))
+    base = tempfile.mkdtemp(prefix="daily-")
+    ingest.run_daily_build(spark, small_dir, base)
+    current, resolved = ({f.split(base)[1].split("/part-")[0] for f in t.inputFiles()} for t in tested[:2])
+    assert current == {"/staging/opportunities"} and resolved == {"/intermediate/lead_account_resolution"}
+
+
+def test_a_compacted_lead_log_is_read_as_it_stands(spark, small_dir):
+    log = LeadLog(spark, tempfile.mkdtemp(prefix="lead-log-"))
+    leads = build.sanitize_leads(FunnelBuild(spark, small_dir).raw_leads, keep_file=True)
+    for number in (0, 1):
+        log.append(leads, number)
+    before = log.read()
+    rows = before.collect()
+    log.compact(1)
+    after = log.read()
+    assert "Exchange" not in after._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(str, after.collect())) == sorted(map(str, rows))
+    log.append(leads.limit(1), 2)
+    assert log.read().count() == len(rows)
