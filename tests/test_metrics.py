@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
 import tempfile
 
 import pytest
 from leakwise.operators.metrics import FUNNEL_METRICS, VALUE_METRICS
 from leakwise.plans import funnel
 from leakwise.plans.build import FunnelBuild
-from leakwise.plans.reliability import Reliability, run_oncall
+from leakwise.plans.reliability import Reliability, record_alerts, run_oncall
 
 
 def test_metrics_are_approved_and_computed_from_their_formulas(spark, small_dir):
@@ -40,3 +42,20 @@ def test_a_repeated_oncall_run_leaves_the_alert_history(spark, small_dir):
     for _ in range(2):
         run_oncall(spark, small_dir, f"{base}/report", f"{base}/history")
         assert spark.read.parquet(f"{base}/history").count() == detected > 0
+
+
+def test_the_alert_history_has_a_folder_for_each_day(spark):
+    history = tempfile.mkdtemp(prefix="alerts-") + "/history"
+
+    def record(runs: range, severity: str) -> None:
+        times = [(run, dt.datetime(2024, 12, 1 + run % 3)) for run in runs]
+        evaluated = spark.createDataFrame(times, "run_id long, detected_at timestamp").selectExpr(
+            "*", "to_date(detected_at) AS run_date"
+        )
+        record_alerts(evaluated.selectExpr("*", "'late' AS pattern_id", f"'{severity}' AS severity"), evaluated, history)
+
+    record(range(60), "P2")
+    record(range(50, 70), "P1")  # ten runs again and ten new ones
+    assert len([f for f in os.listdir(history) if f.startswith("run_date=")]) == 3
+    rows = spark.read.parquet(history).select("run_id", "severity").collect()
+    assert sorted(map(tuple, rows)) == [(run, "P2" if run < 50 else "P1") for run in range(70)]
