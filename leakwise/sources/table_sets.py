@@ -50,7 +50,8 @@ class TableSet:
         rows, written = {}, {}
         for name, table in tables.items():
             df = table(written) if callable(table) else table
-            df.write.parquet(f"{self.root}/versions/{version}/{name}")
+            # Most bytes are ids without repeated parts, which the default codec leaves as they are.
+            df.write.option("compression", "zstd").parquet(f"{self.root}/versions/{version}/{name}")
             written[name] = self.spark.read.schema(df.schema).parquet(f"{self.root}/versions/{version}/{name}")
             rows[name] = written[name].count()
         last = self.published()

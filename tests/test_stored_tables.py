@@ -133,3 +133,11 @@ def test_a_compacted_lead_log_is_read_as_it_stands(spark, small_dir):
     assert sorted(map(str, after.collect())) == sorted(map(str, rows))
     log.append(leads.limit(1), 2)
     assert log.read().count() == len(rows)
+
+
+def test_stored_ids_are_compressed(spark):
+    ids = spark.range(20_000).selectExpr("sha2(string(id), 256) AS id")  # 64 characters hold 32 bytes
+    tables = TableSet(spark, tempfile.mkdtemp(prefix="set-"))
+    tables.publish({"t": ids})
+    size = sum(os.path.getsize(f.removeprefix("file://")) for f in tables.read("t").inputFiles())
+    assert size < 20_000 * 45
